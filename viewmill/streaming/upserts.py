@@ -1,0 +1,74 @@
+"""A keyed Parquet table that a stream updates without rewriting it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
+
+from viewmill.operators.joins import having_keys
+from viewmill.schemas import record
+from viewmill.sources.files import Folder
+from viewmill.sources.tables import VersionedTable
+
+# Two hours of five-minute batches.
+SNAPSHOT_EVERY = 24
+
+
+class UpsertTable:
+    """Each batch publishes only the rows it changes, under its id; readers take each key's latest row.
+
+    A batch reads the state from `before` itself, and publishing it twice has no effect, so a replay can't
+    count anything twice. Every so many batches the changes are folded into a snapshot, which bounds what
+    readers have to merge.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: StructType, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+    ) -> None:
+        self.schema = schema
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+        self.changes = VersionedTable(folder / "changes", record(schema, deleted=BooleanType()))
+        self.snapshots = VersionedTable(folder / "snapshots", schema)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from `before` a batch; optionally only those `matching` some keys."""
+        snapshot, changes = self._parts(before)
+        rows = self.changes.read_versions(changes).unionByName(
+            self.snapshots.read_versions(snapshot).withColumn("deleted", F.lit(False))
+        )
+        if matching is not None:
+            rows = having_keys(rows, matching)
+        if len(snapshot + changes) > 1:
+            values = [name for name in self.schema.names if name not in self.keys]
+            latest = F.max_by(F.struct(*values, "deleted"), "version").alias("latest")
+            rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return rows.where(~F.col("deleted")).select(self.schema.names)
+
+    def upsert(self, batch_id: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Insert or replace `rows` and delete the keys in `deleted`, all at once. No key may come twice."""
+        changes = rows.select(*self.schema.names, F.lit(False).alias("deleted"))
+        if deleted is not None:
+            removals = deleted.select(*self.keys, F.lit(True).alias("deleted"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self.changes.publish(changes, batch_id)
+        _, unfolded = self._parts(before=batch_id + 1)
+        if len(unfolded) >= self.snapshot_every:
+            self.snapshots.publish(self.read(before=batch_id + 1), batch_id)
+
+    def superseded(self) -> list[Folder]:
+        """The folders that neither readers nor a replayed batch will need again."""
+        snapshots = self.snapshots.versions()
+        if len(snapshots) < 2:
+            return []
+        return self.snapshots.folders_before(snapshots[-2]) + self.changes.folders_before(snapshots[-2] + 1)
+
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the batches after it."""
+
+        def visible(table: VersionedTable) -> list[int]:
+            return [version for version in table.versions() if before is None or version < before]
+
+        snapshot = visible(self.snapshots)[-1:]
+        return snapshot, [version for version in visible(self.changes) if version > max(snapshot, default=-1)]
