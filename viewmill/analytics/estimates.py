@@ -8,14 +8,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from viewmill.analytics.engagement import ACTIVE_WINDOWS, dated_in
 from viewmill.functions.clock import Period
 from viewmill.operators import rfm
 from viewmill.operators.running import with_row_number
-from viewmill.schemas import DATE, TEXT, record
-from viewmill.sources.files import Folder
 from viewmill.sources.tables import DayTable
 
 # Sketches have two to this power buckets or entries, for a standard error below one per cent.
@@ -53,31 +50,26 @@ def approximate_gold(events: DataFrame, today: date) -> DataFrame:
     )
 
 
-class ReachSummaries:
-    """One stored sketch of contracts per day and region, from which any span of days can be counted."""
+def store_reach(reach: DayTable, events: DataFrame, period: Period) -> None:
+    """Store one sketch of contracts per region and day of a period, in place of any that the days had."""
+    days = dated_in(events, period).groupBy(F.col("day").alias("date_partition"), "region")
+    reach.replace_days(days.agg(_sketch("contract").alias("contracts")))
 
-    def __init__(self, folder: Folder) -> None:
-        self.table = DayTable(folder, record(region=TEXT, contracts=BinaryType(), date_partition=DATE))
 
-    def store(self, events: DataFrame, period: Period) -> None:
-        """Write the sketches of a period's days, in place of any that those days had."""
-        days = dated_in(events, period).groupBy(F.col("day").alias("date_partition"), "region")
-        self.table.replace_days(days.agg(_sketch("contract").alias("contracts")))
-
-    def rollup(self, period: Period, windows: Sequence[int] = ACTIVE_WINDOWS) -> DataFrame:
-        """Distinct contracts in each window ending on each day of a period, per region and overall."""
-        day = F.col("date_partition")
-        sketches = self.table.read(lambda stored: period.first <= stored <= period.last)
-        daily = sketches.groupingSets([[day, "region"], [day]], day, "region").agg(
-            (F.grouping("region") == 1).alias("all_regions"), F.hll_union_agg("contracts").alias("contracts")
-        )
-        last_days = F.sequence(day, F.least(F.date_add(day, F.col("window_days") - 1), F.lit(period.last)))
-        return (
-            daily.withColumn("window_days", F.explode(F.lit(list(windows))))
-            .withColumn("last_day", F.explode(last_days))
-            .groupBy("last_day", "window_days", "all_regions", "region")
-            .agg(_estimate(F.hll_union_agg("contracts")).alias("customers"))
-        )
+def reach_rollup(reach: DayTable, period: Period, windows: Sequence[int] = ACTIVE_WINDOWS) -> DataFrame:
+    """Distinct contracts in each window ending on each day, per region and overall, from stored sketches."""
+    day = F.col("date_partition")
+    sketches = reach.read(lambda stored: period.first <= stored <= period.last)
+    daily = sketches.groupingSets([[day, "region"], [day]], day, "region").agg(
+        (F.grouping("region") == 1).alias("all_regions"), F.hll_union_agg("contracts").alias("contracts")
+    )
+    last_days = F.sequence(day, F.least(F.date_add(day, F.col("window_days") - 1), F.lit(period.last)))
+    return (
+        daily.withColumn("window_days", F.explode(F.lit(list(windows))))
+        .withColumn("last_day", F.explode(last_days))
+        .groupBy("last_day", "window_days", "all_regions", "region")
+        .agg(_estimate(F.hll_union_agg("contracts")).alias("customers"))
+    )
 
 
 def rfm_cut_points(events: DataFrame, today: date, percentiles: Sequence[int] = CUT_PERCENTILES) -> DataFrame:

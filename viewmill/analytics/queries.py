@@ -1,6 +1,6 @@
 """The analyses over the silver table of an export."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,8 +51,7 @@ def activity_streaks(spark: SparkSession, data_dir: str, period: Period = LOGGED
 
 def segment_transitions(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How customers moved between segments from the end of last month to `today`."""
-    last_month_end = today.replace(day=1) - timedelta(days=1)
-    return segment_history.segment_transitions(_events(spark, data_dir), last_month_end, today)
+    return segment_history.segment_transitions(_events(spark, data_dir), today)
 
 
 def segment_daily_history(spark: SparkSession, data_dir: str, period: Period = LOGGED) -> DataFrame:
@@ -128,9 +127,8 @@ def approx_gold_counts(spark: SparkSession, data_dir: str, today: date = TODAY)
 def approx_reach_rollup(spark: SparkSession, data_dir: str, period: Period = LOGGED) -> DataFrame:
     """Estimated contracts per 1, 7 and 30 days, by region and overall, from stored daily sketches."""
     sandbox = Sandbox(spark, data_dir)
-    reach = estimates.ReachSummaries(sandbox.lake.root / "gold/reach")
-    reach.store(sandbox.export.silver_events(), period)
-    return reach.rollup(period)
+    estimates.store_reach(sandbox.lake.reach, sandbox.export.silver_events(), period)
+    return estimates.reach_rollup(sandbox.lake.reach, period)
 
 
 def approx_rfm_cut_points(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -43,9 +43,10 @@ def segment_moves(events: DataFrame, days: Sequence[date], segmentation: Segment
     return moves.where(F.col("to_segment").isNotNull()).groupBy(moves.columns).agg(F.count("*").alias("customers"))
 
 
-def segment_transitions(events: DataFrame, earlier: date, later: date) -> DataFrame:
-    """The moves between segments from one day to a later one, with their share of the segment left."""
-    moves = segment_moves(events, [earlier, later]).drop("day").fillna({"from_segment": NOT_YET_A_CUSTOMER})
+def segment_transitions(events: DataFrame, today: date, since: date | None = None) -> DataFrame:
+    """The moves between segments `since` a day, by default last month's end, as shares of the segment left."""
+    since = since or today.replace(day=1) - timedelta(days=1)
+    moves = segment_moves(events, [since, today]).drop("day").fillna({"from_segment": NOT_YET_A_CUSTOMER})
     leaving = F.sum("customers").over(Window.partitionBy("from_segment"))
     return moves.withColumn("share", F.col("customers") / leaving)
 

@@ -94,6 +94,11 @@ def gold_as_of(lake: Lake, today: date) -> DataFrame:
     return rfm.as_of(stored, today, keep=["old_segment"])
 
 
+def latest_changes(lake: Lake) -> DataFrame:
+    """What the latest version of gold changed against the one before; a first version adds everybody."""
+    return changes_between(lake.gold.read_versions(lake.gold.versions()[-2:-1]), lake.gold.read())
+
+
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     """The customers 'added', 'removed', or 'changed' in frequency, watch time or segment between golds."""
 

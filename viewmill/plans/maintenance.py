@@ -1,4 +1,4 @@
-"""Housekeeping of silver: removing repeats, merging small files and expiring old days."""
+"""Housekeeping: removing repeats, merging small files, and expiring old days and versions."""
 
 from collections.abc import Callable
 from datetime import date
@@ -10,7 +10,9 @@ from viewmill.functions.clock import Period
 from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event
 from viewmill.plans.silver import WINDOW_DAYS
 from viewmill.sources.files import Folder
+from viewmill.sources.lake import Lake
 from viewmill.sources.tables import DayTable
+from viewmill.sources.upserts import superseded_under
 from viewmill.sources.workspace import materialize
 
 
@@ -43,3 +45,8 @@ def purge_expired(
     for day in expired:
         remove(table.folder_of(day))
     return expired
+
+
+def superseded_folders(lake: Lake, keep_versions: int) -> list[Folder]:
+    """The folders of gold before its last `keep_versions`, and of stream batches that snapshots cover."""
+    return lake.gold.superseded(keep_versions) + superseded_under(lake.streams)

@@ -170,9 +170,9 @@ def silver_retention_purge(
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, watch time and stalls per day and firmware, after silver gained the player's fields."""
     sandbox = Sandbox(spark, data_dir).with_silver()
-    widened = silver.append_with_fields(sandbox.lake.silver, sandbox.export.bronze_lines(), silver.PLAYER_FIELDS)
+    silver.append_with_fields(sandbox.lake.silver, sandbox.export.bronze_lines(), silver.PLAYER_FIELDS)
     return (
-        widened.read()
+        sandbox.lake.silver.read()
         .groupBy("date_partition", "firmware")
         .agg(
             F.count("*").alias("row_count"),

@@ -123,12 +123,11 @@ def append_unseen(silver: DayTable, events: DataFrame, ingested_at: datetime | N
     return new.counts()["appended"]
 
 
-def append_with_fields(silver: DayTable, lines: DataFrame, fields: dict[str, ExtraField]) -> DayTable:
-    """Append the unseen events of `lines` with more columns, and return the table that shows them.
+def append_with_fields(silver: DayTable, lines: DataFrame, fields: dict[str, ExtraField]) -> int:
+    """Give silver more columns, and append the unseen events of `lines` with them; return how many.
 
     History isn't rewritten: its files lack the columns, and read as null there.
     """
-    widened = silver.widened(**{name: field.data_type for name, field in fields.items()})
+    silver.add_columns(**{name: field.data_type for name, field in fields.items()})
     with cached(clean_events(typed_lines(lines, fields), *fields)) as clean:
-        append_unseen(widened, clean)
-    return widened
+        return append_unseen(silver, clean)

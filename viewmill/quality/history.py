@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import MINUTE, Period, slot_number, to_micros
+from viewmill.functions.clock import Period, slot_number, to_micros
 from viewmill.functions.conditions import is_valid
 from viewmill.operators.cleaning import typed_documents
 from viewmill.operators.dedup import VERSION_ORDER
-
-BATCH_INTERVAL = 20 * MINUTE
+from viewmill.sources.bronze import BATCH_INTERVAL
 
 
 def batch_coverage(documents: DataFrame, period: Period) -> DataFrame:

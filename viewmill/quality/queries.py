@@ -19,7 +19,7 @@ def marker_backlog(spark: SparkSession, data_dir: str, now: datetime = FEED_NOW)
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after screening every raw line: the faulty ones, with reason and origin."""
     sandbox = Sandbox(spark, data_dir)
-    quarantine = feed.Quarantine(sandbox.lake.root / "quarantine")
+    quarantine = feed.Quarantine(sandbox.lake.quarantine)
     quarantine.screen(sandbox.export.bronze_lines())
     return quarantine.faulty.read().drop("date_partition")
 

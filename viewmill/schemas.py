@@ -1,6 +1,7 @@
 """The declared shapes of the three layers. Nothing is ever inferred from the data."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -87,3 +88,5 @@ DAILY_SUMMARY = record(
     total_duration_sec=BIGINT,
     date_partition=DATE,
 )
+
+DAILY_REACH = record(region=TEXT, contracts=BinaryType(), date_partition=DATE)

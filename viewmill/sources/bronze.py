@@ -11,10 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import utc_date
+from viewmill.functions.clock import MINUTE, utc_date
 from viewmill.schemas import DOCUMENT, LINE
 from viewmill.sources.files import Folder, no_rows
 
+# History is exported in three batches an hour.
+BATCH_INTERVAL = 20 * MINUTE
+
 _DAY_FOLDER = r"(?:day=)?(\d{8})"
 _LOG_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,json.gz,txt}"}
 

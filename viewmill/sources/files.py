@@ -57,6 +57,9 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Write a small file under a hidden name, then rename it, so that nobody reads half of it."""
         file_system, draft = (self / f".{name}.{uuid4().hex}").locate()
+        if file_system.getScheme() == "file":
+            # Without a checksum file beside it, the file can still be read after an edit by hand.
+            file_system = file_system.getRawFileSystem()
         stream = file_system.create(draft)
         try:
             stream.write(text.encode())

@@ -20,7 +20,9 @@ class Lake:
         self.bronze = Bronze(self.root / "bronze")
         self.silver = DayTable(self.root / "silver/events", schemas.SILVER)
         self.summaries = DayTable(self.root / "gold/daily_summaries", schemas.DAILY_SUMMARY)
+        self.reach = DayTable(self.root / "gold/daily_reach", schemas.DAILY_REACH)
         self.gold = VersionedTable(self.root / "gold/customer_rfm", schemas.GOLD)
         self.markers = Markers(self.root / "checkpoints")
         self.runs = RunLog(self.root / "runs")
+        self.quarantine = self.root / "quarantine"
         self.streams = self.root / "streams"

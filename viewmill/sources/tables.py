@@ -1,9 +1,9 @@
 """The two layouts of stored Parquet tables: partitioned by day, and published in versions."""
 
+import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from viewmill.sources.files import Folder
 MAX_ROWS_PER_FILE = 5_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ADDED_COLUMNS = "_added_columns.json"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -38,11 +39,17 @@ class DayTable:
     """Plain Parquet partitioned by `date_partition`, readable by any engine. A missing table is empty."""
 
     folder: Folder
-    schema: StructType
+    declared: StructType
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, followed by those that the table has gained."""
+        return record(self.declared, self._added_columns())
 
-    def widened(self, **columns: DataType) -> Self:
-        """The same table with more columns. Files written without them read as null there."""
-        return replace(self, schema=record(self.schema, **columns))
+    def add_columns(self, **columns: DataType) -> None:
+        """Widen the table for all later readers and writers. Files without the columns read as null."""
+        new = {name: kind for name, kind in columns.items() if name not in self.schema.names}
+        self.folder.write_text(_ADDED_COLUMNS, record(self._added_columns(), **new).json())
 
     def days(self) -> list[date | None]:
         """The days that have a folder; None stands for the rows without a date."""
@@ -55,12 +62,13 @@ class DayTable:
 
     def read(self, wanted: Callable[[date | None], bool] | None = None) -> DataFrame:
         """All rows, or those of the `wanted` days."""
+        schema = self.schema
         if wanted is None and self.folder.exists():
-            rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+            rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
         else:
             names = [_partition_name(day) for day in self.days() if wanted is None or wanted(day)]
-            rows = self.folder.read_partitions(names, self.schema)
-        return rows.select(self.schema.names)
+            rows = self.folder.read_partitions(names, schema)
+        return rows.select(schema.names)
 
     def read_days(self, days: set[date | None]) -> DataFrame:
         """The rows of some days."""
@@ -106,7 +114,13 @@ class DayTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each day into few tasks, hence few files; adaptive execution splits a large day again."""
-        return rows.select(self.schema.names).hint("rebalance", "date_partition")
+        added = self._added_columns()
+        unset = {field.name: F.lit(None).cast(field.dataType) for field in added if field.name not in rows.columns}
+        return rows.withColumns(unset).select(*self.declared.names, *added.names).hint("rebalance", "date_partition")
+
+    def _added_columns(self) -> StructType:
+        text = self.folder.read_text(_ADDED_COLUMNS)
+        return StructType.fromJson(json.loads(text)) if text else record()
 
     @staticmethod
     def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:

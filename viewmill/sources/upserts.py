@@ -72,3 +72,9 @@ class UpsertTable:
 
         snapshot = visible(self.snapshots)[-1:]
         return snapshot, [version for version in visible(self.changes) if version > max(snapshot, default=-1)]
+
+
+def superseded_under(streams: Folder) -> list[Folder]:
+    """The superseded folders of every table of every job that is stored under `streams`."""
+    tables = (streams / path.removesuffix("/snapshots") for path in streams.find("*/*/snapshots"))
+    return [folder for table in tables for folder in UpsertTable(table, record(), keys=[]).superseded()]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from viewmill.functions.clock import HOUR, Period, as_utc, slot_number, utc_date
-from viewmill.functions.conditions import has_device, timed_in
+from viewmill.functions.clock import HOUR, as_utc, slot_number, utc_date
+from viewmill.functions.conditions import has_device
 from viewmill.functions.segments import AT_RISK_DAYS, LAPSED_SEGMENTS, LOST_DAYS
 from viewmill.operators.cleaning import live_events
 from viewmill.operators.joins import (
@@ -23,18 +23,26 @@ from viewmill.operators.running import with_preceding
 from viewmill.schemas import BIGINT, CUSTOMER, DATE, INT, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
 from viewmill.sources.tables import VersionedTable
+from viewmill.sources.upserts import UpsertTable
 from viewmill.streaming.job import StreamJob
-from viewmill.streaming.upserts import UpsertTable
+
+_SIGHTING = record(contract=TEXT, mac=TEXT, seen_at=TIMESTAMP, known_devices=BIGINT)
+_CALENDAR = record(contract=TEXT, days=ArrayType(DATE))
+_SILENCE = record(contract=TEXT, last_active=DATE, silent_days=INT, alert_day=DATE, returned_on=DATE)
+_LAPSED = record(CUSTOMER, rfm_segment=TEXT, last_seen=TIMESTAMP)
+_CUSTOMER_EVENT = record(CUSTOMER, event_id=TEXT)
+_RETURN = record(_LAPSED, returned_at=TIMESTAMP, days_away=INT, events=BIGINT)
 
 
 class NewDeviceAlerts(StreamJob):
     """Appends an alert when a contract that already has boxes uses another. Rows must come in load order."""
 
+    reads_silver = True
+
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        sighting = record(contract=TEXT, mac=TEXT, seen_at=TIMESTAMP, known_devices=BIGINT)
-        self.devices = UpsertTable(folder / "devices", sighting, ["contract", "mac"])
-        self.alerts = VersionedTable(folder / "alerts", sighting)
+        self.devices = UpsertTable(folder / "devices", _SIGHTING, ["contract", "mac"])
+        self.alerts = VersionedTable(folder / "alerts", _SIGHTING)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where(has_device()).select("contract", "mac", "ingested_at")
@@ -50,6 +58,9 @@ class NewDeviceAlerts(StreamJob):
         new = self.devices.changes.read(batch_id)
         self.alerts.publish(new.where(F.col("known_devices") > 0), batch_id)
 
+    def result(self, today: date) -> DataFrame:
+        return self.alerts.read_versions().drop("version")
+
 
 def _new_with_known_counts(devices: DataFrame) -> DataFrame:
     """The `new` ones of some contracts' devices, each with the number that were first seen before it."""
@@ -60,22 +71,26 @@ def _new_with_known_counts(devices: DataFrame) -> DataFrame:
 
 
 class InactivityAlerts(StreamJob):
-    """An alert for every silence that reaches the At Risk or the Lost threshold within a period.
+    """An alert for every silence that reaches the At Risk or the Lost threshold.
+
+    Only days from `first_day` on count as activity, and with a `last_day` only those up to it.
 
     An alert is stored as soon as its silence begins, and is raised when its day comes. So contracts that
     send nothing more need no timer and no batch. A row that breaks a silence, even a late one, withdraws
     or closes the alert.
     """
 
-    def __init__(self, folder: Folder, period: Period) -> None:
+    reads_silver = True
+
+    def __init__(self, folder: Folder, first_day: date, last_day: date = date.max) -> None:
         super().__init__(folder)
-        self.period = period
-        alert = record(contract=TEXT, last_active=DATE, silent_days=INT, alert_day=DATE, returned_on=DATE)
-        self.calendars = UpsertTable(folder / "calendars", record(contract=TEXT, days=ArrayType(DATE)), ["contract"])
-        self.alerts = UpsertTable(folder / "alerts", alert, ["contract", "last_active", "silent_days"])
+        self.first_day, self.last_day = first_day, last_day
+        self.calendars = UpsertTable(folder / "calendars", _CALENDAR, ["contract"])
+        self.alerts = UpsertTable(folder / "alerts", _SILENCE, ["contract", "last_active", "silent_days"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.where(timed_in(self.period)).select("contract", utc_date("event_time").alias("day"))
+        active = source.select("contract", utc_date("event_time").alias("day"))
+        return active.where(F.col("day").between(self.first_day, self.last_day))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A contract's calendar has at most the period's days.
@@ -88,7 +103,7 @@ class InactivityAlerts(StreamJob):
             withdrawn = lacking_keys(before, after.select(self.alerts.keys))
             self.alerts.upsert(batch_id, lacking_keys(after, before), deleted=withdrawn)
 
-    def raised(self, today: date) -> DataFrame:
+    def result(self, today: date) -> DataFrame:
         """The alerts whose day has come; `returned_on` is set on those that are closed."""
         return self.alerts.read().where(F.col("alert_day") <= today)
 
@@ -105,32 +120,48 @@ def _silences(calendars: DataFrame) -> DataFrame:
 
 
 class WinBacks(StreamJob):
-    """The customers whom a fixed `gold` has At Risk or Lost, and who watch again from `since` on."""
+    """The customers whom `gold` has At Risk or Lost, and who watch again from `since` on.
+
+    They are copied from gold when the job first runs, so a later gold doesn't change whom it watches for.
+    """
 
     def __init__(self, folder: Folder, gold: DataFrame, since: datetime) -> None:
         super().__init__(folder)
-        lapsed = gold.where(F.col("rfm_segment").isin(*LAPSED_SEGMENTS))
-        self.lapsed = lapsed.select(*CUSTOMER_KEY, "rfm_segment", "last_seen")
+        self.gold = gold
         self.since = as_utc(since)
-        comeback = record(CUSTOMER, rfm_segment=TEXT, last_seen=TIMESTAMP, returned_at=TIMESTAMP)
-        self.events = UpsertTable(folder / "events", record(comeback, event_id=TEXT), [*CUSTOMER_KEY, "event_id"])
-        self.returns = UpsertTable(folder / "returns", record(comeback, days_away=INT, events=BIGINT), CUSTOMER_KEY)
+        self.lapsed = VersionedTable(folder / "lapsed", _LAPSED)
+        self.events = UpsertTable(folder / "events", _CUSTOMER_EVENT, _CUSTOMER_EVENT.names)
+        self.returns = UpsertTable(folder / "returns", _RETURN, CUSTOMER_KEY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        self.lapsed.publish(self.gold.where(F.col("rfm_segment").isin(*LAPSED_SEGMENTS)), version=1)
         recent = live_events(source).where(F.col("event_time") >= self.since)
         return recent.select(*self.events.keys, F.col("event_time").alias("returned_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        customer, earliest = self.lapsed.columns, F.min("returned_at").alias("returned_at")
-        with cached(batch.groupBy(self.events.keys).agg(earliest)) as arrived:
-            touched = broadcast_if_small(arrived.select(*CUSTOMER_KEY).distinct())
-            with cached(having_keys(self.lapsed, touched)) as returning:
-                matched = join_null_safe(arrived, broadcast_if_small(returning), CUSTOMER_KEY)
-                self.events.upsert(batch_id, matched)
-                # An id may have come before with an earlier time, which the stored return remembers.
-                evidence = self.events.read(batch_id + 1, touched).unionByName(
-                    self.returns.read(batch_id, touched), allowMissingColumns=True
-                )
-                returns = evidence.groupBy(customer).agg(earliest, F.count("event_id").alias("events"))
-                days_away = F.datediff(utc_date("returned_at"), utc_date("last_seen"))
-                self.returns.upsert(batch_id, returns.withColumn("days_away", days_away))
+        with cached(batch):
+            touched = broadcast_if_small(batch.select(*CUSTOMER_KEY).distinct())
+            with cached(having_keys(self.lapsed.read(), touched)) as candidates:
+                joined = join_null_safe(batch, broadcast_if_small(candidates), CUSTOMER_KEY)
+                self._record(joined.where(F.col("returned_at") > F.col("last_seen")), touched, batch_id)
+
+    def _record(self, lines: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Merge a batch's matched lines into the returns: new ids add to a count, any line may be first."""
+        ids = lines.select(self.events.keys).distinct()
+        self.events.upsert(batch_id, lacking_keys(ids, self.events.read(batch_id, touched)))
+        new_ids = self.events.changes.read(batch_id).select(*CUSTOMER_KEY, F.lit(1).alias("events"))
+        returns = (
+            self.returns.read(batch_id, touched)
+            .unionByName(lines, allowMissingColumns=True)
+            .unionByName(new_ids, allowMissingColumns=True)
+            .groupBy(*CUSTOMER_KEY)
+            .agg(
+                *(F.min(name).alias(name) for name in ("rfm_segment", "last_seen", "returned_at")),
+                F.sum("events").alias("events"),
+            )
+        )
+        days_away = F.datediff(utc_date("returned_at"), utc_date("last_seen"))
+        self.returns.upsert(batch_id, returns.withColumn("days_away", days_away))
+
+    def result(self, today: date) -> DataFrame:
+        return self.returns.read()

@@ -18,8 +18,8 @@ from viewmill.operators.passes import cached
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.schemas import BIGINT, CUSTOMER, DATE, MEASURES, TEXT, record
 from viewmill.sources.files import Folder
+from viewmill.sources.upserts import UpsertTable
 from viewmill.streaming.job import StreamJob
-from viewmill.streaming.upserts import UpsertTable
 
 _BOX = record(CUSTOMER, mac=TEXT)
 
@@ -35,6 +35,8 @@ class GoldStream(StreamJob):
     are rows of a table of their own.
     """
 
+    reads_silver = True
+
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.boxes = UpsertTable(folder / "boxes", _BOX, _BOX.names)
@@ -70,8 +72,7 @@ class GoldStream(StreamJob):
         )
         self.customers.upsert(batch_id, merged.withColumn("active_days", F.size("days").cast("long")))
 
-    def gold(self, today: date) -> DataFrame:
-        """Gold over all finished batches."""
+    def result(self, today: date) -> DataFrame:
         return rfm.as_of(self.customers.read(), today)
 
 
@@ -94,7 +95,7 @@ class DashboardStream(GoldStream):
         )
         self.cells.upsert(batch_id, cells.where("moved"))
 
-    def totals(self, today: date) -> DataFrame:
+    def result(self, today: date) -> DataFrame:
         """Customers, viewings and watch time per region and segment, without reading gold."""
         segment = RFM.segment(F.col("capped_frequency"), F.datediff(F.lit(today), "last_day"))
         return (

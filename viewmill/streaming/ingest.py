@@ -1,6 +1,6 @@
 """Streams from raw lines to stored events, with three different answers to lateness."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,9 @@ class SilverStream(StreamJob):
         with cached(one_per_event(batch, [earliest("landed_at"), *VERSION_ORDER])) as events:
             append_unseen(self.silver, events)
 
+    def result(self, today: date) -> DataFrame:
+        return self.silver.read().select(*EVENT_COLUMNS)
+
 
 class WatermarkedSilverStream(SilverStream):
     """The incremental load as a stream: events behind the lateness allowance, or before `since`, are dropped.
@@ -87,6 +90,10 @@ class LateLineRouter(StreamJob):
         if reached is not None:
             self.markers.save(self._marker_after(batch_id), from_micros(reached))
 
+    def result(self, today: date) -> DataFrame:
+        late = self.late.read_versions()
+        return late.select("line_id", "event_id", "contract", "event_time", "landed_at", "marker")
+
     @staticmethod
     def _marker_after(batch_id: int) -> str:
         """Batches take turns with two markers, so a replayed one still finds what its predecessor left."""

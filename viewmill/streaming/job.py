@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ class StreamJob(ABC):
     the same tables.
     """
 
+    # Whether the source has silver rows; otherwise it has raw lines.
+    reads_silver = False
     output_mode = "append"
 
     def __init__(self, folder: Folder) -> None:
@@ -34,6 +37,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch, which may be empty."""
 
+    @abstractmethod
+    def result(self, today: date) -> DataFrame:
+        """The job's table over all finished batches, as it reads on `today`."""
+
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: a batch `every` so often ("5 minutes"), or only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

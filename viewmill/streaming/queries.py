@@ -8,8 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.functions.clock import Period, midnight
-from viewmill.plans.gold import publish_gold
-from viewmill.plans.silver import EVENT_COLUMNS
+from viewmill.operators.rfm import segmented_customers
 from viewmill.sources.export import FEED_NOW, FEED_TODAY, LOGGED, TODAY, Sandbox
 from viewmill.sources.progress import BRONZE_TO_SILVER, LATENESS_ALLOWANCE
 from viewmill.streaming.alerts import InactivityAlerts, NewDeviceAlerts, WinBacks
@@ -22,8 +21,7 @@ from viewmill.streaming.windows import CustomerVisits, RegionWindows, SlidingWee
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver filled from the live feed: each event once, as it first landed."""
     sandbox = Sandbox(spark, data_dir)
-    _feed_lines(sandbox, SilverStream(sandbox.lake.streams / "silver", sandbox.lake.silver))
-    return sandbox.lake.silver.read().select(*EVENT_COLUMNS)
+    return _replayed(sandbox, SilverStream(sandbox.lake.streams / "silver", sandbox.lake.silver))
 
 
 def stream_watermarked_silver(spark: SparkSession, data_dir: str, now: datetime = FEED_NOW) -> DataFrame:
@@ -31,24 +29,19 @@ def stream_watermarked_silver(spark: SparkSession, data_dir: str, now: datetime
     sandbox = Sandbox(spark, data_dir).with_markers()
     lake = sandbox.lake
     since = lake.markers.load(BRONZE_TO_SILVER, now) - LATENESS_ALLOWANCE
-    _feed_lines(sandbox, WatermarkedSilverStream(lake.streams / "silver", lake.silver, since))
-    return lake.silver.read().select(*EVENT_COLUMNS)
+    return _replayed(sandbox, WatermarkedSilverStream(lake.streams / "silver", lake.silver, since))
 
 
 def stream_late_line_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines diverted for being ten minutes or more behind the newest event that landed before them."""
     sandbox = Sandbox(spark, data_dir)
-    job = LateLineRouter(sandbox.lake.streams / "late_lines")
-    _feed_lines(sandbox, job)
-    return job.late.read_versions().select("line_id", "event_id", "contract", "event_time", "landed_at", "marker")
+    return _replayed(sandbox, LateLineRouter(sandbox.lake.streams / "late_lines"))
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """All-history gold, kept current from the stream of silver rows."""
     sandbox = Sandbox(spark, data_dir)
-    job = GoldStream(sandbox.lake.streams / "gold")
-    _feed_events(sandbox, job)
-    return job.gold(today)
+    return _replayed(sandbox, GoldStream(sandbox.lake.streams / "gold"), today)
 
 
 def stream_bronze_to_dashboard(spark: SparkSession, data_dir: str, today: date = FEED_TODAY) -> DataFrame:
@@ -63,62 +56,51 @@ def stream_bronze_to_dashboard(spark: SparkSession, data_dir: str, today: date =
         to_dashboard.catch_up(lake.silver.stream())
 
     replay(sandbox.export.bronze_lines(), "landed_at", catch_up)
-    return to_dashboard.totals(today)
+    return to_dashboard.result(today)
 
 
 def stream_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewings, customers and watch time per region and five minutes of event time."""
     sandbox = Sandbox(spark, data_dir)
-    job = RegionWindows(sandbox.lake.streams / "region_windows")
-    _feed_lines(sandbox, job)
-    return job.windows.read()
+    return _replayed(sandbox, RegionWindows(sandbox.lake.streams / "region_windows"))
 
 
 def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewings and watch time per region in the seven days up to each day."""
     sandbox = Sandbox(spark, data_dir)
-    job = SlidingWeek(sandbox.lake.streams / "sliding_week")
-    _feed_events(sandbox, job)
-    return job.windows.read()
+    return _replayed(sandbox, SlidingWeek(sandbox.lake.streams / "sliding_week"))
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's visits: runs of events no more than an hour apart."""
     sandbox = Sandbox(spark, data_dir)
-    job = CustomerVisits(sandbox.lake.streams / "visits")
-    _feed_lines(sandbox, job)
-    return job.visits.read()
+    return _replayed(sandbox, CustomerVisits(sandbox.lake.streams / "visits"))
 
 
 def stream_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every first use of a box by a contract that already had one."""
     sandbox = Sandbox(spark, data_dir)
-    job = NewDeviceAlerts(sandbox.lake.streams / "new_devices")
-    _feed_events(sandbox, job)
-    return job.alerts.read_versions().drop("version")
+    return _replayed(sandbox, NewDeviceAlerts(sandbox.lake.streams / "new_devices"))
 
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str, period: Period = LOGGED) -> DataFrame:
     """Every silence that reached 14 or 31 days by the period's end, and when the contract returned."""
     sandbox = Sandbox(spark, data_dir)
-    job = InactivityAlerts(sandbox.lake.streams / "inactivity", period)
-    _feed_events(sandbox, job)
-    return job.raised(period.last)
+    job = InactivityAlerts(sandbox.lake.streams / "inactivity", period.first, period.last)
+    return _replayed(sandbox, job, period.last)
 
 
 def stream_win_backs(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The customers At Risk or Lost in the gold of `today` who show up in the live feed after that day."""
     sandbox = Sandbox(spark, data_dir)
-    lake = sandbox.lake
-    publish_gold(lake, sandbox.export.silver_events(), today)
-    job = WinBacks(lake.streams / "win_backs", lake.gold.read(), since=midnight(today + timedelta(days=1)))
-    _feed_lines(sandbox, job)
-    return job.returns.read()
-
-
-def _feed_lines(sandbox: Sandbox, job: StreamJob) -> None:
-    replay(sandbox.export.bronze_lines(), "landed_at", job.catch_up)
+    gold = segmented_customers(sandbox.export.silver_events(), today)
+    tomorrow = midnight(today + timedelta(days=1))
+    return _replayed(sandbox, WinBacks(sandbox.lake.streams / "win_backs", gold, since=tomorrow))
 
 
-def _feed_events(sandbox: Sandbox, job: StreamJob) -> None:
-    replay(sandbox.export.silver_events(), "ingested_at", job.catch_up)
+def _replayed(sandbox: Sandbox, job: StreamJob, today: date = FEED_TODAY) -> DataFrame:
+    if job.reads_silver:
+        replay(sandbox.export.silver_events(), "ingested_at", job.catch_up)
+    else:
+        replay(sandbox.export.bronze_lines(), "landed_at", job.catch_up)
+    return job.result(today)

@@ -1,5 +1,7 @@
 """Event-time windows that stay open for good, so that a late event corrects them however late it is."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from viewmill.operators.passes import cached
 from viewmill.schemas import BIGINT, DATE, DOUBLE, EVENT, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
 from viewmill.sources.tables import DayTable, distinct_days
+from viewmill.sources.upserts import UpsertTable
 from viewmill.streaming.job import StreamJob
-from viewmill.streaming.upserts import UpsertTable
 
 TRAFFIC_WINDOW = 5 * MINUTE
 VISIT_GAP = HOUR
@@ -46,6 +48,9 @@ class RegionWindows(StreamJob):
             )
             self.windows.upsert(batch_id, counted)
 
+    def result(self, today: date) -> DataFrame:
+        return self.windows.read()
+
 
 class SlidingWeek(StreamJob):
     """Viewings and watch time per region over seven UTC days, sliding daily, from silver rows.
@@ -53,6 +58,7 @@ class SlidingWeek(StreamJob):
     These measures add up and there are few windows, so Spark's own windowed aggregate holds the state.
     """
 
+    reads_silver = True
     output_mode = "update"
 
     def __init__(self, folder: Folder) -> None:
@@ -75,6 +81,9 @@ class SlidingWeek(StreamJob):
             batch.write.format("noop").mode("append").save()
         self.windows.upsert(batch_id, batch)
 
+    def result(self, today: date) -> DataFrame:
+        return self.windows.read()
+
 
 class CustomerVisits(StreamJob):
     """A contract's events grouped into visits, which a silence of more than an hour separates.
@@ -118,6 +127,9 @@ class CustomerVisits(StreamJob):
                 absorbed = parts.where(F.col("stored") & (F.col("first_event") != F.col("visit_start")))
                 self.visits.upsert(batch_id, visits, deleted=absorbed)
 
+    def result(self, today: date) -> DataFrame:
+        return self.visits.read()
+
 
 def _changed_visits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored visits and new stretches that make up each changed visit, with that visit's bounds."""
