@@ -1,0 +1,47 @@
+"""Synthetic logs follow the traffic profile, and are the same every time."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import rows
+from viewmill.functions.clock import Period, utc_hour
+from viewmill.functions.conditions import is_valid
+from viewmill.operators.cleaning import typed_documents
+from viewmill.sources import synthetic
+
+DAYS = Period.ending(date(2025, 8, 31), days=14)
+
+
+@pytest.fixture(scope="module")
+def events(spark):
+    return typed_documents(synthetic.documents(synthetic.history_batches(spark, DAYS), customers=10**9))
+
+
+def test_documents_are_valid_unique_and_timed_at_their_batch(events):
+    good = events.where(is_valid() & (F.col("event_time") == F.col("batch_time")) & F.col("mac").rlike("^[0-9A-F]{12}$"))
+    assert good.select("event_id").distinct().count() == events.count()
+
+
+def test_regions_have_their_shares(events):
+    counts = dict(rows(events.groupBy("region").count()))
+    shares = {region: count / sum(counts.values()) for region, count in counts.items()}
+    assert shares == pytest.approx(synthetic.REGION_SHARES, abs=0.01)
+
+
+def test_busy_hours_have_larger_batches_of_longer_viewings(events):
+    batches = events.groupBy("batch_time").agg(F.count("*").alias("size"), F.max("total_duration_sec").alias("longest"))
+    assert batches.count() == 14 * 24 * 3
+    by_hour = batches.groupBy(utc_hour("batch_time")).agg(F.min("size"), F.max("size"), F.max("longest"))
+    night, evening = (rows(by_hour)[hour][1:] for hour in (3, 19))
+    assert 30 <= night[0] < night[1] <= 140 and night[2] <= 4752
+    assert 110 <= evening[0] < evening[1] <= 500 and 9000 < evening[2] <= 9360
+
+
+def test_the_seed_alone_decides_the_documents(spark):
+    def generated(seed, partitions):
+        batches = synthetic.live_batch(spark, DAYS.start, scale=3).repartition(partitions)
+        return rows(synthetic.documents(batches, customers=100, seed=seed).select("_source.*"))
+
+    assert generated(1, partitions=1) == generated(1, partitions=3) != generated(2, partitions=1)
