@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        # Code runs too briefly here for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("viewmill-tests", "local[*]", settings)
@@ -26,6 +30,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def selected(request):
+    """The values that a parameter takes in those of a module's tests that are to run."""
+
+    def values(parameter):
+        cases = (item for item in request.session.items if item.path == request.path and hasattr(item, "callspec"))
+        return dict.fromkeys(case.callspec.params[parameter] for case in cases if parameter in case.callspec.params)
+
+    return values
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -2,7 +2,10 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -149,6 +152,19 @@ def _close(got, wanted):
     return got == wanted
 
 
+def concurrently(work, values):
+    """A finished future of `work` for each value. One small Spark job at a time would leave most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {value: pool.submit(work, value) for value in values}
+
+
+def plan(result):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def stored_files(folder):
     """The Parquet files below a folder, with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}

@@ -6,9 +6,8 @@ from datetime import date
 
 from tests.support import at, column, document, event, feed, line, rows, silver
 from viewmill.functions.conditions import is_valid
-from viewmill.operators.cleaning import live_events, typed_lines
+from viewmill.operators.cleaning import PLAYER_FIELDS, live_events, typed_lines
 from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event
-from viewmill.plans.silver import PLAYER_FIELDS
 
 
 def typed(spark, contents, *columns, extra=None):

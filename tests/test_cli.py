@@ -2,12 +2,20 @@
 
 import pytest
 
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, column, concurrently, document, rows, upload
 from viewmill import Lake
 from viewmill.catalog import REPORTS, STREAMS
 from viewmill.cli import main
 from viewmill.sources.export import Export
 
+LOADING_STREAMS = ("silver", "watermarked_silver")
+READING_COMMANDS = [
+    "backlog",
+    "quarantine",
+    *(f"stream {name}" for name in STREAMS if name not in LOADING_STREAMS),
+    *(f"report {name}" for name in REPORTS),
+]
+
 
 @pytest.fixture(scope="module")
 def filled_lake(spark, exports, tmp_path_factory):
@@ -56,11 +64,35 @@ def test_expired_folders_are_listed_but_not_deleted(filled_lake, capsys):
     assert filled_lake.gold.has(1)
 
 
-@pytest.mark.parametrize(
-    "words",
-    [["backlog"], ["quarantine"], *(["report", name] for name in REPORTS), *(["stream", name] for name in STREAMS)],
-    ids=" ".join,
-)
-def test_commands_show_a_table(filled_lake, capsys, words):
-    run(filled_lake, *words)
-    assert capsys.readouterr().out.startswith("+--")
+def test_swept_events_get_the_new_fields_and_erased_contracts_leave_every_table(lake, tmp_path):
+    late = [document(name, "2025-09-05T08:00:00", Contract=name, Firmware="4.2") for name in ("stays", "leaves")]
+    upload(lake, "20250910/120000.json", *late)
+    (tmp_path / "requests.txt").write_text("leaves\nunknown\n")
+    for command in ("add-player-fields", "silver-sweep", "gold-upsert", "summarise"):
+        run(lake, command)
+    run(lake, "erase", "--contracts", tmp_path / "requests.txt")
+    assert rows(lake.silver.read(), "contract", "firmware") == [("stays", "4.2")]
+    assert column(lake.summaries.read(), "contract") == column(lake.gold.read(), "contract") == ["stays"]
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, filled_lake, tmp_path_factory, selected):
+    folder = tmp_path_factory.mktemp("outputs")
+
+    def output(command):
+        path = folder / command.replace(" ", "-")
+        run(filled_lake, *command.split(), "--output", path)
+        return spark.read.parquet(str(path))
+
+    return concurrently(output, selected("command"))
+
+
+@pytest.mark.parametrize("command", READING_COMMANDS)
+def test_commands_write_a_table(outputs, command):
+    assert outputs[command].result().columns
+
+
+@pytest.mark.parametrize("name", LOADING_STREAMS)
+def test_loading_streams_show_silver(filled_lake, capsys, name):
+    run(filled_lake, "stream", name)
+    assert "|event_id " in capsys.readouterr().out

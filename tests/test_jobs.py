@@ -83,6 +83,29 @@ def test_the_cutoff_is_strict_and_the_marker_never_moves_back(lake):
     assert column(lake.silver.read(), "event_id") == ["after"]
 
 
+def test_a_sweep_brings_in_what_the_allowance_hid_and_an_upsert_carries_it_to_gold(lake):
+    upload(lake, "20250910/120500.json", document("on time"))
+    refresh.refresh_increment(lake, NOW)
+    upload(lake, "20250910/130500.json", document("late", "2025-09-09T08:00:00"), document("untimed", None))
+    later = NOW + timedelta(minutes=5)
+    assert silver_jobs.load_increment(lake, later).appended_rows == 0
+
+    assert [silver_jobs.sweep_late(lake, later).appended_rows for _ in range(2)] == [2, 0]
+    assert lake.markers.stored(BRONZE_TO_SILVER) == at("2025-09-10 12:00")
+    gold.upsert_touched(lake, TODAY)
+    assert rows(lake.gold.read(), "frequency", "active_days") == [(3, 2)]
+
+
+def test_a_bounded_search_finds_near_ids_and_reads_no_far_day(spark, lake):
+    stored = [event("2025-09-08", event_id="near"), event(None, event_id="undated"), event("2025-09-07")]
+    lake.silver.append(silver(spark, stored))
+    # Deliberately corrupted, so that any read of this day fails.
+    lake.silver.folder_of(date(2025, 9, 7)).write_text("broken.parquet", "not Parquet")
+    upload(lake, "20250910/120500.json", *map(document, ["near", "undated", "new"]))
+    assert [silver_jobs.load_increment(lake, NOW, search_days=2).appended_rows for _ in range(2)] == [1, 0]
+    assert gold.build_window(lake, TODAY, days=3).silver_rows == 2
+
+
 def test_a_clock_in_the_future_does_not_hide_later_events(lake):
     upload(lake, "20250910/130000.json", document("future", "2025-09-15T00:00:00"))
     refresh.refresh_increment(lake, NOW)
@@ -123,7 +146,8 @@ def test_a_backfill_moves_events_between_days_and_leaves_other_days(spark, lake)
     stored = [event("2025-08-01", event_id="other"), *[event("2025-08-02", event_id="moved")] * 2]
     lake.silver.append(silver(spark, [*stored, event("2025-08-03", event_id=None)]))
     untouched = stored_files(lake.silver.folder_of(date(2025, 8, 1)))
-    documents = frame(spark, DOCUMENT, [document("moved", "2025-08-03T10:00:00"), document("new", None), document(None)])
+    exported = [document("moved", "2025-08-03T10:00:00"), document("new", None), document(None)]
+    documents = frame(spark, DOCUMENT, exported)
 
     assert rows(backfill.merge_backfill(lake.silver, documents)) == [("moved", "updated"), ("new", "inserted")]
     merged = rows(lake.silver.read(), "event_id", "date_partition")
@@ -163,15 +187,18 @@ def test_a_purge_drops_only_expired_days_and_summaries_outlive_it(spark):
 def test_new_columns_need_no_rewrite_of_history(spark, lake):
     lake.silver.append(silver(spark, [event(event_id="old")]))
     files = stored_files(lake.silver.folder)
-    lines = feed(spark, [line(document(name, Firmware="4.2", Player={"Stalls": 1})) for name in ("old", "new")])
-    silver_jobs.append_with_fields(lake.silver, lines, silver_jobs.PLAYER_FIELDS)
+    silver_jobs.add_player_fields(lake.silver)
+    sent = (document(name, Firmware="4.2", Player={"Stalls": 1}) for name in ("old", "new"))
+    upload(lake, "20250910/120500.json", *sent)
+    silver_jobs.load_increment(lake, NOW)
     assert rows(lake.silver.read(), "event_id", "firmware", "stalls") == [("new", "4.2", 1), ("old", None, None)]
     assert files.items() < stored_files(lake.silver.folder).items()
 
 
 def test_new_columns_survive_jobs_that_rewrite_days(spark, lake):
-    lines = feed(spark, [line(document("a", Firmware="4.2"))])
-    silver_jobs.append_with_fields(lake.silver, lines, silver_jobs.PLAYER_FIELDS)
+    silver_jobs.add_player_fields(lake.silver)
+    upload(lake, "20250910/120500.json", document("a", Firmware="4.2"))
+    silver_jobs.load_window(lake, TODAY)
 
     reopened = Lake(spark, lake.root.path).silver
     reopened.append(silver(spark, [event("2025-09-10", event_id="b")] * 2))
@@ -180,6 +207,19 @@ def test_new_columns_survive_jobs_that_rewrite_days(spark, lake):
     assert rows(reopened.read(), "event_id", "firmware") == [("a", "4.2"), ("b", None), ("c", None)]
 
 
+def test_erasure_rewrites_only_the_days_of_the_erased(spark, lake):
+    leaving = [event(day, contract="gone", ingested_at=at("2025-07-11")) for day in ("2025-06-01", "2025-06-02", None)]
+    wrong_clock = event("2000-01-01", contract="wrong clock", ingested_at=at("2025-07-12"))
+    lake.silver.append(silver(spark, [*leaving, wrong_clock, event("2025-06-02"), event("2025-09-01")]))
+    untouched = stored_files(lake.silver.folder_of(date(2025, 9, 1)))
+
+    for erased in ([("gone", 3, 3)], []):
+        dormant = maintenance.dormant_contracts(lake.silver.read(), TODAY)
+        assert rows(maintenance.erase_contracts(lake.silver, dormant)) == erased
+        assert column(lake.silver.read(), "contract") == ["C1", "C1", "wrong clock"]
+    assert stored_files(lake.silver.folder_of(date(2025, 9, 1))) == untouched
+
+
 def test_every_line_is_accepted_or_quarantined_and_a_fixed_day_clears(spark, lake):
     quarantine = Quarantine(lake.quarantine)
     quarantine.screen(feed(spark, [line(document("a")), line("cut off"), line(document(None))]))

@@ -1,24 +1,47 @@
 """The models against held-out days, simple baselines and brute force."""
 
 from datetime import date, timedelta
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, event, rows, run_sql, silver
+from tests.support import assert_same_rows, at, concurrently, event, rows, run_sql, silver
 from viewmill.functions.clock import Period
 from viewmill.models import anomalies, demand, lifetime, outlook, queries, recommendations, tastes
 from viewmill.operators import sql
 from viewmill.sources.export import LOGGED, Export
 
+MODELS = (
+    queries.lookalike_customers,
+    queries.app_recommendations,
+    queries.behaviour_clusters,
+    queries.churn_prediction,
+    queries.next_week_watch_time,
+    queries.region_demand_forecast,
+    queries.customer_lifetime_value,
+    queries.account_anomaly_scores,
+)
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def sample(request, exports):
     return str(exports / request.param)
 
 
+@pytest.fixture(scope="module")
+def fitted(spark):
+    """A model's result on an export, as an Arrow table. An export's models are all fitted at once."""
+
+    @cache
+    def results(data_dir):
+        return concurrently(lambda model: model(spark, data_dir).toArrow(), MODELS)
+
+    return lambda model, data_dir: results(data_dir)[model].result()
+
+
 def pandas(result):
     return result.toArrow().to_pandas()
 
@@ -34,15 +57,15 @@ def apps_used(data_dir, first, last):
     return {contract: set(apps) for contract, apps in rows(run_sql(data_dir, statement))}
 
 
-def test_churn_beats_the_base_rate_and_ranking_by_recency(spark, sample):
-    result = pandas(queries.churn_prediction(spark, sample))
+def test_churn_beats_the_base_rate_and_ranking_by_recency(fitted, sample):
+    result = fitted(queries.churn_prediction, sample).to_pandas()
     assert ((result.churn_probability - result.churned) ** 2).mean() <= 0.9 * result.churned.var(ddof=0)
-    by_model, by_recency = (area_under_roc(result[name], result.churned) for name in ("churn_probability", "recency_days"))
-    assert by_model > by_recency
+    by_model = area_under_roc(result.churn_probability, result.churned)
+    assert by_model > area_under_roc(result.recency_days, result.churned)
 
 
-def test_churn_is_predicted_for_every_contract_not_yet_lost(spark, data_dir):
-    result = queries.churn_prediction(spark, data_dir).toArrow()
+def test_churn_is_predicted_for_every_contract_not_yet_lost(fitted, data_dir):
+    result = fitted(queries.churn_prediction, data_dir)
     facts = f"""SELECT contract, (DATE '2025-08-17' - max(day) FILTER (day <= '2025-08-17'))::INT AS recency_days,
                        max(day) <= '2025-08-17' AS churned
                 FROM {sql.LOGGED} GROUP BY contract HAVING recency_days <= 30"""
@@ -50,15 +73,15 @@ def test_churn_is_predicted_for_every_contract_not_yet_lost(spark, data_dir):
     assert all(0 <= chance <= 1 for chance in result["churn_probability"].to_pylist())
 
 
-def test_watch_time_beats_last_week_and_any_constant(spark, sample):
-    logs = np.log1p(pandas(queries.next_week_watch_time(spark, sample)).drop(columns="contract"))
+def test_watch_time_beats_last_week_and_any_constant(fitted, sample):
+    logs = np.log1p(fitted(queries.next_week_watch_time, sample).to_pandas().drop(columns="contract"))
     error = ((logs.predicted_sec - logs.actual_sec) ** 2).mean()
     assert error <= 0.85 * ((logs.last_week_sec - logs.actual_sec) ** 2).mean()
     assert error < logs.actual_sec.var(ddof=0)
 
 
-def test_watch_time_is_predicted_for_every_known_contract(spark, data_dir):
-    result = queries.next_week_watch_time(spark, data_dir).toArrow()
+def test_watch_time_is_predicted_for_every_known_contract(fitted, data_dir):
+    result = fitted(queries.next_week_watch_time, data_dir)
     facts = f"""SELECT contract,
                   sum(if(day BETWEEN '2025-08-18' AND '2025-08-24', total_duration_sec, 0))::BIGINT AS last_week_sec,
                   sum(if(day > '2025-08-24', total_duration_sec, 0))::BIGINT AS actual_sec
@@ -67,17 +90,17 @@ def test_watch_time_is_predicted_for_every_known_contract(spark, data_dir):
     assert all(0 <= seconds < np.inf for seconds in result["predicted_sec"].to_pylist())
 
 
-def test_the_forecast_beats_repeating_last_week(spark, sample):
+def test_the_forecast_beats_repeating_last_week(fitted, sample):
     statement = f"SELECT region, date_trunc('hour', event_time), count(*) FROM {sql.LOGGED} GROUP BY ALL"
     counts = {row[:2]: row[2] for row in rows(run_sql(sample, statement))}
-    result = rows(queries.region_demand_forecast(spark, sample))
+    result = rows(fitted(queries.region_demand_forecast, sample))
     naive = sum(abs(counts.get((region, hour - timedelta(weeks=1)), 0) - actual) for region, hour, actual, _ in result)
     assert all(actual == counts.get((region, hour), 0) for region, hour, actual, _ in result)
     assert sum(abs(forecast - actual) for *_, actual, forecast in result) < 0.9 * naive
 
 
-def test_every_hour_of_every_known_region_is_forecast(spark, data_dir):
-    result = queries.region_demand_forecast(spark, data_dir).toArrow()
+def test_every_hour_of_every_known_region_is_forecast(fitted, data_dir):
+    result = fitted(queries.region_demand_forecast, data_dir)
     grid = f"""SELECT region, unnest(range(TIMESTAMP '2025-08-25', '2025-09-01', INTERVAL 1 HOUR)) AS hour_start
                FROM (SELECT DISTINCT region FROM {sql.LOGGED} WHERE day <= '2025-08-24')"""
     assert_same_rows(result.select(["region", "hour_start"]), run_sql(data_dir, grid))
@@ -99,8 +122,8 @@ def test_held_out_days_change_no_prediction(spark, exports, model, first_hidden_
     assert_same_rows(model(changed, LOGGED).drop(outcome), model(events, LOGGED).drop(outcome))
 
 
-def test_clusters_are_seven_compact_groups(spark, sample):
-    result = pandas(queries.behaviour_clusters(spark, sample))
+def test_clusters_are_seven_compact_groups(fitted, sample):
+    result = fitted(queries.behaviour_clusters, sample).to_pandas()
     raw = pd.concat([result.recency_days, np.log(result[["frequency", "total_duration_sec"]])], axis=1)
     points = (raw - raw.mean()) / raw.std(ddof=0)
     centres = points.groupby(result.cluster_id).mean()
@@ -110,18 +133,18 @@ def test_clusters_are_seven_compact_groups(spark, sample):
     assert distances[np.arange(len(points)), result.cluster_id].sum() <= 0.25 * (points**2).to_numpy().sum()
 
 
-def test_every_contract_of_the_period_gets_a_cluster(spark, data_dir):
+def test_every_contract_of_the_period_gets_a_cluster(fitted, data_dir):
     facts = f"""SELECT contract, (DATE '2025-08-31' - max(day))::INT AS recency_days, count(*) AS frequency,
                        sum(total_duration_sec)::BIGINT AS total_duration_sec FROM {sql.LOGGED} GROUP BY contract"""
-    assert_same_rows(queries.behaviour_clusters(spark, data_dir).drop("cluster_id"), run_sql(data_dir, facts))
+    assert_same_rows(fitted(queries.behaviour_clusters, data_dir).drop_columns("cluster_id"), run_sql(data_dir, facts))
 
 
-def test_recommendations_beat_the_most_popular_apps(spark, sample):
+def test_recommendations_beat_the_most_popular_apps(fitted, sample):
     history, later = apps_used(sample, "2025-06-02", "2025-08-03"), apps_used(sample, "2025-08-04", "2025-08-31")
     audiences = pd.Series([app for apps in history.values() for app in apps]).value_counts()
     popular = sorted(audiences.index, key=lambda app: (-audiences[app], app))
     baseline = {contract: [app for app in popular if app not in used][:3] for contract, used in history.items()}
-    learned = pandas(queries.app_recommendations(spark, sample)).groupby("contract").app_name.agg(list)
+    learned = fitted(queries.app_recommendations, sample).to_pandas().groupby("contract").app_name.agg(list)
 
     def hits(recommended):
         return sum(not later.get(contract, set()).isdisjoint(apps) for contract, apps in recommended.items())
@@ -129,11 +152,11 @@ def test_recommendations_beat_the_most_popular_apps(spark, sample):
     assert hits(learned) >= 1.1 * hits(baseline)
 
 
-def test_recommendations_are_three_unused_apps_if_so_many_remain(spark, data_dir):
+def test_recommendations_are_three_unused_apps_if_so_many_remain(fitted, data_dir):
     history = apps_used(data_dir, "2025-06-02", "2025-08-03")
     catalogue = set().union(*history.values())
-    result = rows(queries.app_recommendations(spark, data_dir))
-    ranks = [(contract, rank + 1) for contract, used in history.items() for rank in range(min(3, len(catalogue - used)))]
+    result = rows(fitted(queries.app_recommendations, data_dir))
+    ranks = [(contract, rank) for contract, used in history.items() for rank in (1, 2, 3)[: len(catalogue - used)]]
     assert [row[:2] for row in result] == ranks
     assert len({(contract, app) for contract, _, app in result if app in catalogue - history[contract]}) == len(ranks)
 
@@ -159,8 +182,8 @@ def check_lookalikes(result, data_dir):
     assert (shortfall <= 0.02).sum() >= 0.97 * len(result)
 
 
-def test_lookalikes_are_close_to_the_true_nearest(spark, sample):
-    check_lookalikes(pandas(queries.lookalike_customers(spark, sample)), sample)
+def test_lookalikes_are_close_to_the_true_nearest(fitted, sample):
+    check_lookalikes(fitted(queries.lookalike_customers, sample).to_pandas(), sample)
 
 
 def test_lookalikes_with_small_blocks(spark, data_dir):
@@ -187,8 +210,8 @@ def test_lifetime_value_foresees_held_out_weeks(spark, sample):
     assert both.future_watch_sec.sum() == pytest.approx(both.later_sec.sum(), rel=0.2)
 
 
-def test_lifetime_values_are_consistent(spark, data_dir):
-    result = rows(queries.customer_lifetime_value(spark, data_dir))
+def test_lifetime_values_are_consistent(fitted, data_dir):
+    result = rows(fitted(queries.customer_lifetime_value, data_dir))
     assert [row[:1] for row in result] == rows(run_sql(data_dir, f"SELECT DISTINCT contract FROM {sql.LOGGED}"))
     for _, alive, remaining_weeks, active_weeks, seconds in result:
         assert 0 <= active_weeks <= remaining_weeks <= 52 * alive <= 52
@@ -207,8 +230,8 @@ def test_planted_abuse_gets_the_highest_anomaly_scores(spark, exports):
     assert expected <= set(rows(highest, "contract", "main_trait"))
 
 
-def test_every_contract_gets_an_anomaly_score(spark, data_dir):
-    result = queries.account_anomaly_scores(spark, data_dir).toArrow()
+def test_every_contract_gets_an_anomaly_score(fitted, data_dir):
+    result = fitted(queries.account_anomaly_scores, data_dir)
     facts = "SELECT contract, count(*) AS frequency FROM silver_events GROUP BY contract"
     assert_same_rows(result.select(["contract", "frequency"]), run_sql(data_dir, facts))
     assert all(0 <= score < np.inf for score in result["anomaly_score"].to_pylist())

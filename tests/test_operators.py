@@ -7,8 +7,8 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
-from viewmill.functions.clock import DAY, HOUR
+from tests.support import column, frame, plan, rows
+from viewmill.functions.clock import HOUR
 from viewmill.operators import graph, intervals, joins
 from viewmill.operators.passes import Tally
 from viewmill.operators.running import with_preceding, with_row_number
@@ -50,14 +50,33 @@ def test_row_numbers_have_no_gaps_across_many_ranges(spark, settings):
     assert rows(numbered) == list(enumerate(order, 1))
 
 
-@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["shuffled", "broadcast"])
-def test_unseen_keys_with_null_matching_null(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+@pytest.mark.parametrize("words", [1, 1 << 21], ids=["one word", "ample"])
+def test_unseen_keys_with_null_matching_null(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
     increment = table(spark, [("a",), ("b",), ("",), (None,)], key=TEXT)
     history = table(spark, [("a",), ("a",), ("B",), (None,), (None,)], key=TEXT)
     assert rows(joins.unseen(increment, history, ["key"])) == [("",), ("b",)]
 
 
+@pytest.mark.parametrize(("words", "strays"), [(1, 100_000), (1024, 2000), (1 << 21, 0)])
+def test_a_key_filter_misses_nothing_however_full_it_is(spark, monkeypatch, words, strays):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    history, increment = spark.range(100_000), spark.range(96_000, 101_000)
+    passed = set(column(joins.likely_having_keys(history, increment), "id"))
+    assert set(range(96_000, 100_000)) <= passed
+    assert len(passed) <= 4000 + strays
+    assert column(joins.unseen(increment, history, ["id"]), "id") == list(range(100_000, 101_000))
+
+
+@pytest.mark.parametrize("limit", [1000, 1 << 20])
+def test_only_what_was_measured_to_fit_is_broadcast(spark, monkeypatch, settings, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names = table(spark, [("x" * 2000,), (None,)], name=TEXT)
+    joined = table(spark, [("y",)], name=TEXT).join(joins.broadcast_if_small(names), "name")
+    assert ("BroadcastExchange" in plan(joined)) == (limit > 2000)
+
+
 def test_group_totals_and_lookups_with_a_hot_key(spark):
     data = [("hot" if number % 3 else f"k{number % 50}", number) for number in range(6000)]
     totals = Counter()
@@ -76,19 +95,32 @@ def test_a_tally_is_right_even_if_no_row_gets_further(spark):
     assert tally.counts() == {"everything": 100, "even": 50}
 
 
-def test_open_counts_of_overlapping_intervals_on_several_boxes(spark):
-    pick = random.Random(2)
+def test_a_tally_is_right_even_if_partitions_are_computed_twice(spark):
+    tally = Tally(spark.range(100), everything=True)
+    # A sort reads its input once to sample it and once to shuffle it, as a retry after a lost executor would.
+    assert len(tally.rows.orderBy(F.xxhash64("id")).collect()) == 100
+    assert tally.counts() == {"everything": 100}
+
+
+@pytest.mark.parametrize("blocks_per_task", [0, 4, 1000])
+def test_concurrency_of_overlapping_intervals_on_several_boxes(spark, monkeypatch, blocks_per_task):
+    monkeypatch.setattr(intervals, "BLOCKS_PER_TASK", blocks_per_task)
+    pick, tick = random.Random(2), HOUR // 2
     starts = [pick.randrange(-300, 900) for _ in range(150)]
     data = [(pick.choice(["a", "b", None]), start, start + pick.choice([1, 1, 2, 5, 5, 9])) for start in starts]
     data.append(("a", 10, 500))
-    given = table(spark, [(box, s * HOUR, e * HOUR) for box, s, e in data], box=TEXT, start=BIGINT, end=BIGINT)
-    counts = intervals.open_counts(intervals.covered(given, ["box"]), [], block_length=DAY)
+    spans = [(None, box, start * tick, end * tick) for box, start, end in data * 2]
+    given = table(spark, spans, home=TEXT, box=TEXT, start=BIGINT, end=BIGINT)
+    steps = rows(intervals.concurrency(given, "home", ["box"]), "instant", "change", "level")
 
-    def boxes_at(hour):
-        return len({box for box, start, end in data if start <= hour < end})
+    def boxes_at(moment):
+        return len({box for box, start, end in data if start <= moment < end})
 
-    levels = [(hour * HOUR, boxes_at(hour - 1), boxes_at(hour)) for hour in range(-300, 1000)]
-    assert rows(counts.where("before != after")) == [level for level in levels if level[1] != level[2]]
+    in_order = sorted(steps, key=lambda step: (step[0], step[1], step[1] * step[2]))
+    assert [level for *_, level in in_order] == list(accumulate(change for _, change, _ in in_order))
+    settled = {instant // tick: level for instant, _, level in in_order}
+    assert settled == {moment: boxes_at(moment) for moment in settled}
+    assert {moment for moment in range(-300, 1000) if boxes_at(moment - 1) != boxes_at(moment)} <= settled.keys()
 
 
 def random_links(seed):
@@ -115,8 +147,10 @@ def distances_from(source, links):
     return distances
 
 
+@pytest.mark.parametrize("unsalted_edges", [0, 1000], ids=["salted", "unsalted"])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_connected_components(spark, seed):
+def test_connected_components(spark, monkeypatch, seed, unsalted_edges):
+    monkeypatch.setattr(graph, "UNSALTED_EDGES", unsalted_edges)
     links = random_links(seed)
     smallest = {node: min(distances_from(node, links)) for node, _ in links}
     components = graph.connected_components(table(spark, links, node=TEXT, hub=TEXT))

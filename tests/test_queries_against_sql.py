@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, concurrently, run_sql
 from viewmill.analytics import queries as analytics
 from viewmill.analytics import sql as analytics_sql
 from viewmill.dashboard import queries as dashboard
@@ -24,10 +24,12 @@ STATEMENTS = {
     plans.incremental_first_run: plans_sql.GOLD_AFTER_FIRST_RUN,
     plans.incremental_restart_recovery: plans_sql.STATE_AFTER_INCREMENT,
     plans.incremental_run_log: plans_sql.RUN_LOG,
+    plans.late_event_sweep: plans_sql.SWEPT_EVENTS,
     plans.backfill_bronze_write: plans_sql.LANDED_DOCUMENTS,
     plans.backfill_silver_upsert: plans_sql.SILVER_WITH_BACKFILL,
     plans.silver_dedup_compaction: plans_sql.COMPACTED_SILVER,
     plans.silver_retention_purge: plans_sql.ROWS_AROUND_PURGE,
+    plans.dormant_customer_erasure: plans_sql.ERASED_CONTRACTS,
     plans.silver_schema_evolution: plans_sql.TOTALS_BY_FIRMWARE,
     plans.gold_touched_key_upsert: plans_sql.UPSERTED_GOLD,
     plans.gold_recency_rollover: plans_sql.AGED_GOLD,
@@ -55,6 +57,8 @@ STATEMENTS = {
     quality.silver_partition_profile: quality_sql.PARTITION_PROFILE,
     quality.gold_repeat_inflation: quality_sql.REPEAT_INFLATION,
     quality.daily_volume_anomalies: quality_sql.VOLUME_ANOMALIES,
+    quality.contract_spelling_splits: quality_sql.SPELLING_SPLITS,
+    quality.faulty_clock_boxes: quality_sql.FAULTY_CLOCKS,
     analytics.rolling_week_activity: analytics_sql.ROLLING_WEEK_ACTIVITY,
     analytics.active_customers_daily: analytics_sql.ACTIVE_CUSTOMERS_DAILY,
     analytics.cohort_retention_weekly: analytics_sql.COHORT_RETENTION,
@@ -90,7 +94,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, selected):
+    return concurrently(lambda query: query(spark, data_dir).toArrow(), selected("query"))
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    expected = run_sql(data_dir, STATEMENTS[query])
-    assert_same_rows(query(spark, data_dir), expected)
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_same_rows(results[query].result(), run_sql(data_dir, STATEMENTS[query]))

@@ -6,9 +6,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_awkward_export
-from tests.support import assert_same_rows, at, column, document, event, feed, line, rows, run_sql, silver, upload
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    concurrently,
+    document,
+    event,
+    feed,
+    line,
+    rows,
+    run_sql,
+    silver,
+    upload,
+)
+from viewmill.operators import joins
 from viewmill.operators.rfm import segmented_customers
-from viewmill.sources.export import FEED_TODAY, LOGGED, TODAY, Export
+from viewmill.sources.export import FEED_TODAY, LOGGED, TODAY, Export, Sandbox
 from viewmill.streaming import queries, sql
 from viewmill.streaming.alerts import InactivityAlerts, NewDeviceAlerts, WinBacks
 from viewmill.streaming.gold import DashboardStream, GoldStream
@@ -50,8 +64,10 @@ def deliver(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("kind", FINAL_TABLES, ids=lambda kind: kind.__name__)
-def test_a_crash_before_each_commit_changes_nothing(export, lake, folder, kind):
+def table_after_crashes(export, kind):
+    """What a job leaves if each batch is applied, lost before its commit, and applied again."""
+    lake = Sandbox(export.spark, export.data_dir).lake
+    folder = lake.streams / "job"
     arguments = {
         SilverStream: [lake.silver],
         InactivityAlerts: [LOGGED.first, LOGGED.last],
@@ -70,7 +86,20 @@ def test_a_crash_before_each_commit_changes_nothing(export, lake, folder, kind):
 
     source = (export.silver_events(), "ingested_at") if kind.reads_silver else (export.bronze_lines(), "landed_at")
     replay(*source, crash_and_resume, batches=4)
-    assert_same_rows(kind(folder, *arguments).result(TODAY), run_sql(export.data_dir, FINAL_TABLES[kind]))
+    return kind(folder, *arguments).result(TODAY).toArrow()
+
+
+@pytest.fixture(scope="module")
+def tables_after_crashes(export, selected):
+    with pytest.MonkeyPatch.context() as patch:
+        # Key filters this small let many unwanted rows through, as they do for a very large batch.
+        patch.setattr(joins, "FILTER_WORDS", 1)
+        return concurrently(lambda kind: table_after_crashes(export, kind), selected("kind"))
+
+
+@pytest.mark.parametrize("kind", FINAL_TABLES, ids=lambda kind: kind.__name__)
+def test_a_crash_before_each_commit_changes_nothing(export, tables_after_crashes, kind):
+    assert_same_rows(tables_after_crashes[kind].result(), run_sql(export.data_dir, FINAL_TABLES[kind]))
 
 
 def test_silver_follows_uploaded_files_and_keeps_the_first_version(lake, folder):

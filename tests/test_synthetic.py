@@ -20,7 +20,8 @@ def events(spark):
 
 
 def test_documents_are_valid_unique_and_timed_at_their_batch(events):
-    good = events.where(is_valid() & (F.col("event_time") == F.col("batch_time")) & F.col("mac").rlike("^[0-9A-F]{12}$"))
+    at_its_batch = F.col("event_time") == F.col("batch_time")
+    good = events.where(is_valid() & at_its_batch & F.col("mac").rlike("^[0-9A-F]{12}$"))
     assert good.select("event_id").distinct().count() == events.count()
 
 

@@ -27,6 +27,9 @@ QUANTILE_ACCURACY = 2_000
 HEAVY_SHARE = 0.0015
 TRACKED_SENDERS = 10_000
 
+# Every scan task makes its own sketches. They are merged in this many groups first, so no task gets them all.
+MERGE_GROUPS = 512
+
 
 def approximate_gold(events: DataFrame, today: date) -> DataFrame:
     """Gold in a single shuffle: exact totals and segments, with estimated numbers of boxes and days."""
@@ -92,10 +95,17 @@ def rfm_cut_points(events: DataFrame, today: date, percentiles: Sequence[int] =
 def heavy_senders(events: DataFrame) -> DataFrame:
     """The contracts and box addresses behind `HEAVY_SHARE` of all rows or more, in one bounded pass."""
     kinds = ["contract", "mac"]
-    tracked = F.lit(TRACKED_SENDERS)
-    leaders = (F.call_function("approx_top_k", F.col(kind), tracked, tracked).alias(kind) for kind in kinds)
+    sketches = (F.expr(f"approx_top_k_accumulate({kind}, {TRACKED_SENDERS})").alias(kind) for kind in kinds)
+    leaders = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {TRACKED_SENDERS}), {TRACKED_SENDERS})").alias(kind)
+        for kind in kinds
+    )
     return (
-        events.agg(F.count("*").alias("total_rows"), *leaders)
+        events.groupBy(_merge_group())
+        .agg(F.count("*").alias("rows"), *sketches)
+        # Grouping by a constant gives no row for no events, where there would be no sketch to read.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), *leaders)
         .unpivot("total_rows", kinds, "key_kind", "leaders")
         .select("key_kind", F.inline("leaders").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= HEAVY_SHARE * F.col("total_rows")))
@@ -108,8 +118,13 @@ def app_audience_overlap(events: DataFrame) -> DataFrame:
     Each app's audience becomes one theta sketch. Sketches are paired, one pair per row of the result;
     customers never are.
     """
-    audience = F.theta_sketch_agg(_hashed("contract"), SKETCH_BITS).alias("audience")
-    audiences = events.where(F.col("app_name").isNotNull()).groupBy("app_name").agg(audience)
+    audiences = (
+        events.where(F.col("app_name").isNotNull())
+        .groupBy("app_name", _merge_group())
+        .agg(F.theta_sketch_agg(_hashed("contract"), SKETCH_BITS).alias("audience"))
+        .groupBy("app_name")
+        .agg(F.theta_union_agg("audience", SKETCH_BITS).alias("audience"))
+    )
     apps = with_row_number(audiences, ["app_name"], "place")
     earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
     later = apps.where(F.col("place") > 1).withColumn("place", earlier_places).toDF("place", "app_b", "b")
@@ -120,6 +135,10 @@ def app_audience_overlap(events: DataFrame) -> DataFrame:
     return pairs.select("app_a", "app_b", either.alias("either_customers"), both.alias("both_customers"))
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def _hashed(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import DAY, HOUR, MINUTE, SECOND, Period, floor_div, utc_date
+from viewmill.functions.clock import DAY, HOUR, MINUTE, SECOND, Period, floor_div, to_micros, utc_date
 from viewmill.functions.conditions import has_device
 from viewmill.operators import intervals
 from viewmill.operators.dedup import without_reloads
@@ -93,26 +93,27 @@ def peak_concurrent_devices(events: DataFrame, period: Period) -> DataFrame:
     """Per region and day, the most boxes that play at one instant, and the first instant at which they do."""
     viewings = intervals.clipped(intervals.playing(events), period)
     # Cutting at midnight gives each day an instant that counts what is carried over into it.
-    boxes = intervals.cut(intervals.covered(viewings, ["region", *_BOX]), DAY)
-    counts = intervals.open_counts(boxes, ["region"], block_length=10 * MINUTE).where(F.col("after") > 0)
-    peak = F.max(F.struct("after", (-F.col("instant")).alias("earliness")))
-    return counts.groupBy("region", utc_date(F.timestamp_micros("instant")).alias("day")).agg(
-        peak["after"].alias("peak_devices"), F.timestamp_micros(-peak["earliness"]).alias("peak_at")
+    midnights = range(to_micros(period.start) // HOUR, to_micros(period.end) // HOUR, 24)
+    rises = intervals.concurrency(viewings, "region", _BOX, midnights).where(F.col("change") > 0)
+    day = utc_date(F.timestamp_micros("instant")).alias("day")
+    # Highest level first, then earliest instant. Unlike a struct, a number needs no sort to be aggregated.
+    merit = F.col("level").cast("decimal(19, 0)") * DAY - F.col("instant")
+    return rises.groupBy("region", day).agg(
+        F.max("level").alias("peak_devices"), F.timestamp_micros(F.max_by("instant", merit)).alias("peak_at")
     )
 
 
 def simultaneous_device_use(events: DataFrame) -> DataFrame:
     """Contracts that ever play on two boxes at once: on how many at most, for how long, and from when."""
-    boxes = intervals.covered(intervals.playing(events.where(has_device())), _BOX)
-    was_shared, is_shared = F.col("before") > 1, F.col("after") > 1
+    after, before = F.col("level"), F.col("level") - F.col("change")
     # Shared time is the sum of the instants at which sharing stops, less those at which it starts.
-    signed_instant = F.col("instant") * (was_shared.cast("int") - is_shared.cast("int"))
+    signed_instant = F.when(F.least(before, after) == 1, -F.col("change") * F.col("instant"))
     return (
-        intervals.open_counts(boxes, ["contract"], block_length=HOUR)
-        .where(was_shared | is_shared)
+        intervals.concurrency(intervals.playing(events.where(has_device())), "contract", ["mac"])
+        .where(F.greatest(before, after) > 1)
         .groupBy("contract")
         .agg(
-            F.max("after").alias("peak_devices"),
+            F.max(after).alias("peak_devices"),
             (F.sum(signed_instant.cast(_WIDE)).cast("double") / SECOND).alias("overlap_sec"),
             F.timestamp_micros(F.min("instant")).alias("first_overlap"),
         )

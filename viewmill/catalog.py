@@ -1,7 +1,6 @@
 """The reports and streams that can be run on a lake by name."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +9,7 @@ from viewmill.dashboard import charts, scorecards
 from viewmill.functions.clock import Period
 from viewmill.models import anomalies, clusters, demand, lifetime, outlook, recommendations, tastes
 from viewmill.plans import gold, silver, summaries
-from viewmill.quality import drift, feed
+from viewmill.quality import drift, feed, senders
 from viewmill.quality import silver as silver_health
 from viewmill.sources.files import Folder
 from viewmill.sources.lake import Lake
@@ -64,6 +63,8 @@ REPORTS: dict[str, Report] = {
     "silver_partition_profile": _of_silver(silver_health.partition_profile),
     "gold_repeat_inflation": _of_today(silver_health.repeat_inflation),
     "daily_volume_anomalies": _of_period(silver_health.volume_anomalies),
+    "contract_spelling_splits": _of_today(senders.spelling_splits),
+    "faulty_clock_boxes": _of_silver(senders.faulty_clocks),
     "rolling_week_activity": _of_period(engagement.rolling_week_activity),
     "active_customers_daily": _of_period(engagement.active_customers_daily),
     "cohort_retention_weekly": _of_period(engagement.cohort_retention_weekly),

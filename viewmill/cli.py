@@ -32,8 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewmill").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    lake = Lake(spark or build_session(f"viewmill {args.command}", args.master, settings), args.root)
+    lake = Lake(spark or build_session(f"viewmill {args.command}", args.master, dict(args.conf)), args.root)
     result = args.run(lake, args)
     if result is None:
         return
@@ -50,7 +49,7 @@ def full_refresh(lake: Lake, args: Arguments) -> None:
 
 def incremental_refresh(lake: Lake, args: Arguments) -> None:
     """Append new events to silver, then rebuild all-history gold if there were any."""
-    refresh.refresh_increment(lake, args.now)
+    refresh.refresh_increment(lake, args.now, args.search_days)
 
 
 def silver_full(lake: Lake, args: Arguments) -> None:
@@ -60,7 +59,17 @@ def silver_full(lake: Lake, args: Arguments) -> None:
 
 def silver_incremental(lake: Lake, args: Arguments) -> None:
     """Append the events since the marker to silver."""
-    silver.load_increment(lake, args.now)
+    silver.load_increment(lake, args.now, args.search_days)
+
+
+def silver_sweep(lake: Lake, args: Arguments) -> None:
+    """Append the late and untimed events of the last days, which the incremental load passes over."""
+    silver.sweep_late(lake, args.now, args.days)
+
+
+def add_player_fields(lake: Lake, args: Arguments) -> None:
+    """Give silver the columns firmware and stalls, which all later loads fill."""
+    silver.add_player_fields(lake.silver)
 
 
 def gold_full(lake: Lake, args: Arguments) -> None:
@@ -90,6 +99,15 @@ def compact(lake: Lake, args: Arguments) -> None:
     maintenance.compact(lake.silver)
 
 
+def erase(lake: Lake, args: Arguments) -> DataFrame:
+    """Take the contracts listed in a text file, or the dormant ones, out of silver, the summaries and gold."""
+    if args.contracts:
+        contracts = lake.spark.read.text(args.contracts).toDF("contract")
+    else:
+        contracts = maintenance.dormant_contracts(lake.silver.read(), args.now.date(), args.dormant_days)
+    return maintenance.erase_from_lake(lake, contracts)
+
+
 def expired(lake: Lake, args: Arguments) -> None:
     """Print, for deletion, the folders of silver's expired days and of superseded versions."""
     days = maintenance.expired_days(lake.silver, args.now.date(), args.days)
@@ -164,12 +182,19 @@ def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--root", required=True, help="the lake's folder, such as s3a://bucket/viewing")
     common.add_argument("--now", type=_moment, default=datetime.now(UTC), help="ISO date or time; default: now")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting: KEY=VALUE")
 
     parser = argparse.ArgumentParser(prog="viewmill", description="Viewing logs to customer analytics.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -184,9 +209,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         return command
 
-    for run in (full_refresh, silver_full, gold_full, summarise):
+    for run in (full_refresh, silver_full, gold_full, silver_sweep, summarise):
         add(run, WINDOW_DAYS)
-    for run in (incremental_refresh, silver_incremental, gold_incremental, gold_upsert, compact):
+    for run in (incremental_refresh, silver_incremental):
+        add(run).add_argument("--search-days", type=int, help="look for known ids only this near; default: everywhere")
+    for run in (gold_incremental, gold_upsert, compact, add_player_fields):
         add(run)
     add(expired, WINDOW_DAYS).add_argument("--keep-versions", type=int, default=3, help="of gold")
     add(quarantine, WINDOW_DAYS, table=True)
@@ -195,6 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     add(register).add_argument("database")
     add(report, REPORT_DAYS, table=True).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
 
+    whom = add(erase, table=True).add_mutually_exclusive_group(required=True)
+    whom.add_argument("--contracts", help="a text file with one contract per line")
+    whom.add_argument("--dormant-days", type=int, help="all contracts that have been silent for longer")
+
     command = add(stream, REPORT_DAYS, table=True)
     command.add_argument("name", choices=STREAMS, metavar="NAME", help="%(choices)s")
     command.add_argument("--every", help="the interval between batches, such as '5 minutes'")

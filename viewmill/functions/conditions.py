@@ -33,7 +33,7 @@ def timed_in(period: Period) -> Column:
     """The event started in `period`.
 
     Spark can't tell that `date_partition` follows from `event_time`, so the condition names both and the
-    scan skips the other days. Rows without a date are judged by their time alone.
+    scan skips the other days. For rows without a date the time alone decides.
     """
     day = F.col("date_partition")
     return period.holds("event_time") & (day.isNull() | day.between(period.first, period.last))

@@ -24,7 +24,7 @@ def is_blank(line: Column) -> Column:
 
 
 def framed_json(line: Column, schema: StructType) -> Column:
-    """Parse a line by `schema`, which has an `_id`, for `sole_document` to judge.
+    """Parse a line by `schema`, which has an `_id`, for `sole_document` to unpack.
 
     Spark stops reading at the end of the first value, and so would accept a document followed by junk or
     by the start of another. The line is therefore read as the first of two array elements: the second

@@ -22,9 +22,12 @@ def recommend_apps(events: DataFrame, history: Period, count: int = 3) -> DataFr
     contracts = materialize(tastes(events.where(timed_in(history))))
     apps, rows = F.col("taste.app_name"), F.col("taste.rows")
     all_rows = F.aggregate(rows, F.lit(0).cast("long"), lambda total, more: total + more)
-    favourites = contracts.select(
-        "contract", apps.alias("used"), all_rows.alias("all_rows"), F.inline(F.slice("taste", 1, FAVOURITES))
-    ).select("contract", "used", F.col("app_name").alias("favourite"), (F.col("rows") / F.col("all_rows")).alias("weight"))
+    favourites = (
+        contracts.withColumns({"used": apps, "all_rows": all_rows})
+        .select("contract", "used", "all_rows", F.inline(F.slice("taste", 1, FAVOURITES)))
+        .withColumn("weight", F.col("rows") / F.col("all_rows"))
+        .select("contract", "used", F.col("app_name").alias("favourite"), "weight")
+    )
 
     by_affinity = favourites.join(broadcast_if_small(materialize(_affinities(favourites))), "favourite").select(
         "contract", "used", "app_name", (F.col("weight") * F.col("affinity")).alias("score")

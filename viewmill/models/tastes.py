@@ -84,8 +84,9 @@ def _search_blocks(contracts: DataFrame, count: int) -> DataFrame:
         nearest = np.argpartition(-cosines, kept, axis=1)[:, :kept]
         similarity = np.minimum(np.take_along_axis(cosines, nearest, axis=1), 1)
         offsets = np.arange(size + 1, dtype=np.int32) * kept
-        lists = {"similarity": similarity.ravel(), "lookalike": names.take(nearest.ravel())}
-        return pa.table({"contract": names} | {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in lists.items()})
+        similarities = pa.ListArray.from_arrays(offsets, similarity.ravel())
+        matches = pa.ListArray.from_arrays(offsets, names.take(nearest.ravel()))
+        return pa.table({"contract": names, "similarity": similarities, "lookalike": matches})
 
     schema = "contract string, similarity array<double>, lookalike array<string>"
     return contracts.groupBy("block").applyInArrow(search, schema)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from viewmill.functions.clock import as_utc, utc_date
 from viewmill.functions.conditions import is_valid
 from viewmill.functions.parsing import framed_json, iso_timestamp, sole_document, whole_number
-from viewmill.schemas import LOGGED_VIEWING, TEXT, record
+from viewmill.schemas import BIGINT, LOGGED_VIEWING, TEXT, record
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,18 @@ class ExtraField:
     convert: Callable[[Column], Column] = lambda text: text
 
 
+# What newer boxes send beyond the declared fields.
+PLAYER_FIELDS = {
+    "firmware": ExtraField("Firmware"),
+    "stalls": ExtraField("Player", BIGINT, lambda text: whole_number(F.get_json_object(text, "$.Stalls"), "bigint")),
+}
+
+
+def extra_fields(schema: StructType) -> dict[str, ExtraField]:
+    """The fields beyond the standard ones that a table has columns for, and that its loads must fill."""
+    return {name: field for name, field in PLAYER_FIELDS.items() if name in schema.names}
+
+
 def with_document(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each `raw_line` as a `document` of `schema`; it is null unless the line is one JSON object."""
     framed = lines.withColumn("document", framed_json(F.col("raw_line"), schema))
@@ -45,10 +57,10 @@ def typed_documents(documents: DataFrame) -> DataFrame:
     return _with_event(documents, F.col("_id"), F.col("_source"))
 
 
-def live_events(lines: DataFrame) -> DataFrame:
+def live_events(lines: DataFrame, extra: Mapping[str, ExtraField] | None = None) -> DataFrame:
     """The lines that streaming jobs accept: valid, with an id, and not timed after they landed."""
     plausible = F.col("event_id").isNotNull() & (F.col("event_time") <= F.col("landed_at"))
-    return typed_lines(lines).where(is_valid() & plausible).drop("raw_line", "well_formed")
+    return typed_lines(lines, extra).where(is_valid() & plausible).drop("raw_line", "well_formed")
 
 
 def stamped(events: DataFrame, ingested_at: datetime | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ lost executor costs part of one pass.
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.operators.joins import with_group_totals
@@ -17,6 +17,9 @@ from viewmill.sources.workspace import Workspace
 # A hub with more nodes than this is joined in parts.
 HUB_PART_NODES = 100_000
 
+# In a graph of up to this many edges even the busiest node fits one task, and salting would only add shuffles.
+UNSALTED_EDGES = 1_000_000
+
 # Searches that end within this many passes, as most do, don't pay for shortcuts.
 _PLAIN_PASSES = 4
 
@@ -30,34 +33,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     workspace = Workspace(links.sparkSession)
     anchored = with_group_totals(links, "hub", "node", smaller=(F.min, "node"))
-    edges = workspace.save(anchored.select("node", "smaller").where(F.col("node") != F.col("smaller")))
+    initial = Tally(anchored.select("node", "smaller").where(F.col("node") != F.col("smaller")), edges=True)
+    edges = workspace.save(initial.rows)
+    salted = initial.counts()["edges"] > UNSALTED_EDGES
     while True:
-        rewired = Tally(_small_star(_large_star(edges)), moved=F.col("moved"))
+        rewired = Tally(_small_star(_large_star(edges, salted), salted), moved=F.col("moved"))
         edges = workspace.save(rewired.rows.drop("moved"))
         if not rewired.counts()["moved"]:
             return edges.withColumnRenamed("smaller", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
     directed = edges.select(F.inline(_both_ways("node", "smaller", names=("centre", "node"))))
-    smallest = with_group_totals(directed, "centre", "node", least=(F.min, "node"))
+    smallest = _with_least(directed, "centre", "node", salted)
     return smallest.where(F.col("node") > F.col("centre")).select(
         "node", F.least("centre", "least").alias("smaller"), (F.col("least") < F.col("centre")).alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moves = F.col("smaller") != F.col("least")
     node = F.when(moves, F.col("smaller")).otherwise(F.col("node"))
     return (
-        with_group_totals(edges, "node", "smaller", least=(F.min, "smaller"))
+        _with_least(edges, "node", "smaller", salted)
         .groupBy(node.alias("node"), F.col("least").alias("smaller"))
         .agg(F.bool_or(F.col("moved") | moves).alias("moved"))
     )
 
 
+def _with_least(edges: DataFrame, end: str, other_end: str, salted: bool) -> DataFrame:
+    """Add the `least` other end among the edges that share an end."""
+    if salted:
+        return with_group_totals(edges, end, other_end, least=(F.min, other_end))
+    return edges.withColumn("least", F.min(other_end).over(Window.partitionBy(end)))
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that can reach a node of `sources`: the fewest `hops`, and the smallest `source` there.
 
@@ -128,8 +140,9 @@ def _chain_shortcuts(shared: DataFrame, workspace: Workspace) -> Iterator[DataFr
         head, tail = walks.alias("head"), walks.alias("tail")
         on_same_edge = [F.col("head.second_last") == F.col("tail.origin"), F.col("head.target") == F.col("tail.second")]
         length = (F.col("head.length") + F.col("tail.length") - 1).alias("length")
-        doubled = head.join(tail, on_same_edge)
-        found = Tally(doubled.select("head.origin", "tail.target", "head.second", "tail.second_last", length), walks=True)
+        joined = head.join(tail, on_same_edge)
+        doubled = joined.select("head.origin", "tail.target", "head.second", "tail.second_last", length)
+        found = Tally(doubled, walks=True)
         walks = workspace.save(found.rows)
         if not found.counts()["walks"]:
             return

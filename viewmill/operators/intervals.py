@@ -3,14 +3,18 @@
 An interval is a row with `start` and `end` in epoch microseconds, its end excluded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import SECOND, WEEK, Period, floor_div, to_micros
+from viewmill.functions.clock import HOUR, SECOND, Period, floor_div, to_micros
 from viewmill.functions.conditions import has_duration
-from viewmill.operators.running import with_preceding
+
+# Time is cut into this many blocks per shuffle partition, so that even a single key keeps all tasks busy.
+BLOCKS_PER_TASK = 4
 
 
 def playing(events: DataFrame) -> DataFrame:
@@ -29,38 +33,61 @@ def clipped(intervals: DataFrame, period: Period) -> DataFrame:
     return intervals.withColumns(inside).where(F.col("start") < F.col("end"))
 
 
-def cut(intervals: DataFrame, length: int) -> DataFrame:
-    """Intervals cut into pieces at every multiple of `length`."""
-    slots = F.sequence(floor_div(F.col("start"), length), floor_div(F.col("end") - 1, length))
-    slot = F.col("_slot")
-    piece = {"start": F.greatest("start", slot * length), "end": F.least("end", (slot + 1) * length)}
-    return intervals.withColumn("_slot", F.explode(slots)).withColumns(piece).drop("_slot")
-
+def concurrency(intervals: DataFrame, group: str, member: Sequence[str], cut_hours: Iterable[int] = ()) -> DataFrame:
+    """How many distinct members of each group have an open interval, step by step through time.
 
-def covered(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Intervals that cover the same time for each key, but never overlap. Each must last a second or more.
+    Each row is a `change` of one at an `instant`, with the `level` that it leaves. Of equal instants the
+    ends come first, so intervals that only touch never raise the level. At each of `cut_hours`, counted
+    from the epoch, whatever is open ends and starts again. Intervals must last a second or more.
 
-    Those that start in the same second overlap for certain and are merged by an aggregate, which bounds
-    what is left of a hot key. Of the rest, each keeps the part beyond the furthest end before it.
+    Time is cut into blocks that are swept apart from each other, so a hot group is shared by many tasks.
     """
-    merged = intervals.groupBy(*keys, floor_div(F.col("start"), SECOND).alias("_second")).agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+    start, end = F.col("start"), F.col("end")
+    # A member's intervals that start in the same second overlap for certain. Merging those first takes
+    # floods of copies out before the shuffle.
+    merged = intervals.groupBy(group, *member, floor_div(start, SECOND).alias("_second")).agg(
+        F.min(start).alias("start"), F.max(end).alias("end")
     )
-    week = floor_div(F.col("start"), WEEK)
-    reached = with_preceding(merged.drop("_second"), keys, "start", week, reach=(F.max, "end"))
-    beyond = reached.select(*keys, F.greatest("start", "reach").alias("start"), "end")
-    return beyond.where(F.col("start") < F.col("end"))
+    pieces = _cut(merged.drop("_second"), {*_balanced_hours(intervals), *cut_hours}).repartition(group, "block")
+
+    # Each piece keeps only what lies beyond its member's earlier pieces, so a member never counts twice.
+    earlier = _window(group, "block", *member).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    disjoint = pieces.withColumn("start", F.greatest(start, F.max(end).over(earlier))).where(start < end)
+    steps = disjoint.select(group, "block", _steps("instant", start, end))
+    so_far = _window(group, "block").orderBy("instant", "change").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.withColumn("level", F.sum("change").over(so_far)).drop("block")
+
+
+def _balanced_hours(intervals: DataFrame) -> list[int]:
+    """Hours that part time into blocks with about equally many starts. The cluster's size sets how many."""
+    blocks = BLOCKS_PER_TASK * int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hours = intervals.groupBy(floor_div(F.col("start"), HOUR).alias("hour")).count()
+    # These windows see one row per hour of the calendar.
+    so_far = Window.orderBy("hour")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    block = F.floor(blocks * (F.sum("count").over(so_far) / F.sum("count").over(overall)))
+    return [hour for _, hour in hours.withColumn("block", block).groupBy("block").min("hour").collect()]
+
+
+def _cut(intervals: DataFrame, hours: set[int]) -> DataFrame:
+    """Intervals cut into pieces where some hours begin; `block` numbers the stretches between the cuts."""
+    cuts = sorted(hours or {0})
+    spanned = {"_first_hour": floor_div(F.col("start"), HOUR), "_last_hour": floor_div(F.col("end") - 1, HOUR)}
+    locator = Bucketizer(
+        splitsArray=[[-np.inf, *cuts, np.inf]] * 2, inputCols=list(spanned), outputCols=["_first", "_last"]
+    )
+    located = locator.transform(intervals.withColumns(spanned))
+    blocks = F.explode(F.sequence(F.col("_first").cast("int"), F.col("_last").cast("int")))
 
+    # The first block has no edge before it and the last none after it; greatest and least skip those nulls.
+    edges, block = F.lit(np.array(cuts, dtype=np.int64) * HOUR), F.col("block")
+    piece = {"start": F.greatest("start", F.get(edges, block - 1)), "end": F.least("end", F.get(edges, block))}
+    return located.select(*intervals.columns, blocks.alias("block")).withColumns(piece)
 
-def open_counts(intervals: DataFrame, keys: Sequence[str], block_length: int) -> DataFrame:
-    """At each `instant` where a key's interval starts or ends: how many were open `before`, and `after`.
 
-    One task scans at most `block_length` microseconds of a key.
-    """
-    net = _net_changes(intervals, keys, "instant", F.col("start"), F.col("end"))
-    block = floor_div(F.col("instant"), block_length)
-    counted = with_preceding(net, keys, "instant", block, before=(F.sum, "change")).fillna({"before": 0})
-    return counted.select(*keys, "instant", "before", (F.col("before") + F.col("change")).alias("after"))
+def _window(*keys: str) -> WindowSpec:
+    # Spark sorts much faster when the first key alone tells the groups apart.
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
 def spans_per_day(spans: DataFrame, key: str, period: Period) -> DataFrame:
@@ -70,13 +97,14 @@ def spans_per_day(spans: DataFrame, key: str, period: Period) -> DataFrame:
     cost doesn't depend on its length, and the running sum has at most one row per day.
     """
     first, end = F.greatest("first_day", F.lit(period.first)), F.least("end_day", F.lit(period.end.date()))
-    net = _net_changes(spans.where(first < end), [key], "day", first, end)
+    steps = spans.where(first < end).select(key, _steps("day", first, end))
+    net = steps.groupBy(key, "day").agg(F.sum("change").alias("change"))
     calendar = Window.partitionBy(key).orderBy("day")
     levels = net.withColumns({"count": F.sum("change").over(calendar), "until": F.lead("day").over(calendar)})
     days = F.explode(F.sequence("day", F.date_sub("until", 1)))
     return levels.where(F.col("count") > 0).select(key, days.alias("day"), "count")
 
 
-def _net_changes(rows: DataFrame, keys: Sequence[str], at: str, start: Column, end: Column) -> DataFrame:
-    ends = (F.struct(point.alias(at), F.lit(change).alias("change")) for point, change in ((start, 1), (end, -1)))
-    return rows.select(*keys, F.inline(F.array(*ends))).groupBy(*keys, at).agg(F.sum("change").alias("change"))
+def _steps(at: str, start: Column, end: Column) -> Column:
+    """A generator of two rows: a `change` of one up at the start, and of one down at the end."""
+    return F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias(at, "change")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 << 20
 SALTS = 1024
 
+# The most 64-bit words in a filter of keys. Ten million keys let about one other row in a hundred through.
+FILTER_WORDS = 1 << 21
+
 # What a row costs in a broadcast hash table beside its text: per row, and per column.
 _ROW_BYTES = 48
 _COLUMN_BYTES = 16
@@ -36,27 +39,41 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, "left_anti")
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
-    """Measure flat `rows`, and mark them for broadcast if they fit; otherwise a join shuffles them.
+def likely_having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that `having_keys` would give, and possibly some others, without shuffling `rows`.
 
-    This lets an increment be matched against all of history without shuffling history. Adaptive execution
-    can't do that, as it learns the sizes by shuffling both sides. `rows` should be cached or stored.
+    This picks an increment's rows out of all of history. The keys are folded into a Bloom filter, three
+    bits each within one word, so the broadcast has at most `FILTER_WORDS` rows however many keys there
+    are. More keys only let more rows through. Rows with equal keys pass or fail together.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    fixed = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(rows.columns))
-    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    size = rows.agg(F.sum(width)).first()[0] or 0
-    limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    return F.broadcast(rows) if size <= limit else rows
+    fingerprint = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({fingerprint} >> 18, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({fingerprint} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def unseen(increment: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a cached `increment`, unique by `keys`, whose keys are nowhere in `history`.
 
-    An anti join can't broadcast its left side, so history is first cut down to the increment's keys.
+    History is only scanned. What may match is made distinct before the exact join, so a key that fills
+    much of history reaches the join once.
     """
-    wanted = broadcast_if_small(increment.select(*keys))
-    return lacking_keys(increment, having_keys(history.select(*keys), wanted).distinct())
+    candidates = likely_having_keys(history.select(*keys), increment.select(*keys))
+    return lacking_keys(increment, candidates.distinct())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure flat `rows`, and mark them for broadcast if they fit; otherwise a join shuffles them.
+
+    Adaptive execution learns sizes only by shuffling both sides. `rows` should be cached or stored.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    fixed = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(rows.columns))
+    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    size = rows.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Reduction) -> DataFrame:

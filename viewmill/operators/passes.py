@@ -7,6 +7,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id numbers a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -19,22 +22,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class Tally:
-    """Counts, for a job's report, the rows that meet some conditions while they flow by.
+    """Adds up amounts, or counts where conditions hold, while rows flow by, so they needn't be read twice.
 
     Go on with `rows`, run an action that consumes all of them, then ask for `counts()`.
     """
 
-    def __init__(self, rows: DataFrame, **conditions: Column | bool) -> None:
-        aggregates = [F.count_if(F.lit(condition)).alias(name) for name, condition in conditions.items()]
+    def __init__(self, rows: DataFrame, **amounts: Column | bool) -> None:
+        self._counted = rows
+        self._aggregates = [
+            F.coalesce(F.sum(F.lit(amount).cast("long")), F.lit(0)).alias(name) for name, amount in amounts.items()
+        ]
         self._observation = Observation()
-        self._recount = rows.agg(*aggregates)
-        self.rows = rows.observe(self._observation, *aggregates)
+        first_of_partition = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        marked = rows.withColumn("_partition", F.when(first_of_partition, F.spark_partition_id()))
+        partitions = F.collect_list("_partition").alias("_partitions")
+        self.rows = marked.observe(self._observation, partitions, *self._aggregates).drop("_partition")
 
     def counts(self) -> dict[str, int]:
-        """The count for each condition."""
-        # When a stage yields no rows, adaptive execution drops it from the plan with what it observed.
+        """The exact total under each name."""
+        return self._observed() or self._counted.agg(*self._aggregates).first().asDict()
+
+    def _observed(self) -> dict[str, int] | None:
+        """What Spark observed, unless that can't be trusted."""
         try:
-            observed = self._observation.get
+            observed = dict(self._observation.get)
         except Py4JJavaError:
-            observed = None
-        return observed or self._recount.first().asDict()
+            # When a stage yields no rows, adaptive execution drops it from the plan with what it observed.
+            return None
+        # A partition that is computed again, as after the loss of an executor, is also counted again.
+        partitions = list(observed.pop("_partitions", []))
+        return observed if len(partitions) == len(set(partitions)) else None

@@ -16,6 +16,9 @@ HAS_DEVICE = "mac NOT IN ('', '000000000000')"
 VERSION_ORDER = """event_time DESC NULLS LAST, total_duration_sec DESC, contract DESC,
     mac DESC NULLS LAST, app_name DESC NULLS LAST, region DESC NULLS LAST"""
 
+# Versions that are equal but for a missing date.
+DATED_FIRST = "date_partition DESC NULLS LAST"
+
 SEGMENT = """CASE
     WHEN frequency >= 20 AND recency_days <= 3 THEN 'Champions'
     WHEN frequency >= 10 AND recency_days <= 7 THEN 'Loyal'
@@ -45,7 +48,8 @@ def marker(job: str, now: str) -> str:
 
 def one_per_event(rows: str, order: str = VERSION_ORDER) -> str:
     """The first row of each id in an order."""
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {order}) = 1)"
+    versions = f"PARTITION BY event_id ORDER BY {order}, {DATED_FIRST}"
+    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER ({versions}) = 1)"
 
 
 def gold(rows: str, today: str) -> str:

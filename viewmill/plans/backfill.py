@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.cleaning import stamped, typed_documents
-from viewmill.operators.joins import broadcast_if_small, having_keys, lacking_keys
+from viewmill.operators.joins import broadcast_if_small, having_keys, lacking_keys, likely_having_keys
 from viewmill.plans.silver import clean_events
 from viewmill.sources.tables import DayTable, distinct_days
 from viewmill.sources.workspace import Workspace
@@ -26,9 +26,11 @@ def merge_backfill(silver: DayTable, documents: DataFrame, ingested_at: datetime
     workspace = Workspace(documents.sparkSession)
     events = workspace.save(clean_backfill(documents))
     ids = broadcast_if_small(events.select("event_id"))
-    replaced = workspace.save(having_keys(silver.read(), ids).select("event_id", "date_partition").distinct())
+    candidates = likely_having_keys(silver.read(), events.select("event_id"))
+    replaced = workspace.save(having_keys(candidates.select("event_id", "date_partition").distinct(), ids))
 
     days = distinct_days(replaced.unionByName(events.select(replaced.columns)))
+    # If the ids are too many to broadcast, adaptive execution splits a hot one, such as null, in this join.
     staying = lacking_keys(silver.read_days(days), ids)
     silver.replace_days(staying.unionByName(stamped(events, ingested_at), allowMissingColumns=True), days)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import Period, as_utc, from_micros
 from viewmill.operators import rfm
-from viewmill.operators.joins import broadcast_if_small, having_keys, join_null_safe, lacking_keys
+from viewmill.operators.joins import having_keys, join_null_safe, lacking_keys, likely_having_keys
 from viewmill.operators.passes import Tally
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.plans.silver import WINDOW_DAYS
@@ -34,9 +34,9 @@ class GoldBuild:
 
 def publish_gold(lake: Lake, events: DataFrame, today: date) -> GoldBuild:
     """Publish the gold of some silver rows as the new version."""
-    used = Tally(events, silver_rows=True)
-    version = lake.gold.publish(rfm.build_gold(used.rows, today))
-    return GoldBuild(**used.counts(), version=version)
+    built = Tally(rfm.build_gold(events, today), silver_rows=F.col("frequency"))
+    version = lake.gold.publish(built.rows)
+    return GoldBuild(**built.counts(), version=version)
 
 
 def build_window(lake: Lake, today: date, days: int = WINDOW_DAYS) -> GoldBuild:
@@ -78,14 +78,15 @@ def upsert_touched(lake: Lake, today: date) -> DataFrame:
 
     new_rows = silver if covered is None else silver.where(F.col("ingested_at") > covered)
     loads = materialize(new_rows.groupBy(*CUSTOMER_KEY).agg(F.max("ingested_at").alias("ingested_at")))
-    touched = broadcast_if_small(loads.select(*CUSTOMER_KEY))
-    recomputed = rfm.measures(rfm.as_activity(having_keys(silver, touched)))
+    touched = loads.select(*CUSTOMER_KEY)
+    # Events are only sifted. The exact match comes after they are summed, when a hot customer is one row.
+    recomputed = having_keys(rfm.measures(rfm.as_activity(likely_having_keys(silver, touched))), touched)
     lake.gold.publish(rfm.as_of(lacking_keys(stored, touched).unionByName(recomputed), today))
 
     if (last_load := loads.agg(F.max(F.unix_micros("ingested_at"))).first()[0]) is not None:
         lake.markers.save(GOLD_UPSERT, from_micros(last_load))
     known = stored.select(*CUSTOMER_KEY, F.lit("updated").alias("change"))
-    return join_null_safe(loads.select(*CUSTOMER_KEY), known, CUSTOMER_KEY, "left").fillna({"change": "inserted"})
+    return join_null_safe(touched, known, CUSTOMER_KEY, "left").fillna({"change": "inserted"})
 
 
 def gold_as_of(lake: Lake, today: date) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Housekeeping: removing repeats, merging small files, and expiring old days and versions."""
+"""Housekeeping: removing repeats, merging small files, erasing customers, and expiring old days and versions."""
 
 from collections.abc import Callable
 from datetime import date
@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import Period
+from viewmill.functions.segments import recency_days
 from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event
+from viewmill.operators.joins import broadcast_if_small, having_keys, lacking_keys, likely_having_keys
 from viewmill.plans.silver import WINDOW_DAYS
 from viewmill.sources.files import Folder
 from viewmill.sources.lake import Lake
-from viewmill.sources.tables import DayTable
+from viewmill.sources.tables import DayTable, distinct_days
 from viewmill.sources.upserts import superseded_under
 from viewmill.sources.workspace import materialize
 
+# Viewing history is personal data, and isn't kept for contracts that have been silent for longer than this.
+DORMANT_DAYS = 60
+
 
 def compact(silver: DayTable) -> DataFrame:
     """Rewrite silver with each event once, as first loaded, in few files per day.
@@ -28,6 +33,41 @@ def compact(silver: DayTable) -> DataFrame:
     return repeats
 
 
+def dormant_contracts(events: DataFrame, today: date, days: int = DORMANT_DAYS) -> DataFrame:
+    """The contracts that have neither watched nor sent anything for more than `days` days.
+
+    Load times count too, so that a customer whose box has a wrong clock isn't taken to have left.
+    """
+    last_heard = events.groupBy("contract").agg(F.max(F.greatest("event_time", "ingested_at")).alias("last_heard"))
+    return last_heard.where(recency_days("last_heard", today) > days).select("contract")
+
+
+def erase_contracts(table: DayTable, contracts: DataFrame) -> DataFrame:
+    """Rewrite a table without the rows of some contracts. Days that hold none of theirs stay untouched.
+
+    Returns, as the record of the erasure, each `contract` that had rows with its `erased_rows` and `days`.
+    """
+    listed = materialize(contracts.select("contract").distinct())
+    located = likely_having_keys(table.read(), listed).groupBy("contract", "date_partition").count()
+    found = materialize(having_keys(located, listed))
+    if days := distinct_days(found):
+        table.replace_days(lacking_keys(table.read_days(days), broadcast_if_small(listed)), days)
+    return found.groupBy("contract").agg(F.sum("count").alias("erased_rows"), F.count("*").alias("days"))
+
+
+def erase_from_lake(lake: Lake, contracts: DataFrame) -> DataFrame:
+    """Erase contracts from the daily summaries, the current gold and silver; return the record for silver.
+
+    Raw logs, earlier versions of gold and the tables of streams are not touched, and have to expire.
+    """
+    listed = materialize(contracts.select("contract"))
+    erase_contracts(lake.summaries, listed)
+    if lake.gold.versions():
+        lake.gold.publish(lacking_keys(lake.gold.read(), listed))
+    # Silver comes last, so that it still names the dormant contracts if a failed run has to be repeated.
+    return erase_contracts(lake.silver, listed)
+
+
 def expired_days(table: DayTable, today: date, days: int = WINDOW_DAYS) -> list[date]:
     """The stored days before the last `days`. Later dates and undated rows never expire."""
     first_kept = Period.ending(today, days).first

@@ -114,6 +114,17 @@ def incremental_run_log(
     return silver.increment_log(sandbox.lake)
 
 
+def late_event_sweep(
+    spark: SparkSession, data_dir: str, now: datetime = FEED_NOW, days: int = 2 * WINDOW_DAYS
+) -> DataFrame:
+    """The late and untimed events that an incremental load passes over, as a sweep after it appends them."""
+    lake = Sandbox(spark, data_dir).with_bronze().with_silver().with_markers().lake
+    silver.load_increment(lake, now)
+    files_before = lake.silver.files()
+    silver.sweep_late(lake, now, days)
+    return lake.silver.read_files(lake.silver.files() - files_before).select(*EVENT_COLUMNS)
+
+
 def backfill_bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history export after landing it as JSON lines in day folders and reading it back, uncleaned."""
     sandbox = Sandbox(spark, data_dir)
@@ -167,10 +178,19 @@ def silver_retention_purge(
     return both.withColumn("purged", F.col("rows_after").isNull()).fillna({"rows_after": 0})
 
 
+def dormant_customer_erasure(
+    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = maintenance.DORMANT_DAYS
+) -> DataFrame:
+    """The contracts erased from silver after `days` silent days, with the rows and days that they lost."""
+    table = Sandbox(spark, data_dir).with_silver().lake.silver
+    return maintenance.erase_contracts(table, maintenance.dormant_contracts(table.read(), today, days))
+
+
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, watch time and stalls per day and firmware, after silver gained the player's fields."""
     sandbox = Sandbox(spark, data_dir).with_silver()
-    silver.append_with_fields(sandbox.lake.silver, sandbox.export.bronze_lines(), silver.PLAYER_FIELDS)
+    silver.add_player_fields(sandbox.lake.silver)
+    silver.append_lines(sandbox.lake.silver, sandbox.export.bronze_lines())
     return (
         sandbox.lake.silver.read()
         .groupBy("date_partition", "firmware")

@@ -14,7 +14,9 @@ def refresh_window(
     return load, gold.build_window(lake, today, days)
 
 
-def refresh_increment(lake: Lake, now: datetime) -> tuple[silver.SilverIncrement, gold.GoldBuild | None]:
+def refresh_increment(
+    lake: Lake, now: datetime, search_days: int | None = None
+) -> tuple[silver.SilverIncrement, gold.GoldBuild | None]:
     """One turn of the five-minute loop: append what is new to silver, then bring gold up to date."""
-    increment = silver.load_increment(lake, now)
+    increment = silver.load_increment(lake, now, search_days)
     return increment, gold.rebuild_if_new(lake, now)

@@ -1,4 +1,4 @@
-"""Bronze to silver: the full load of a window of days, and the incremental load behind a marker."""
+"""Bronze to silver: the full load, the incremental load behind a marker, and a sweep for what that missed."""
 
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -8,28 +8,20 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import Period, as_utc, from_micros
 from viewmill.functions.conditions import is_valid
-from viewmill.functions.parsing import is_blank, whole_number
-from viewmill.operators.cleaning import ExtraField, stamped, typed_lines
+from viewmill.functions.parsing import is_blank
+from viewmill.operators.cleaning import PLAYER_FIELDS, extra_fields, stamped, typed_lines
 from viewmill.operators.dedup import VERSION_ORDER, one_per_event
 from viewmill.operators.joins import unseen
 from viewmill.operators.passes import Tally, cached
 from viewmill.schemas import BIGINT, EVENT, TIMESTAMP, record
 from viewmill.sources.lake import Lake
 from viewmill.sources.progress import BRONZE_TO_SILVER, LATENESS_ALLOWANCE
-from viewmill.sources.tables import DayTable
+from viewmill.sources.tables import DayTable, distinct_days
 
 WINDOW_DAYS = 7
 
 EVENT_COLUMNS = (*EVENT.names, "date_partition")
 
-# What newer boxes send beyond the declared fields.
-PLAYER_FIELDS = {
-    "firmware": ExtraField("Firmware"),
-    "stalls": ExtraField(
-        "Player", BIGINT, lambda player: whole_number(F.get_json_object(player, "$.Stalls"), "bigint")
-    ),
-}
-
 
 @dataclass(frozen=True)
 class SilverLoad:
@@ -52,6 +44,14 @@ class SilverIncrement:
     marker: datetime
 
 
+@dataclass(frozen=True)
+class SilverSweep:
+    """How many missed events a sweep brought in."""
+
+    run_at: datetime
+    appended_rows: int
+
+
 _INCREMENT_REPORT = record(
     run_at=TIMESTAMP,
     cutoff=TIMESTAMP,
@@ -71,32 +71,33 @@ def clean_events(typed: DataFrame, *extra: str) -> DataFrame:
 
 def load_window(lake: Lake, today: date, days: int = WINDOW_DAYS) -> SilverLoad:
     """Replace silver with the clean events of the last `days` day folders."""
-    lines = lake.bronze.read(Period.ending(today, days).first, today)
-    raw = Tally(lines, raw_lines=~is_blank(F.col("raw_line")))
-    clean = Tally(clean_events(typed_lines(raw.rows)), clean_rows=True)
-    lake.silver.replace(stamped(clean.rows))
-    report = SilverLoad(**raw.counts(), **clean.counts())
+    extra = extra_fields(lake.silver.schema)
+    raw = Tally(lake.bronze.read(Period.ending(today, days).first, today), raw_lines=~is_blank(F.col("raw_line")))
+    written = lake.silver.replace(stamped(clean_events(typed_lines(raw.rows, extra), *extra)))
+    report = SilverLoad(**raw.counts(), clean_rows=written.rows)
     lake.runs.record("silver_window", report)
     return report
 
 
-def load_increment(lake: Lake, now: datetime) -> SilverIncrement:
+def load_increment(lake: Lake, now: datetime, search_days: int | None = None) -> SilverIncrement:
     """Append the events timed after the marker less the lateness allowance, then advance the marker.
 
-    The overlap is read again by every run, but only ids that silver lacks are appended. The marker stops
-    at `now`, so one box with a clock in the future can't make later runs skip everybody else's events.
+    The overlap is read again by every run, but only ids that silver lacks are appended; `append_unseen`
+    explains `search_days`. The marker stops at `now`, so one box with a clock in the future can't make
+    later runs skip everybody else's events.
     """
     now = as_utc(now)
     marker = lake.markers.load(BRONZE_TO_SILVER, now)
     cutoff = marker - LATENESS_ALLOWANCE
     recent = F.col("event_time") > cutoff
-    lines = lake.bronze.read(cutoff.date(), now.date())
-    seen = Tally(typed_lines(lines), raw_lines=~is_blank(F.col("raw_line")), after_cutoff=recent)
+    extra = extra_fields(lake.silver.schema)
+    typed = typed_lines(lake.bronze.read(cutoff.date(), now.date()), extra)
+    seen = Tally(typed, raw_lines=~is_blank(F.col("raw_line")), after_cutoff=recent)
 
-    with cached(clean_events(seen.rows.where(recent))) as clean:
+    with cached(clean_events(seen.rows.where(recent), *extra)) as clean:
         capped_time = F.unix_micros(F.least("event_time", F.lit(now)))
         clean_rows, reached = clean.agg(F.count("*"), F.max(capped_time)).first()
-        appended_rows = append_unseen(lake.silver, clean, now) if clean_rows else 0
+        appended_rows = append_unseen(lake.silver, clean, now, search_days) if clean_rows else 0
     if clean_rows:
         marker = max(marker, from_micros(reached))
         lake.markers.save(BRONZE_TO_SILVER, marker)
@@ -108,26 +109,46 @@ def load_increment(lake: Lake, now: datetime) -> SilverIncrement:
     return report
 
 
+def sweep_late(lake: Lake, now: datetime, days: int = WINDOW_DAYS) -> SilverSweep:
+    """Append the events of the last `days` day folders that silver lacks, leaving the marker alone.
+
+    The incremental load passes over events that land late or have no time. A nightly sweep brings them in.
+    """
+    now = as_utc(now)
+    lines = lake.bronze.read(Period.ending(now.date(), days).first, now.date())
+    report = SilverSweep(now, append_lines(lake.silver, lines, now))
+    lake.runs.record("silver_sweep", report)
+    return report
+
+
 def increment_log(lake: Lake) -> DataFrame:
     """One row per finished incremental load, with the fields of `SilverIncrement`."""
     return lake.runs.read(BRONZE_TO_SILVER, _INCREMENT_REPORT)
 
 
-def append_unseen(silver: DayTable, events: DataFrame, ingested_at: datetime | None = None) -> int:
+def append_lines(silver: DayTable, lines: DataFrame, ingested_at: datetime | None = None) -> int:
+    """Append the clean events of some raw lines that silver lacks, whatever their times; return how many."""
+    extra = extra_fields(silver.schema)
+    with cached(clean_events(typed_lines(lines, extra), *extra)) as clean:
+        return append_unseen(silver, clean, ingested_at)
+
+
+def append_unseen(
+    silver: DayTable, events: DataFrame, ingested_at: datetime | None = None, search_days: int | None = None
+) -> int:
     """Append those of some cached, clean events whose id is nowhere in silver; return how many.
 
-    An event can come again with another time, so all days are searched, but only their id column is read.
+    An event can come again with another time, so the id column of all days is scanned. With `search_days`
+    only the days that near to the events' own are, and the cost no longer grows with history. Reruns still
+    add nothing, but an event whose time was revised by more than that stays double until a compaction.
     """
-    new = Tally(unseen(events, silver.read(), ["event_id"]), appended=True)
-    silver.append(stamped(new.rows, ingested_at))
-    return new.counts()["appended"]
+    history = silver.read() if search_days is None else silver.read_near(distinct_days(events), search_days)
+    return silver.append(stamped(unseen(events, history, ["event_id"]), ingested_at)).rows
 
 
-def append_with_fields(silver: DayTable, lines: DataFrame, fields: dict[str, ExtraField]) -> int:
-    """Give silver more columns, and append the unseen events of `lines` with them; return how many.
+def add_player_fields(silver: DayTable) -> None:
+    """Give silver columns for what newer boxes send. Every load fills them from then on.
 
     History isn't rewritten: its files lack the columns, and read as null there.
     """
-    silver.add_columns(**{name: field.data_type for name, field in fields.items()})
-    with cached(clean_events(typed_lines(lines, fields), *fields)) as clean:
-        return append_unseen(silver, clean)
+    silver.add_columns(**{name: field.data_type for name, field in PLAYER_FIELDS.items()})

@@ -49,6 +49,7 @@ def _run(number: int, now: str) -> str:
     stored = f"(SELECT saved FROM run_{number - 1})"
     loaded = f"coalesce({stored}, TIMESTAMP '{now}' - INTERVAL 2 DAY)"
     cutoff = f"({loaded} - INTERVAL 10 MINUTE)"
+    reached = f"greatest({loaded}, (SELECT max(least(event_time, TIMESTAMP '{now}')) FROM clean_{number}))"
     return f"""
 visible_{number} AS MATERIALIZED (
     SELECT *, event_time > {cutoff} AS recent FROM typed
@@ -62,9 +63,7 @@ run_{number} AS MATERIALIZED (
            (SELECT count(*) FROM visible_{number} WHERE recent) AS after_cutoff,
            (SELECT count(*) FROM clean_{number}) AS clean_rows,
            (SELECT count(*) FROM {_unseen(f"clean_{number}", f"ids_{number - 1}")}) AS appended_rows,
-           greatest({loaded}, (SELECT max(least(event_time, TIMESTAMP '{now}')) FROM clean_{number}))
-               AS marker,
-           if(EXISTS (FROM clean_{number}), marker, {stored}) AS saved)"""
+           {reached} AS marker, if(EXISTS (FROM clean_{number}), {reached}, {stored}) AS saved)"""
 
 
 _WINDOW_SILVER = one_per_event(f"{LINES} WHERE {VALID} AND day_folder BETWEEN '20250904' AND '20250910'")
@@ -112,6 +111,10 @@ run_0 AS (SELECT {utc("last_processed")} AS saved FROM job_markers WHERE job_nam
 SELECT * EXCLUDE (saved)
 FROM ({" UNION ALL ".join(f"FROM run_{number}" for number, _ in enumerate(_RUN_TIMES, 1))})"""
 
+_FORTNIGHT = one_per_event(f"{LINES} WHERE {VALID} AND day_folder BETWEEN '20250828' AND '20250910'")
+
+SWEPT_EVENTS = f"WITH {_GROWN_SILVER} SELECT {EVENT_COLUMNS} FROM {_unseen(_FORTNIGHT, 'grown')}"
+
 LANDED_DOCUMENTS = f"""
 SELECT strftime({utc("batch_time")}, '%Y%m%d') AS day_folder,
        _id AS doc_id, _index AS doc_index, _type AS doc_type, _score AS doc_score,
@@ -134,6 +137,11 @@ SELECT date_partition, count(*) AS rows_before, count(*) FILTER (NOT purged) AS
 FROM (SELECT *, coalesce(date_partition < DATE '2025-08-25', false) AS purged FROM silver_events)
 GROUP BY date_partition, purged"""
 
+ERASED_CONTRACTS = f"""
+SELECT contract, count(*) AS erased_rows, count(DISTINCT [date_partition]) AS days
+FROM {SILVER} GROUP BY contract
+HAVING DATE '2025-08-31' - greatest(max(event_time), max(ingested_at))::DATE > 60"""
+
 _WITH_PLAYER_FIELDS = one_per_event(
     f"""(SELECT *, doc ->> '$._source.Firmware' AS firmware,
                 TRY_CAST(trunc(TRY_CAST(doc ->> '$._source.Player.Stalls' AS DOUBLE)) AS BIGINT) AS stalls

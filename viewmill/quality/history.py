@@ -57,7 +57,7 @@ def reconcile(documents: DataFrame, events: DataFrame, period: Period) -> DataFr
         .when(exported.isNull(), F.when(stored["date_partition"].between(period.first, period.last), "only_silver"))
         .when(differing != "", "differs")
     )
-    judged = pairs.withColumn("status", status).where(F.col("status").isNotNull())
-    return judged.select(
+    disagreeing = pairs.withColumn("status", status).where(F.col("status").isNotNull())
+    return disagreeing.select(
         "event_id", "status", F.when(F.col("status") == "differs", differing).alias("differing_columns")
     )

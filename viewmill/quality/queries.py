@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.functions.clock import Period
-from viewmill.quality import drift, feed, history, silver
+from viewmill.quality import drift, feed, history, senders, silver
 from viewmill.sources.export import BACKFILLED, FEED_NOW, LOGGED, TODAY, Export, Sandbox
 
 
@@ -63,3 +63,13 @@ def gold_repeat_inflation(spark: SparkSession, data_dir: str, today: date = TODA
 def daily_volume_anomalies(spark: SparkSession, data_dir: str, period: Period = LOGGED) -> DataFrame:
     """Each region's daily volume, flagged where it drops or spikes against that weekday's usual level."""
     return silver.volume_anomalies(Export(spark, data_dir).silver_events(), period)
+
+
+def contract_spelling_splits(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The contracts that case or padding splits into several customers, and the segment they'd have as one."""
+    return senders.spelling_splits(Export(spark, data_dir).silver_events(), today)
+
+
+def faulty_clock_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boxes whose clock has run ahead or far behind, and whether it still did in their latest load."""
+    return senders.faulty_clocks(Export(spark, data_dir).silver_events())

@@ -5,9 +5,11 @@ from viewmill.operators.sql import (
     BLANK,
     CLEAN_BACKFILL,
     DOCUMENTS,
+    HAS_DEVICE,
     LINES,
     LOGGED,
     LOGGED_DAYS,
+    SEGMENT,
     SILVER,
     VALID,
     gold,
@@ -146,3 +148,27 @@ FROM (SELECT this.region, this.day, this.events, median(earlier.events)::DOUBLE
       FROM volumes AS this JOIN volumes AS earlier
         ON this.region IS NOT DISTINCT FROM earlier.region AND this.day - earlier.day IN (7, 14, 21, 28)
       WHERE this.day >= DATE '2025-06-30' GROUP BY ALL)"""
+
+SPELLING_SPLITS = f"""
+WITH spellings AS (
+    SELECT upper(regexp_replace(contract, '^ +| +$', '', 'g')) AS plain, contract AS spelling,
+           count(*) AS frequency, DATE '2025-08-31' - max(event_time)::DATE AS recency_days
+    FROM {SILVER} GROUP BY contract),
+main AS (
+    SELECT plain, spelling, frequency AS main_rows, {SEGMENT} AS main_segment FROM spellings
+    QUALIFY row_number() OVER (PARTITION BY plain ORDER BY frequency DESC, spelling) = 1),
+merged AS (
+    SELECT plain, count(*) AS spellings, sum(frequency)::BIGINT AS frequency, min(recency_days) AS recency_days
+    FROM spellings GROUP BY plain HAVING count(*) > 1)
+SELECT plain AS contract, merged.spellings, spelling AS main_spelling, frequency AS row_count,
+       frequency - main_rows AS stray_rows, main_segment, {SEGMENT} AS merged_segment
+FROM merged JOIN main USING (plain)"""
+
+FAULTY_CLOCKS = f"""
+WITH timed AS (
+    SELECT mac, ingested_at, event_time > ingested_at AS ahead, event_time < ingested_at - INTERVAL 30 DAY AS behind,
+           ingested_at = max(ingested_at) OVER (PARTITION BY mac) AS latest
+    FROM {SILVER} WHERE {HAS_DEVICE} AND event_time IS NOT NULL)
+SELECT mac, count(*) AS timed_rows, count(*) FILTER (ahead) AS ahead_rows, count(*) FILTER (behind) AS behind_rows,
+       max(ingested_at) FILTER (ahead OR behind) AS last_fault_at, bool_or(latest AND (ahead OR behind)) AS still_faulty
+FROM timed GROUP BY mac HAVING bool_or(ahead OR behind)"""

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs more than a five-minute batch takes to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a copy of the session. Isolated copies would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of a stream generates more classes than the default of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

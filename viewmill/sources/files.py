@@ -22,7 +22,7 @@ class Folder:
 
     def locate(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system that holds this folder, and the folder's path in it."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:

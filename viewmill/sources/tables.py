@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from viewmill.schemas import BIGINT, record
-from viewmill.sources.files import Folder
+from viewmill.sources.files import Folder, no_rows
 
 # About 200 MB of silver rows.
 MAX_ROWS_PER_FILE = 5_000_000
@@ -34,6 +34,14 @@ def _days(day_set: list) -> set[date | None]:
     return {day for (day,) in day_set}
 
 
+@dataclass(frozen=True)
+class Written:
+    """How many rows a write stored, and in which days."""
+
+    rows: int
+    days: set[date | None]
+
+
 @dataclass(frozen=True)
 class DayTable:
     """Plain Parquet partitioned by `date_partition`, readable by any engine. A missing table is empty."""
@@ -78,55 +86,73 @@ class DayTable:
         """The rows dated `first` or later."""
         return self.read(lambda day: day is not None and day >= first)
 
+    def read_near(self, days: set[date | None], distance: int) -> DataFrame:
+        """The undated rows, and those at most `distance` days from one of `days`."""
+        dated = days - {None}
+        return self.read(lambda day: day is None or any(abs(day - other).days <= distance for other in dated))
+
     def files(self) -> set[str]:
         """The data files. An append only adds some, so two listings tell what it wrote."""
         return set(self.folder.find("date_partition=*/*.parquet"))
 
     def read_files(self, files: set[str]) -> DataFrame:
         """The rows of some of the data files."""
-        return self.folder.read_partitions(sorted(files), self.schema).select(self.schema.names)
+        schema = self.schema
+        return self.folder.read_partitions(sorted(files), schema).select(schema.names)
 
     def stream(self) -> DataFrame:
         """The rows of each file, once, as files are added. A rewritten day counts as new files."""
         self.folder.create()
         return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> Written:
         """Add rows in new files. Existing files stay as they are, and no rows make no file."""
-        self._writer(self._arranged(rows), "append").parquet(self.folder.path)
+        return self._write(rows, "append")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> Written:
         """Make `rows`, which must not be read from this table, its whole content."""
-        writer = self._writer(self._arranged(rows), "overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self.folder.path)
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date | None] = ()) -> None:
+        added = self._added_columns()
+        try:
+            return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        finally:
+            # Spark clears the whole folder, and with it the note of the columns.
+            if added.names:
+                self.folder.write_text(_ADDED_COLUMNS, added.json())
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date | None] = ()) -> Written:
         """Make `rows` the content of their days and of `days`, leaving all other days untouched.
 
         `rows` may be read from this table: Spark swaps the days only after every task has finished.
         """
-        written = Observation()
-        writer = self._writer(self._arranged(rows).observe(written, _day_set()), "overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
-        nothing = self.read_days(set()).drop("date_partition")
-        for emptied in set(days) - _days(written.get["days"]):
+        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for emptied in set(days) - written.days:
+            nothing = no_rows(self.folder.spark, self.schema).drop("date_partition")
             nothing.write.mode("overwrite").parquet(self.folder_of(emptied).path)
+        return written
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into few tasks, hence few files; adaptive execution splits a large day again."""
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
         added = self._added_columns()
         unset = {field.name: F.lit(None).cast(field.dataType) for field in added if field.name not in rows.columns}
-        return rows.withColumns(unset).select(*self.declared.names, *added.names).hint("rebalance", "date_partition")
+        observation = Observation()
+        (
+            rows.withColumns(unset)
+            .select(*self.declared.names, *added.names)
+            # Each day goes to few tasks, hence few files; adaptive execution splits a large day again.
+            .hint("rebalance", "date_partition")
+            # Spark takes what the last stage observes once per task, even if tasks are retried.
+            .observe(observation, F.count("*").alias("rows"), _day_set())
+            .write.mode(mode)
+            .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
+            .partitionBy("date_partition")
+            .parquet(self.folder.path)
+        )
+        observed = observation.get
+        return Written(observed["rows"], _days(observed["days"]))
 
     def _added_columns(self) -> StructType:
         text = self.folder.read_text(_ADDED_COLUMNS)
         return StructType.fromJson(json.loads(text)) if text else record()
 
-    @staticmethod
-    def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-        writer = rows.write.mode(mode).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        return writer.partitionBy("date_partition")
-
 
 def _partition_name(day: date | None) -> str:
     return f"date_partition={day or _NULL_PARTITION}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from viewmill.operators.joins import having_keys
+from viewmill.operators.joins import likely_having_keys
 from viewmill.schemas import record
 from viewmill.sources.files import Folder
 from viewmill.sources.tables import VersionedTable
@@ -20,11 +20,11 @@ class UpsertTable:
 
     A batch reads the state from `before` itself, and publishing it twice has no effect, so a replay can't
     count anything twice. Every so many batches the changes are folded into a snapshot, which bounds what
-    readers have to merge.
+    readers have to merge. A table without `keys` only grows, and its readers have nothing to merge.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self, folder: Folder, schema: StructType, keys: Sequence[str] = (), snapshot_every: int = SNAPSHOT_EVERY
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
@@ -32,15 +32,18 @@ class UpsertTable:
         self.changes = VersionedTable(folder / "changes", record(schema, deleted=BooleanType()))
         self.snapshots = VersionedTable(folder / "snapshots", schema)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from `before` a batch; optionally only those `matching` some keys."""
+    def read(self, before: int | None = None, needed: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from `before` a batch.
+
+        Given the `needed` values of some key columns, nearly all other rows are dropped during the scan.
+        """
         snapshot, changes = self._parts(before)
         rows = self.changes.read_versions(changes).unionByName(
             self.snapshots.read_versions(snapshot).withColumn("deleted", F.lit(False))
         )
-        if matching is not None:
-            rows = having_keys(rows, matching)
-        if len(snapshot + changes) > 1:
+        if needed is not None:
+            rows = likely_having_keys(rows, needed)
+        if self.keys and len(snapshot + changes) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
             latest = F.max_by(F.struct(*values, "deleted"), "version").alias("latest")
             rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
@@ -77,4 +80,4 @@ class UpsertTable:
 def superseded_under(streams: Folder) -> list[Folder]:
     """The superseded folders of every table of every job that is stored under `streams`."""
     tables = (streams / path.removesuffix("/snapshots") for path in streams.find("*/*/snapshots"))
-    return [folder for table in tables for folder in UpsertTable(table, record(), keys=[]).superseded()]
+    return [folder for table in tables for folder in UpsertTable(table, record()).superseded()]

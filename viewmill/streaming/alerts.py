@@ -10,13 +10,7 @@ from viewmill.functions.clock import HOUR, as_utc, slot_number, utc_date
 from viewmill.functions.conditions import has_device
 from viewmill.functions.segments import AT_RISK_DAYS, LAPSED_SEGMENTS, LOST_DAYS
 from viewmill.operators.cleaning import live_events
-from viewmill.operators.joins import (
-    broadcast_if_small,
-    having_keys,
-    join_null_safe,
-    lacking_keys,
-    salted_lookup,
-)
+from viewmill.operators.joins import lacking_keys, likely_having_keys, salted_lookup
 from viewmill.operators.passes import cached
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.operators.running import with_preceding
@@ -41,17 +35,16 @@ class NewDeviceAlerts(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.devices = UpsertTable(folder / "devices", _SIGHTING, ["contract", "mac"])
+        self.devices = UpsertTable(folder / "devices", _SIGHTING)
         self.alerts = VersionedTable(folder / "alerts", _SIGHTING)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where(has_device()).select("contract", "mac", "ingested_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(self.devices.keys).agg(F.min("ingested_at").alias("seen_at"))) as used:
-            contracts = broadcast_if_small(used.select("contract").distinct())
-            known = self.devices.read(batch_id, contracts)
-            sightings = used.unionByName(known, allowMissingColumns=True).groupBy(self.devices.keys)
+        with cached(batch.withColumnRenamed("ingested_at", "seen_at")) as used:
+            known = self.devices.read(batch_id, used.select("contract"))
+            sightings = used.unionByName(known, allowMissingColumns=True).groupBy("contract", "mac")
             first = sightings.agg(F.min("seen_at").alias("seen_at"), (F.count("known_devices") == 0).alias("new"))
             with cached(first) as devices:
                 self.devices.upsert(batch_id, _new_with_known_counts(devices))
@@ -95,7 +88,7 @@ class InactivityAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A contract's calendar has at most the period's days.
         with cached(batch.groupBy("contract").agg(F.collect_set("day").alias("days"))) as arrived:
-            earlier = self.calendars.read(batch_id, broadcast_if_small(arrived.select("contract")))
+            earlier = self.calendars.read(batch_id, arrived.select("contract"))
             days = F.array_sort(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days")
             self.calendars.upsert(batch_id, earlier.unionByName(arrived).groupBy("contract").agg(days))
 
@@ -115,7 +108,8 @@ def _silences(calendars: DataFrame) -> DataFrame:
         calendars.select("contract", "days", F.posexplode("days").alias("index", "last_active"))
         .withColumn("silent_days", F.explode(F.lit([AT_RISK_DAYS, LOST_DAYS])))
         .where(returned_on.isNull() | (returned_on > alert_day))
-        .select("contract", "last_active", "silent_days", alert_day.alias("alert_day"), returned_on.alias("returned_on"))
+        .withColumns({"alert_day": alert_day, "returned_on": returned_on})
+        .select(_SILENCE.names)
     )
 
 
@@ -130,35 +124,38 @@ class WinBacks(StreamJob):
         self.gold = gold
         self.since = as_utc(since)
         self.lapsed = VersionedTable(folder / "lapsed", _LAPSED)
-        self.events = UpsertTable(folder / "events", _CUSTOMER_EVENT, _CUSTOMER_EVENT.names)
+        self.events = UpsertTable(folder / "events", _CUSTOMER_EVENT)
         self.returns = UpsertTable(folder / "returns", _RETURN, CUSTOMER_KEY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         self.lapsed.publish(self.gold.where(F.col("rfm_segment").isin(*LAPSED_SEGMENTS)), version=1)
         recent = live_events(source).where(F.col("event_time") >= self.since)
-        return recent.select(*self.events.keys, F.col("event_time").alias("returned_at"))
+        return recent.select(*_CUSTOMER_EVENT.names, F.col("event_time").alias("returned_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = broadcast_if_small(batch.select(*CUSTOMER_KEY).distinct())
-            with cached(having_keys(self.lapsed.read(), touched)) as candidates:
-                joined = join_null_safe(batch, broadcast_if_small(candidates), CUSTOMER_KEY)
-                self._record(joined.where(F.col("returned_at") > F.col("last_seen")), touched, batch_id)
-
-    def _record(self, lines: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Merge a batch's matched lines into the returns: new ids add to a count, any line may be first."""
-        ids = lines.select(self.events.keys).distinct()
-        self.events.upsert(batch_id, lacking_keys(ids, self.events.read(batch_id, touched)))
+        with cached(batch), cached(likely_having_keys(self.lapsed.read(), batch.select(*CUSTOMER_KEY))) as lapsed:
+            self._record(likely_having_keys(batch, lapsed.select(*CUSTOMER_KEY)), lapsed, batch_id)
+
+    def _record(self, lines: DataFrame, lapsed: DataFrame, batch_id: int) -> None:
+        """Merge the lines of `lapsed` customers into the returns: new ids add to a count, any line may be first.
+
+        Lines meet their customer in an aggregate and not in a join, so a flood of them is summed where it lies.
+        """
+        ids = lines.select(_CUSTOMER_EVENT.names)
+        self.events.upsert(batch_id, lacking_keys(ids.distinct(), self.events.read(batch_id, ids)))
         new_ids = self.events.changes.read(batch_id).select(*CUSTOMER_KEY, F.lit(1).alias("events"))
         returns = (
-            self.returns.read(batch_id, touched)
-            .unionByName(lines, allowMissingColumns=True)
+            self.returns.read(batch_id, lapsed.select(*CUSTOMER_KEY))
+            .unionByName(lapsed, allowMissingColumns=True)
+            .unionByName(lines.withColumn("touched", F.lit(True)), allowMissingColumns=True)
             .unionByName(new_ids, allowMissingColumns=True)
             .groupBy(*CUSTOMER_KEY)
             .agg(
                 *(F.min(name).alias(name) for name in ("rfm_segment", "last_seen", "returned_at")),
                 F.sum("events").alias("events"),
+                F.bool_or("touched").alias("touched"),
             )
+            .where(F.col("touched") & (F.col("returned_at") > F.col("last_seen")))
         )
         days_away = F.datediff(utc_date("returned_at"), utc_date("last_seen"))
         self.returns.upsert(batch_id, returns.withColumn("days_away", days_away))

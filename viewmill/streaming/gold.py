@@ -13,16 +13,20 @@ from pyspark.sql.types import ArrayType
 from viewmill.functions.clock import utc_date
 from viewmill.functions.segments import RFM
 from viewmill.operators import rfm
-from viewmill.operators.joins import broadcast_if_small, lacking_keys
+from viewmill.operators.joins import lacking_keys
 from viewmill.operators.passes import cached
 from viewmill.operators.rfm import CUSTOMER_KEY
-from viewmill.schemas import BIGINT, CUSTOMER, DATE, MEASURES, TEXT, record
+from viewmill.schemas import BIGINT, CUSTOMER, DATE, MEASURES, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
 from viewmill.sources.upserts import UpsertTable
 from viewmill.streaming.job import StreamJob
 
 _BOX = record(CUSTOMER, mac=TEXT)
 
+# A customer's row also tells what it `replaced`, so that totals can be corrected from the changes alone.
+_REPLACED = record(last_seen=TIMESTAMP, frequency=BIGINT, total_duration_sec=BIGINT)
+_CUSTOMER_STATE = record(MEASURES, days=ArrayType(DATE), replaced=_REPLACED)
+
 # Customers who agree in these columns are in the same segment on any day.
 _CELL = record(region=TEXT, last_day=DATE, capped_frequency=BIGINT)
 _TOTALS = record(customers=BIGINT, events=BIGINT, total_duration_sec=BIGINT)
@@ -39,43 +43,41 @@ class GoldStream(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.boxes = UpsertTable(folder / "boxes", _BOX, _BOX.names)
-        self.customers = UpsertTable(folder / "customers", record(MEASURES, days=ArrayType(DATE)), CUSTOMER_KEY)
+        self.boxes = UpsertTable(folder / "boxes", _BOX)
+        self.customers = UpsertTable(folder / "customers", _CUSTOMER_STATE, CUSTOMER_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(rfm.daily_summaries(batch)) as summaries:
-            touched = broadcast_if_small(summaries.select(*CUSTOMER_KEY).distinct())
-            self._update(summaries, touched, batch_id)
-
-    def _update(self, summaries: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        used = summaries.where(F.col("mac").isNotNull()).select(_BOX.names).distinct()
-        self.boxes.upsert(batch_id, lacking_keys(used, self.boxes.read(batch_id, touched)))
-        new_boxes = self.boxes.changes.read(batch_id).select(*CUSTOMER_KEY, F.lit(1).alias("device_count"))
-
-        added = (
-            summaries.unionByName(new_boxes, allowMissingColumns=True)
-            .groupBy(*CUSTOMER_KEY)
-            .agg(
-                *rfm.activity_totals(),
-                F.count("device_count").alias("device_count"),
-                F.collect_set("date_partition").alias("days"),
-            )
-        )
-        merged = (
-            added.unionByName(self.customers.read(batch_id, touched).drop("active_days"))
-            .groupBy(*CUSTOMER_KEY)
-            .agg(
-                *rfm.activity_totals(),
-                F.sum("device_count").alias("device_count"),
-                F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-            )
-        )
-        self.customers.upsert(batch_id, merged.withColumn("active_days", F.size("days").cast("long")))
+            used = summaries.where(F.col("mac").isNotNull()).select(_BOX.names)
+            self.boxes.upsert(batch_id, lacking_keys(used.distinct(), self.boxes.read(batch_id, used)))
+            new_boxes = self.boxes.changes.read(batch_id).select(*CUSTOMER_KEY, F.lit(1).alias("device_count"))
+            stored = self.customers.read(batch_id, summaries.select(*CUSTOMER_KEY))
+            self.customers.upsert(batch_id, _merged(stored, summaries, new_boxes))
 
     def result(self, today: date) -> DataFrame:
         return rfm.as_of(self.customers.read(), today)
 
 
+def _merged(stored: DataFrame, summaries: DataFrame, new_boxes: DataFrame) -> DataFrame:
+    """The new state of each customer who has `summaries` in a batch."""
+    stored_days = F.coalesce(F.first("days", ignorenulls=True), F.array())
+    return (
+        stored.withColumn("replaced", F.struct(*_REPLACED.names))
+        .unionByName(summaries.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        .unionByName(new_boxes, allowMissingColumns=True)
+        .groupBy(*CUSTOMER_KEY)
+        .agg(
+            *rfm.activity_totals(),
+            F.coalesce(F.sum("device_count"), F.lit(0)).alias("device_count"),
+            F.array_union(stored_days, F.collect_set("date_partition")).alias("days"),
+            F.first("replaced", ignorenulls=True).alias("replaced"),
+            F.bool_or("touched").alias("touched"),
+        )
+        .where("touched")
+        .withColumn("active_days", F.size("days").cast("long"))
+    )
+
+
 class DashboardStream(GoldStream):
     """Also keeps the dashboard's totals, by moving each touched customer from their old cell to their new."""
 
@@ -83,10 +85,11 @@ class DashboardStream(GoldStream):
         super().__init__(folder)
         self.cells = UpsertTable(folder / "totals", record(_CELL, _TOTALS), _CELL.names)
 
-    def _update(self, summaries: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        super()._update(summaries, touched, batch_id)
-        leaving = _contribution(self.customers.read(batch_id, touched), sign=-1)
-        entering = _contribution(self.customers.changes.read(batch_id), sign=1)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        changed = self.customers.changes.read(batch_id)
+        leaving = _contribution(changed.where(F.col("replaced").isNotNull()).select("region", "replaced.*"), sign=-1)
+        entering = _contribution(changed, sign=1)
         moves = leaving.unionByName(entering).withColumn("moved", F.lit(True))
         cells = (
             moves.unionByName(self.cells.read(batch_id), allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import HOUR, as_utc, from_micros, slot_number
-from viewmill.operators.cleaning import live_events, stamped
+from viewmill.operators.cleaning import extra_fields, live_events, stamped
 from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event
 from viewmill.operators.joins import salted_lookup
 from viewmill.operators.passes import cached
@@ -23,19 +23,21 @@ class SilverStream(StreamJob):
     """Appends each event to silver exactly once, as it first landed, however late that is.
 
     Silver itself is the memory of what was loaded, so there is no state to grow or to expire, and a
-    replayed batch finds nothing left to add.
+    replayed batch finds nothing left to add. `append_unseen` explains `search_days`.
     """
 
-    def __init__(self, folder: Folder, silver: DayTable) -> None:
+    def __init__(self, folder: Folder, silver: DayTable, search_days: int | None = None) -> None:
         super().__init__(folder)
         self.silver = silver
+        self.search_days = search_days
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return live_events(source).select(*EVENT_COLUMNS, "landed_at")
+        extra = extra_fields(self.silver.schema)
+        return live_events(source, extra).select(*EVENT_COLUMNS, *extra, "landed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(one_per_event(batch, [earliest("landed_at"), *VERSION_ORDER])) as events:
-            append_unseen(self.silver, events)
+            append_unseen(self.silver, events, search_days=self.search_days)
 
     def result(self, today: date) -> DataFrame:
         return self.silver.read().select(*EVENT_COLUMNS)
@@ -61,7 +63,7 @@ class WatermarkedSilverStream(SilverStream):
 class LateLineRouter(StreamJob):
     """Sends each accepted line to `on_time`, or to `late` if it is behind the lateness allowance.
 
-    A line is judged against the newest event among all lines that landed before it, in its own batch too,
+    A line is compared with the newest event among all lines that landed before it, in its own batch too,
     so the verdict doesn't depend on batching as it would with a watermark. Lines must come in landing order.
     """
 
@@ -83,9 +85,9 @@ class LateLineRouter(StreamJob):
             markers = with_preceding(landings, [], "landed_at", hour, marker=(F.max, "newest"))
             markers = markers.select("landed_at", F.greatest("marker", carried).alias("marker"))
             is_late = (F.col("event_time") <= F.col("marker") - LATENESS_ALLOWANCE).eqNullSafe(True)
-            with cached(salted_lookup(lines, markers, ["landed_at"], "line_id")) as judged:
-                self.late.publish(judged.where(is_late), batch_id)
-                self.on_time.publish(stamped(judged.where(~is_late)), batch_id)
+            with cached(salted_lookup(lines, markers, ["landed_at"], "line_id")) as marked:
+                self.late.publish(marked.where(is_late), batch_id)
+                self.on_time.publish(stamped(marked.where(~is_late)), batch_id)
             reached = lines.agg(F.unix_micros(F.greatest(F.max("event_time"), carried))).first()[0]
         if reached is not None:
             self.markers.save(self._marker_after(batch_id), from_micros(reached))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import HOUR, MINUTE, slot_number, slot_start, utc_date
 from viewmill.operators.cleaning import live_events
-from viewmill.operators.joins import broadcast_if_small, having_keys
+from viewmill.operators.joins import likely_having_keys
 from viewmill.operators.passes import cached
 from viewmill.schemas import BIGINT, DATE, DOUBLE, EVENT, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
@@ -18,6 +18,11 @@ from viewmill.streaming.job import StreamJob
 TRAFFIC_WINDOW = 5 * MINUTE
 VISIT_GAP = HOUR
 
+_TRAFFIC = record(window_start=TIMESTAMP, region=TEXT, events=BIGINT, customers=BIGINT, total_duration_sec=BIGINT)
+_WEEK = record(last_day=DATE, region=TEXT, events=BIGINT, total_duration_sec=BIGINT, avg_duration_sec=DOUBLE)
+_VISIT_EVENT = record(contract=TEXT, event_id=TEXT, mac=TEXT, event_time=TIMESTAMP, date_partition=DATE)
+_VISIT = record(contract=TEXT, first_event=TIMESTAMP, last_event=TIMESTAMP, events=BIGINT, devices=BIGINT)
+
 
 class RegionWindows(StreamJob):
     """Viewings, customers and watch time per region in five-minute windows. Equal lines count once.
@@ -28,9 +33,8 @@ class RegionWindows(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        schema = record(window_start=TIMESTAMP, region=TEXT, events=BIGINT, customers=BIGINT, total_duration_sec=BIGINT)
         self.events = DayTable(folder / "events", record(EVENT, window_start=TIMESTAMP, date_partition=DATE))
-        self.windows = UpsertTable(folder / "windows", schema, ["window_start", "region"])
+        self.windows = UpsertTable(folder / "windows", _TRAFFIC, ["window_start", "region"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         windowed = live_events(source).withColumn("window_start", slot_start("event_time", TRAFFIC_WINDOW))
@@ -38,9 +42,9 @@ class RegionWindows(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.events.append(batch)
-            touched = broadcast_if_small(batch.select(self.windows.keys).distinct())
-            events = having_keys(self.events.read_days(distinct_days(batch)), touched).distinct()
+            days = self.events.append(batch)
+            # A window that slips through with the touched ones does so whole, and is counted as it was.
+            events = likely_having_keys(self.events.read_days(days), batch.select(self.windows.keys)).distinct()
             counted = events.groupBy(self.windows.keys).agg(
                 F.count("*").alias("events"),
                 F.count_distinct("contract").alias("customers"),
@@ -63,8 +67,7 @@ class SlidingWeek(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        schema = record(last_day=DATE, region=TEXT, events=BIGINT, total_duration_sec=BIGINT, avg_duration_sec=DOUBLE)
-        self.windows = UpsertTable(folder / "windows", schema, ["last_day", "region"])
+        self.windows = UpsertTable(folder / "windows", _WEEK, ["last_day", "region"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return (
@@ -96,10 +99,8 @@ class CustomerVisits(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        event = record(contract=TEXT, event_id=TEXT, mac=TEXT, event_time=TIMESTAMP, date_partition=DATE)
-        visit = record(contract=TEXT, first_event=TIMESTAMP, last_event=TIMESTAMP, events=BIGINT, devices=BIGINT)
-        self.events = DayTable(folder / "events", event)
-        self.visits = UpsertTable(folder / "visits", visit, ["contract", "first_event"])
+        self.events = DayTable(folder / "events", _VISIT_EVENT)
+        self.visits = UpsertTable(folder / "visits", _VISIT, ["contract", "first_event"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return live_events(source).select(self.events.schema.names)
@@ -108,24 +109,14 @@ class CustomerVisits(StreamJob):
         hour = slot_number("event_time", VISIT_GAP).alias("hour")
         with cached(batch):
             self.events.append(batch)
-            contracts = broadcast_if_small(batch.select("contract").distinct())
             arrived = batch.groupBy("contract", hour).agg(
                 F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
             )
-            with cached(_changed_visits(self.visits.read(batch_id, contracts), arrived)) as parts:
+            with cached(_changed_visits(self.visits.read(batch_id, batch.select("contract")), arrived)) as parts:
                 hours = _hours_of(parts)
                 events = self.events.read_days(distinct_days(hours)).withColumn("hour", hour)
-                visits = (
-                    events.join(broadcast_if_small(hours.drop("date_partition")), ["contract", "hour"])
-                    .groupBy("contract", "first_event")
-                    .agg(
-                        F.max("event_time").alias("last_event"),
-                        F.count_distinct("event_id").alias("events"),
-                        F.count_distinct("mac").alias("devices"),
-                    )
-                )
                 absorbed = parts.where(F.col("stored") & (F.col("first_event") != F.col("visit_start")))
-                self.visits.upsert(batch_id, visits, deleted=absorbed)
+                self.visits.upsert(batch_id, _counted_visits(events, hours), deleted=absorbed)
 
     def result(self, today: date) -> DataFrame:
         return self.visits.read()
@@ -152,3 +143,20 @@ def _hours_of(parts: DataFrame) -> DataFrame:
     hours = F.sequence(slot_number("visit_start", VISIT_GAP), slot_number("visit_end", VISIT_GAP))
     spread = parts.where("opens").select("contract", "first_event", F.explode(hours).alias("hour"))
     return spread.withColumn("date_partition", utc_date(F.timestamp_micros(F.col("hour") * VISIT_GAP)))
+
+
+def _counted_visits(events: DataFrame, hours: DataFrame) -> DataFrame:
+    """The visits that `hours` belong to, measured from their events. Copies go before the join."""
+    slot = ["contract", "hour"]
+    return (
+        likely_having_keys(events, hours.select(slot))
+        .groupBy(*slot, "event_id", "mac")
+        .agg(F.max("event_time").alias("event_time"))
+        .join(hours, slot)
+        .groupBy("contract", "first_event")
+        .agg(
+            F.max("event_time").alias("last_event"),
+            F.count_distinct("event_id").alias("events"),
+            F.count_distinct("mac").alias("devices"),
+        )
+    )
