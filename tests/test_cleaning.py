@@ -52,6 +52,8 @@ def test_times_are_iso_8601_and_utc_unless_they_say_otherwise(spark):
         "2025-09-01T23:30": "2025-09-01 23:30",
         "2025-09-01": "2025-09-01 00:00",
         "1969-12-31T23:59:59.999999": "1969-12-31 23:59:59.999999",
+        "0001-01-01T00:00:00+07:00": None,
+        "9999-12-31T23:59:59-05:00": None,
         "2025-02-30T10:00:00": None,
         "2025-09-01T25:00:00": None,
         "31/08/2025 20:15": None,

@@ -45,6 +45,16 @@ def test_a_full_refresh_replaces_both_tables_and_can_be_repeated(spark, lake):
         assert rows(lake.gold.read(), "frequency", "rfm_segment") == [(1, "New User")]
 
 
+def test_clocks_at_the_ends_of_the_calendar_stop_no_job(lake):
+    times = ["0001-01-01T00:00:00", "0001-01-01T00:00:00+07:00", "9999-12-31T23:59:59", "9999-12-31T23:59:59-05:00"]
+    upload(lake, "20250910/120000.json", *(document(time, time) for time in times))
+    refresh.refresh_window(lake, TODAY)
+    refresh.refresh_increment(lake, NOW)
+    maintenance.compact(lake.silver)
+    assert set(lake.silver.days()) == {date.min, date.max, None}
+    assert rows(lake.gold.read(), "frequency", "active_days") == [(4, 2)]
+
+
 def test_gold_is_not_built_if_silver_fails(lake, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

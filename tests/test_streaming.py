@@ -21,11 +21,12 @@ from tests.support import (
     upload,
 )
 from viewmill.operators import joins
-from viewmill.operators.rfm import segmented_customers
+from viewmill.operators.rfm import build_gold, segmented_customers
+from viewmill.plans import maintenance
 from viewmill.sources.export import FEED_TODAY, LOGGED, TODAY, Export, Sandbox
 from viewmill.streaming import queries, sql
 from viewmill.streaming.alerts import InactivityAlerts, NewDeviceAlerts, WinBacks
-from viewmill.streaming.gold import DashboardStream, GoldStream
+from viewmill.streaming.gold import DashboardStream, GoldStream, publish_streamed_gold
 from viewmill.streaming.ingest import LateLineRouter, SilverStream, WatermarkedSilverStream
 from viewmill.streaming.job import replay
 from viewmill.streaming.windows import CustomerVisits, RegionWindows, SlidingWeek
@@ -152,6 +153,36 @@ def test_a_batch_writes_only_its_own_customers_and_moves_them_between_totals(spa
     assert rows(job.result(date(2026, 1, 1))) == [("VRN", "Lost", 2, 3, 180)]
 
 
+def test_streamed_gold_equals_a_rebuild_also_after_silver_was_rewritten(spark, lake):
+    repeated = event()
+    first_folder = lake.follower("gold")
+    steps = [
+        lambda: lake.silver.append(silver(spark, [repeated, event(None, region=None)])),
+        lambda: lake.silver.append(silver(spark, [repeated, event("2025-06-01", mac="other")])),
+        lambda: maintenance.compact(lake.silver),
+    ]
+    for step in steps:
+        assert lake.former_followers() == []
+        step()
+        publish_streamed_gold(lake, TODAY)
+        assert_same_rows(lake.gold.read(), build_gold(lake.silver.read(), TODAY))
+    assert lake.former_followers() == [first_folder]
+
+
+def test_a_running_stream_stops_when_silver_is_rewritten(spark, lake):
+    lake.silver.append(silver(spark, [event()]))
+    job = GoldStream(lake.follower("gold"))
+    running = job.follow(lake, every="1 second")
+    try:
+        running.processAllAvailable()
+        maintenance.compact(lake.silver)
+        with pytest.raises(StreamingQueryException, match="silver was rewritten"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+    assert column(job.result(TODAY), "frequency") == [1]
+
+
 def test_a_late_event_bridges_two_visits(spark, folder, deliver):
     job = CustomerVisits(folder)
     apart = [line(document("a", "2025-09-08T23:00:00")), line(document("a", "2025-09-09T01:00:00", Mac="other"))]

@@ -11,7 +11,6 @@ from viewmill.models import anomalies, clusters, demand, lifetime, outlook, reco
 from viewmill.plans import gold, silver, summaries
 from viewmill.quality import drift, feed, senders
 from viewmill.quality import silver as silver_health
-from viewmill.sources.files import Folder
 from viewmill.sources.lake import Lake
 from viewmill.streaming.alerts import InactivityAlerts, NewDeviceAlerts, WinBacks
 from viewmill.streaming.gold import DashboardStream, GoldStream
@@ -102,16 +101,18 @@ REPORTS: dict[str, Report] = {
     "account_anomaly_scores": _of_silver(anomalies.anomaly_scores),
 }
 
-STREAMS: dict[str, Callable[[Folder, Lake, Period], StreamJob]] = {
-    "silver": lambda folder, lake, period: SilverStream(folder, lake.silver),
-    "watermarked_silver": lambda folder, lake, period: WatermarkedSilverStream(folder, lake.silver, period.start),
-    "late_lines": lambda folder, lake, period: LateLineRouter(folder),
-    "region_windows": lambda folder, lake, period: RegionWindows(folder),
-    "visits": lambda folder, lake, period: CustomerVisits(folder),
-    "win_backs": lambda folder, lake, period: WinBacks(folder, lake.gold.read(), period.start),
-    "gold": lambda folder, lake, period: GoldStream(folder),
-    "dashboard": lambda folder, lake, period: DashboardStream(folder),
-    "sliding_week": lambda folder, lake, period: SlidingWeek(folder),
-    "new_devices": lambda folder, lake, period: NewDeviceAlerts(folder),
-    "inactivity": lambda folder, lake, period: InactivityAlerts(folder, period.first),
+STREAMS: dict[str, Callable[[Lake, Period], StreamJob]] = {
+    "silver": lambda lake, period: SilverStream(lake.streams / "silver", lake.silver),
+    "watermarked_silver": lambda lake, period: WatermarkedSilverStream(
+        lake.streams / "watermarked_silver", lake.silver, period.start
+    ),
+    "late_lines": lambda lake, period: LateLineRouter(lake.streams / "late_lines"),
+    "region_windows": lambda lake, period: RegionWindows(lake.streams / "region_windows"),
+    "visits": lambda lake, period: CustomerVisits(lake.streams / "visits"),
+    "win_backs": lambda lake, period: WinBacks(lake.streams / "win_backs", lake.gold.read(), period.start),
+    "gold": lambda lake, period: GoldStream(lake.follower("gold")),
+    "dashboard": lambda lake, period: DashboardStream(lake.follower("dashboard")),
+    "sliding_week": lambda lake, period: SlidingWeek(lake.follower("sliding_week")),
+    "new_devices": lambda lake, period: NewDeviceAlerts(lake.follower("new_devices")),
+    "inactivity": lambda lake, period: InactivityAlerts(lake.follower("inactivity"), period.first),
 }

@@ -18,6 +18,7 @@ from viewmill.schemas import BATCHED_DOCUMENT
 from viewmill.session import build_session
 from viewmill.sources import synthetic
 from viewmill.sources.lake import Lake
+from viewmill.streaming.gold import publish_streamed_gold
 
 Arguments = argparse.Namespace
 Command = Callable[[Lake, Arguments], DataFrame | None]
@@ -87,6 +88,11 @@ def gold_upsert(lake: Lake, args: Arguments) -> None:
     gold.upsert_touched(lake, args.now.date())
 
 
+def gold_streamed(lake: Lake, args: Arguments) -> None:
+    """Publish all-history gold from a stream's running totals, reading only silver's new files."""
+    publish_streamed_gold(lake, args.now.date())
+
+
 def summarise(lake: Lake, args: Arguments) -> None:
     """Store the last days' customer summaries and reach sketches, which outlive silver."""
     events = lake.silver.read_since(_period(args).first)
@@ -169,8 +175,8 @@ def report(lake: Lake, args: Arguments) -> DataFrame:
 
 def stream(lake: Lake, args: Arguments) -> DataFrame:
     """Resume a streaming job: until it has caught up, then show its table; or with --every, for good."""
-    job = STREAMS[args.name](lake.streams / args.name, lake, _period(args))
-    job.start(lake.silver.stream() if job.reads_silver else lake.bronze.stream(), args.every).awaitTermination()
+    job = STREAMS[args.name](lake, _period(args))
+    job.follow(lake, args.every).awaitTermination()
     return job.result(args.now.date())
 
 
@@ -213,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         add(run, WINDOW_DAYS)
     for run in (incremental_refresh, silver_incremental):
         add(run).add_argument("--search-days", type=int, help="look for known ids only this near; default: everywhere")
-    for run in (gold_incremental, gold_upsert, compact, add_player_fields):
+    for run in (gold_incremental, gold_upsert, gold_streamed, compact, add_player_fields):
         add(run)
     add(expired, WINDOW_DAYS).add_argument("--keep-versions", type=int, default=3, help="of gold")
     add(quarantine, WINDOW_DAYS, table=True)

@@ -94,6 +94,11 @@ def slot_start(timestamp: Column | str, length: int) -> Column:
     return F.timestamp_micros(slot_number(timestamp, length) * length)
 
 
+def in_calendar(timestamp: str) -> Column:
+    """A timestamp, or null if it lies outside the years 1 to 9999, where a day has no ISO name."""
+    return F.when(F.unix_micros(timestamp).between(to_micros(datetime.min), to_micros(datetime.max)), F.col(timestamp))
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(slot_number(timestamp, DAY).cast("int"))

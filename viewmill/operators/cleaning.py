@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from viewmill.functions.clock import as_utc, utc_date
+from viewmill.functions.clock import as_utc, in_calendar, utc_date
 from viewmill.functions.conditions import is_valid
 from viewmill.functions.parsing import framed_json, iso_timestamp, sole_document, whole_number
 from viewmill.schemas import BIGINT, LOGGED_VIEWING, TEXT, record
@@ -82,4 +82,5 @@ def _with_event(rows: DataFrame, event_id: Column, source: Column, *more: Column
     )
     # Filters are pushed through a projection by copying its expressions, which would parse each line once
     # per condition. They don't pass a generator, so the columns come out of one that yields a single row.
-    return rows.select("*", F.inline(F.array(event))).withColumn("date_partition", utc_date("event_time"))
+    typed = rows.select("*", F.inline(F.array(event))).withColumn("event_time", in_calendar("event_time"))
+    return typed.withColumn("date_partition", utc_date("event_time"))

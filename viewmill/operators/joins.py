@@ -46,7 +46,7 @@ def likely_having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bits each within one word, so the broadcast has at most `FILTER_WORDS` rows however many keys there
     are. More keys only let more rows through. Rows with equal keys pass or fail together.
     """
-    fingerprint = f"xxhash64({', '.join(keys.columns)})"
+    fingerprint = f"xxhash64(`{'`, `'.join(keys.columns)}`)"
     word = F.expr(f"pmod({fingerprint} >> 18, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({fingerprint} >> {shift}) & 63))" for shift in (0, 6, 12)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

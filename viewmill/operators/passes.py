@@ -7,14 +7,26 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # monotonically_increasing_id numbers a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a block reads more than once. Their lineage stays, so a lost executor is harmless."""
-    rows.persist()
+    """Keep rows that a block reads more than once. Their lineage stays, so a lost executor is harmless.
+
+    The cache gets as many partitions as its size calls for. By default even a tiny increment would keep
+    all of the cluster's shuffle partitions, and every read of it would run that many tasks.
+    """
+    settings = rows.sparkSession.conf
+    original = settings.get(_ADAPTIVE_CACHE)
+    settings.set(_ADAPTIVE_CACHE, True)
+    try:
+        rows.persist()
+    finally:
+        settings.set(_ADAPTIVE_CACHE, original)
     try:
         yield rows
     finally:

@@ -88,5 +88,5 @@ def purge_expired(
 
 
 def superseded_folders(lake: Lake, keep_versions: int) -> list[Folder]:
-    """The folders of gold before its last `keep_versions`, and of stream batches that snapshots cover."""
-    return lake.gold.superseded(keep_versions) + superseded_under(lake.streams)
+    """The folders of gold before its last `keep_versions`, and of stream state that won't be read again."""
+    return lake.gold.superseded(keep_versions) + superseded_under(lake.streams) + lake.former_followers()

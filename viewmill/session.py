@@ -22,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # One batch of a stream generates more classes than the default of 100 keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.log.level": "WARN",
     "spark.ui.enabled": "false",
 }
 

@@ -26,3 +26,16 @@ class Lake:
         self.runs = RunLog(self.root / "runs")
         self.quarantine = self.root / "quarantine"
         self.streams = self.root / "streams"
+
+    def follower(self, name: str) -> Folder:
+        """The folder of a stream that follows silver.
+
+        Such a stream would take rewritten files for new rows and count them twice. So each generation of
+        silver has its own folders, and after a rewrite its followers start over from what silver then holds.
+        """
+        return self.streams / f"{name}.generation-{self.silver.generation}"
+
+    def former_followers(self) -> list[Folder]:
+        """The folders of streams that followed an earlier generation of silver."""
+        current = f".generation-{self.silver.generation}"
+        return [self.streams / name for name in self.streams.find("*.generation-*") if not name.endswith(current)]

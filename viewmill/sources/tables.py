@@ -16,7 +16,8 @@ from viewmill.sources.files import Folder, no_rows
 MAX_ROWS_PER_FILE = 5_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ADDED_COLUMNS = "_added_columns.json"
+_ADDED_COLUMNS = "added_columns.json"
+_GENERATION = "generation.txt"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -54,10 +55,20 @@ class DayTable:
         """The declared columns, followed by those that the table has gained."""
         return record(self.declared, self._added_columns())
 
+    @property
+    def generation(self) -> int:
+        """A number that rises whenever stored rows are replaced, but not when rows are added."""
+        return int(self._notes.read_text(_GENERATION) or 0)
+
+    @property
+    def _notes(self) -> Folder:
+        # Beside the table and not in it, because an overwrite clears the table's folder.
+        return Folder(self.folder.spark, f"{self.folder.path.rstrip('/')}.notes")
+
     def add_columns(self, **columns: DataType) -> None:
         """Widen the table for all later readers and writers. Files without the columns read as null."""
         new = {name: kind for name, kind in columns.items() if name not in self.schema.names}
-        self.folder.write_text(_ADDED_COLUMNS, record(self._added_columns(), **new).json())
+        self._notes.write_text(_ADDED_COLUMNS, record(self._added_columns(), **new).json())
 
     def days(self) -> list[date | None]:
         """The days that have a folder; None stands for the rows without a date."""
@@ -101,7 +112,7 @@ class DayTable:
         return self.folder.read_partitions(sorted(files), schema).select(schema.names)
 
     def stream(self) -> DataFrame:
-        """The rows of each file, once, as files are added. A rewritten day counts as new files."""
+        """The rows of each file, once, as files are added. This is sound only within one `generation`."""
         self.folder.create()
         return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
 
@@ -111,25 +122,27 @@ class DayTable:
 
     def replace(self, rows: DataFrame) -> Written:
         """Make `rows`, which must not be read from this table, its whole content."""
-        added = self._added_columns()
-        try:
-            return self._write(rows, "overwrite", partitionOverwriteMode="static")
-        finally:
-            # Spark clears the whole folder, and with it the note of the columns.
-            if added.names:
-                self.folder.write_text(_ADDED_COLUMNS, added.json())
+        return self._overwrite(rows, "static")
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None] = ()) -> Written:
         """Make `rows` the content of their days and of `days`, leaving all other days untouched.
 
         `rows` may be read from this table: Spark swaps the days only after every task has finished.
         """
-        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        written = self._overwrite(rows, "dynamic")
         for emptied in set(days) - written.days:
             nothing = no_rows(self.folder.spark, self.schema).drop("date_partition")
             nothing.write.mode("overwrite").parquet(self.folder_of(emptied).path)
         return written
 
+    def _overwrite(self, rows: DataFrame, scope: str) -> Written:
+        # The time of the swap is a generation of its own, so that nobody goes on from what they read in it.
+        generation = self.generation
+        self._notes.write_text(_GENERATION, str(generation + 1))
+        written = self._write(rows, "overwrite", partitionOverwriteMode=scope)
+        self._notes.write_text(_GENERATION, str(generation + 2))
+        return written
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
         added = self._added_columns()
         unset = {field.name: F.lit(None).cast(field.dataType) for field in added if field.name not in rows.columns}
@@ -150,7 +163,7 @@ class DayTable:
         return Written(observed["rows"], _days(observed["days"]))
 
     def _added_columns(self) -> StructType:
-        text = self.folder.read_text(_ADDED_COLUMNS)
+        text = self._notes.read_text(_ADDED_COLUMNS)
         return StructType.fromJson(json.loads(text)) if text else record()
 
 
@@ -195,8 +208,10 @@ class VersionedTable:
             version = max(self._numbers("version=*"), default=0) + 1
         if not self.has(version):
             folder = self.folder_of(version)
-            writer = rows.select(self.schema.names).write.mode("overwrite")
-            writer.partitionBy(list(self.partition_by)).parquet(folder.path)
+            rows = rows.select(self.schema.names)
+            if self.partition_by:
+                rows = rows.hint("rebalance", *self.partition_by)
+            rows.write.mode("overwrite").partitionBy(list(self.partition_by)).parquet(folder.path)
             folder.write_text(_PUBLISHED, "")
         return version
 

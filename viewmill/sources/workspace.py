@@ -50,7 +50,7 @@ class Workspace:
         """Compute `rows` once and return them as a stored table, with no lineage and a known size."""
         path = (self.folder / f"table-{uuid4().hex}").path
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.folder.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self, folder: Folder) -> None:
         """Delete a folder of this workspace. Anything outside it is refused."""

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,7 +21,7 @@ from viewmill.sources.upserts import UpsertTable
 from viewmill.streaming.job import StreamJob
 
 _SIGHTING = record(contract=TEXT, mac=TEXT, seen_at=TIMESTAMP, known_devices=BIGINT)
-_CALENDAR = record(contract=TEXT, days=ArrayType(DATE))
+_CALENDAR = record(contract=TEXT, days=ArrayType(DATE), earlier_days=ArrayType(DATE))
 _SILENCE = record(contract=TEXT, last_active=DATE, silent_days=INT, alert_day=DATE, returned_on=DATE)
 _LAPSED = record(CUSTOMER, rfm_segment=TEXT, last_seen=TIMESTAMP)
 _CUSTOMER_EVENT = record(CUSTOMER, event_id=TEXT)
@@ -86,33 +86,54 @@ class InactivityAlerts(StreamJob):
         return active.where(F.col("day").between(self.first_day, self.last_day))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A contract's calendar has at most the period's days.
-        with cached(batch.groupBy("contract").agg(F.collect_set("day").alias("days"))) as arrived:
-            earlier = self.calendars.read(batch_id, arrived.select("contract"))
-            days = F.array_sort(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days")
-            self.calendars.upsert(batch_id, earlier.unionByName(arrived).groupBy("contract").agg(days))
+        with cached(batch.distinct()) as active:
+            stored = self.calendars.read(batch_id, active.select("contract"))
+            self.calendars.upsert(batch_id, _grown_calendars(stored, active))
 
-            before, after = _silences(earlier), _silences(self.calendars.changes.read(batch_id))
-            withdrawn = lacking_keys(before, after.select(self.alerts.keys))
-            self.alerts.upsert(batch_id, lacking_keys(after, before), deleted=withdrawn)
+        def keys(alerts: str) -> Column:
+            return F.transform(alerts, lambda alert: alert.dropFields("alert_day", "returned_on"))
+
+        silences = {"before": _silences("earlier_days"), "after": _silences("days")}
+        changed = self.calendars.changes.read(batch_id).withColumns(silences)
+        raised = changed.select("contract", F.inline(F.array_except("after", "before")))
+        withdrawn = changed.select("contract", F.inline(F.array_except(keys("before"), keys("after"))))
+        self.alerts.upsert(batch_id, raised, deleted=withdrawn)
 
     def result(self, today: date) -> DataFrame:
         """The alerts whose day has come; `returned_on` is set on those that are closed."""
         return self.alerts.read().where(F.col("alert_day") <= today)
 
 
-def _silences(calendars: DataFrame) -> DataFrame:
-    """The alerts that follow from sorted lists of active days, future ones included."""
-    alert_day, returned_on = F.date_add("last_active", "silent_days"), F.get("days", F.col("index") + 1)
+def _grown_calendars(stored: DataFrame, active: DataFrame) -> DataFrame:
+    """The sorted active `days`, and the `earlier_days`, of each contract that gained one. No day is there twice."""
+    earlier = F.coalesce(F.first("days", ignorenulls=True), F.array())
+    days = F.sort_array(F.array_union(earlier, F.collect_set("day")))
     return (
-        calendars.select("contract", "days", F.posexplode("days").alias("index", "last_active"))
-        .withColumn("silent_days", F.explode(F.lit([AT_RISK_DAYS, LOST_DAYS])))
-        .where(returned_on.isNull() | (returned_on > alert_day))
-        .withColumns({"alert_day": alert_day, "returned_on": returned_on})
-        .select(_SILENCE.names)
+        active.unionByName(stored, allowMissingColumns=True)
+        .groupBy("contract")
+        .agg(days.alias("days"), earlier.alias("earlier_days"))
+        .where(F.size("days") > F.size("earlier_days"))
     )
 
 
+def _silences(days: str) -> Column:
+    """The alerts, future ones included, that follow from a sorted list of active days."""
+
+    def alerts_after(silent_days: int) -> Column:
+        return F.transform(
+            days,
+            lambda day, index: F.struct(
+                day.alias("last_active"),
+                F.lit(silent_days).alias("silent_days"),
+                F.date_add(day, silent_days).alias("alert_day"),
+                F.get(days, index + 1).alias("returned_on"),
+            ),
+        )
+
+    possible = F.concat(alerts_after(AT_RISK_DAYS), alerts_after(LOST_DAYS))
+    return F.filter(possible, lambda alert: alert.returned_on.isNull() | (alert.returned_on > alert.alert_day))
+
+
 class WinBacks(StreamJob):
     """The customers whom `gold` has At Risk or Lost, and who watch again from `since` on.
 

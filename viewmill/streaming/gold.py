@@ -18,6 +18,7 @@ from viewmill.operators.passes import cached
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.schemas import BIGINT, CUSTOMER, DATE, MEASURES, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
+from viewmill.sources.lake import Lake
 from viewmill.sources.upserts import UpsertTable
 from viewmill.streaming.job import StreamJob
 
@@ -58,6 +59,16 @@ class GoldStream(StreamJob):
         return rfm.as_of(self.customers.read(), today)
 
 
+def publish_streamed_gold(lake: Lake, today: date) -> int:
+    """Add silver's new files to the stream's state, and publish that as all-history gold; return the version.
+
+    This gives what a rebuild would, at the cost of the new rows and the customers, not of all history.
+    """
+    job = GoldStream(lake.follower("gold"))
+    job.follow(lake).awaitTermination()
+    return lake.gold.publish(job.result(today))
+
+
 def _merged(stored: DataFrame, summaries: DataFrame, new_boxes: DataFrame) -> DataFrame:
     """The new state of each customer who has `summaries` in a batch."""
     stored_days = F.coalesce(F.first("days", ignorenulls=True), F.array())

@@ -16,6 +16,7 @@ from viewmill.schemas import BIGINT, EVENT, SILVER, TIMESTAMP, record
 from viewmill.sources.files import Folder
 from viewmill.sources.progress import LATENESS_ALLOWANCE, Markers
 from viewmill.sources.tables import DayTable, VersionedTable
+from viewmill.sources.workspace import Workspace
 from viewmill.streaming.job import StreamJob
 
 
@@ -46,18 +47,26 @@ class SilverStream(StreamJob):
 class WatermarkedSilverStream(SilverStream):
     """The incremental load as a stream: events behind the lateness allowance, or before `since`, are dropped.
 
-    Spark's watermark takes the place of the marker and bounds the state of the deduplication. It moves
-    between batches, so what counts as late depends on how the lines were batched.
+    Spark's watermark takes the place of the marker and bounds the state. It moves between batches, so
+    what counts as late depends on how the lines were batched.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder, silver: DayTable, since: datetime) -> None:
         super().__init__(folder, silver)
         self.since = as_utc(since)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         events = super().prepare(source).where(F.col("event_time") > self.since)
-        allowance = f"{LATENESS_ALLOWANCE.total_seconds():.0f} seconds"
-        return events.withWatermark("event_time", allowance).dropDuplicatesWithinWatermark(events.columns)
+        watermarked = events.withWatermark("event_time", f"{LATENESS_ALLOWANCE.total_seconds():.0f} seconds")
+        # Unlike a stream's dropDuplicates, an aggregate merges copies before the shuffle.
+        return watermarked.groupBy(events.drop("landed_at").columns).agg(F.min("landed_at").alias("landed_at"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Every read of a stateful batch would run the aggregate and save its state again.
+        with Workspace(self.folder.spark) as workspace:
+            super().apply(workspace.save(batch), batch_id)
 
 
 class LateLineRouter(StreamJob):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmill.functions.clock import from_micros
 from viewmill.sources.files import Folder
+from viewmill.sources.lake import Lake
 from viewmill.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
@@ -41,22 +42,36 @@ class StreamJob(ABC):
     def result(self, today: date) -> DataFrame:
         """The job's table over all finished batches, as it reads on `today`."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint: a batch `every` so often ("5 minutes"), or only until caught up."""
+    def catch_up(self, source: DataFrame) -> None:
+        """Resume from the checkpoint, process whatever has arrived in a streaming `source`, then stop."""
+        self._start(source, self.apply).awaitTermination()
+
+    def follow(self, lake: Lake, every: str | None = None) -> StreamingQuery:
+        """Resume on a lake's bronze or silver: a batch `every` so often ("5 minutes"), or until caught up."""
+        if not self.reads_silver:
+            return self._start(lake.bronze.stream(), self.apply, every)
+        generation = lake.silver.generation
+
+        def apply_unless_rewritten(batch: DataFrame, batch_id: int) -> None:
+            if lake.silver.generation != generation:
+                raise RuntimeError("silver was rewritten while this stream followed it; start the stream again")
+            self.apply(batch, batch_id)
+
+        return self._start(lake.silver.stream(), apply_unless_rewritten, every)
+
+    def _start(
+        self, source: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None = None
+    ) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(apply)
             .start()
         )
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process whatever has arrived, then stop."""
-        self.start(source).awaitTermination()
-
 
 def replay(
     table: DataFrame, arrival: str, catch_up: Callable[[DataFrame], None], batches: int = REPLAY_BATCHES

@@ -49,11 +49,11 @@ def stream_bronze_to_dashboard(spark: SparkSession, data_dir: str, today: date =
     sandbox = Sandbox(spark, data_dir)
     lake = sandbox.lake
     to_silver = SilverStream(lake.streams / "silver", lake.silver)
-    to_dashboard = DashboardStream(lake.streams / "dashboard")
+    to_dashboard = DashboardStream(lake.follower("dashboard"))
 
     def catch_up(lines: DataFrame) -> None:
         to_silver.catch_up(lines)
-        to_dashboard.catch_up(lake.silver.stream())
+        to_dashboard.follow(lake).awaitTermination()
 
     replay(sandbox.export.bronze_lines(), "landed_at", catch_up)
     return to_dashboard.result(today)
@@ -100,7 +100,8 @@ def stream_win_backs(spark: SparkSession, data_dir: str, today: date = TODAY) ->
 
 def _replayed(sandbox: Sandbox, job: StreamJob, today: date = FEED_TODAY) -> DataFrame:
     if job.reads_silver:
-        replay(sandbox.export.silver_events(), "ingested_at", job.catch_up)
+        # Ids and apps are most of silver's bytes, and no job that follows silver reads them.
+        replay(sandbox.export.silver_events().drop("event_id", "app_name"), "ingested_at", job.catch_up)
     else:
         replay(sandbox.export.bronze_lines(), "landed_at", job.catch_up)
     return job.result(today)

@@ -42,7 +42,7 @@ class RegionWindows(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            days = self.events.append(batch)
+            days = self.events.append(batch).days
             # A window that slips through with the touched ones does so whole, and is counted as it was.
             events = likely_having_keys(self.events.read_days(days), batch.select(self.windows.keys)).distinct()
             counted = events.groupBy(self.windows.keys).agg(
