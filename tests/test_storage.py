@@ -55,6 +55,14 @@ def test_replacing_days_empties_the_named_ones_and_leaves_the_rest(spark, lake):
     assert stored_files(lake.silver.folder_of(date(2025, 8, 1))) == untouched
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, lake):
+    # Made up: the output of a task that finished before its application was killed.
+    leftover = lake.silver.folder / "_temporary/0/task_202509100000_0001_m_000000"
+    silver(spark, [event(event_id="a")]).write.partitionBy("date_partition").parquet(leftover.path)
+    lake.silver.append(silver(spark, [event(event_id="a")]))
+    assert column(lake.silver.read(), "event_id") == ["a"]
+
+
 def test_a_failed_publication_leaves_readers_the_last_version(spark, folder):
     table = VersionedTable(folder, record(id=BIGINT))
     with pytest.raises(FileNotFoundError):

@@ -23,13 +23,15 @@ from tests.support import (
 from viewmill.operators import joins
 from viewmill.operators.rfm import build_gold, segmented_customers
 from viewmill.plans import maintenance
+from viewmill.plans.silver import add_player_fields
 from viewmill.sources.export import FEED_TODAY, LOGGED, TODAY, Export, Sandbox
 from viewmill.streaming import queries, sql
 from viewmill.streaming.alerts import InactivityAlerts, NewDeviceAlerts, WinBacks
 from viewmill.streaming.gold import DashboardStream, GoldStream, publish_streamed_gold
 from viewmill.streaming.ingest import LateLineRouter, SilverStream, WatermarkedSilverStream
 from viewmill.streaming.job import replay
-from viewmill.streaming.windows import CustomerVisits, RegionWindows, SlidingWeek
+from viewmill.streaming.visits import CustomerVisits
+from viewmill.streaming.windows import RegionWindows, SlidingWeek
 
 FINAL_TABLES = {
     SilverStream: sql.FIRST_LANDED_EVENTS,
@@ -93,8 +95,9 @@ def table_after_crashes(export, kind):
 @pytest.fixture(scope="module")
 def tables_after_crashes(export, selected):
     with pytest.MonkeyPatch.context() as patch:
-        # Key filters this small let many unwanted rows through, as they do for a very large batch.
+        # As for a very large batch: key filters let many unwanted rows through, and nothing fits a broadcast.
         patch.setattr(joins, "FILTER_WORDS", 1)
+        patch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
         return concurrently(lambda kind: table_after_crashes(export, kind), selected("kind"))
 
 
@@ -169,18 +172,20 @@ def test_streamed_gold_equals_a_rebuild_also_after_silver_was_rewritten(spark, l
     assert lake.former_followers() == [first_folder]
 
 
-def test_a_running_stream_stops_when_silver_is_rewritten(spark, lake):
-    lake.silver.append(silver(spark, [event()]))
+def test_a_running_stream_follows_silver_from_empty_and_stops_when_it_is_rewritten(spark, lake):
+    add_player_fields(lake.silver)
     job = GoldStream(lake.follower("gold"))
     running = job.follow(lake, every="1 second")
     try:
-        running.processAllAvailable()
+        lake.silver.append(silver(spark, [event()]))
+        while not job.customers.changes.versions():
+            running.processAllAvailable()
         maintenance.compact(lake.silver)
         with pytest.raises(StreamingQueryException, match="silver was rewritten"):
             running.awaitTermination(60)
     finally:
         running.stop()
-    assert column(job.result(TODAY), "frequency") == [1]
+    assert rows(job.result(TODAY), "frequency", "active_days") == [(1, 1)]
 
 
 def test_a_late_event_bridges_two_visits(spark, folder, deliver):
@@ -191,6 +196,19 @@ def test_a_late_event_bridges_two_visits(spark, folder, deliver):
     assert rows(bridged) == [("C1", at("2025-09-08 23:00"), at("2025-09-09 01:00"), 2, 2)]
 
 
+def test_a_long_visit_takes_in_short_ones_and_its_own_lines_stay_where_they_are(spark, folder, deliver):
+    def lines(*sent):
+        return feed(spark, [line(document(name, f"2025-09-{time}:00", Mac=mac)) for name, time, mac in sent])
+
+    job = CustomerVisits(folder)
+    long_visit = [(f"e{hour}", f"09T{hour:02}:00", "A") for hour in range(1, 20)]
+    deliver(job, lines(*long_visit, ("e1", "08T23:00", "B"), ("apart", "08T21:00", None)))
+    deliver(job, lines(("bridge", "09T00:00", "A")))
+    visits = deliver(job, lines(("e2", "08T22:00", "B"), ("apart", "09T19:30", "C")))
+    assert rows(visits) == [("C1", at("2025-09-08 21:00"), at("2025-09-09 19:30"), 21, 3)]
+    assert rows(job.log.table.read().groupBy("batch_id").count()) == [(0, 21), (1, 2), (2, 3)]
+
+
 def test_alerts_come_with_time_alone_and_a_late_row_withdraws_them(spark, folder, deliver):
     job = InactivityAlerts(folder, LOGGED.first)
     assert deliver(job, silver(spark, [event("2025-07-01")]), today=date(2025, 7, 14)).isEmpty()

@@ -5,7 +5,7 @@ A customer's segment on a day follows from their events up to that day alone.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from itertools import pairwise, zip_longest
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import Period, midnight, utc_date
-from viewmill.functions.segments import RFM, Segmentation, recency_days
+from viewmill.functions.segments import RFM, Segmentation
 from viewmill.operators.intervals import spans_per_day
 from viewmill.operators.rfm import CUSTOMER_KEY
 
@@ -25,22 +25,32 @@ def segment_moves(events: DataFrame, days: Sequence[date], segmentation: Segment
 
     `from_segment` is null for those who didn't exist yet. All days are measured in one pass.
     """
+    time = F.col("event_time")
 
     def known_by(day: date) -> Column:
-        return F.col("event_time") < midnight(day + timedelta(days=1))
-
-    def segment_on(day: date) -> Column:
-        frequency = F.count_if(known_by(day))
-        recency = recency_days(F.max(F.when(known_by(day), F.col("event_time"))), day)
-        return F.when(frequency > 0, segmentation.segment(frequency, recency)).alias(str(day))
-
-    def move(earlier: date, later: date) -> Column:
-        segments = F.col(str(earlier)).alias("from_segment"), F.col(str(later)).alias("to_segment")
-        return F.struct(F.lit(later).alias("day"), *segments)
-
-    customers = events.where(known_by(days[-1])).groupBy(*CUSTOMER_KEY).agg(*map(segment_on, days))
-    moves = customers.select(F.inline(F.array(*(move(*step) for step in pairwise(days)))))
-    return moves.where(F.col("to_segment").isNotNull()).groupBy(moves.columns).agg(F.count("*").alias("customers"))
+        return time < midnight(day + timedelta(days=1))
+
+    def state_on(day: date) -> Column:
+        known = F.when(known_by(day), time)
+        return F.struct(F.lit(day).alias("day"), F.count(known).alias("frequency"), F.max(known).alias("last_seen"))
+
+    def segment(state: Column) -> Column:
+        recency = F.datediff(state["day"], utc_date(state["last_seen"]))
+        return F.when(state["frequency"] > 0, segmentation.segment(state["frequency"], recency))
+
+    return (
+        events.where(known_by(days[-1]))
+        .groupBy(*CUSTOMER_KEY)
+        .agg(F.array(*map(state_on, days)).alias("states"))
+        .select("states", F.posexplode("states").alias("index", "state"))
+        .where((F.col("index") > 0) & (F.col("state.frequency") > 0))
+        .groupBy(
+            F.col("state.day").alias("day"),
+            segment(F.get("states", F.col("index") - 1)).alias("from_segment"),
+            segment(F.col("state")).alias("to_segment"),
+        )
+        .agg(F.count("*").alias("customers"))
+    )
 
 
 def segment_transitions(events: DataFrame, today: date, since: date | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from viewmill.streaming.alerts import InactivityAlerts, NewDeviceAlerts, WinBack
 from viewmill.streaming.gold import DashboardStream, GoldStream
 from viewmill.streaming.ingest import LateLineRouter, SilverStream, WatermarkedSilverStream
 from viewmill.streaming.job import StreamJob
-from viewmill.streaming.windows import CustomerVisits, RegionWindows, SlidingWeek
+from viewmill.streaming.visits import CustomerVisits
+from viewmill.streaming.windows import RegionWindows, SlidingWeek
 
 # A report reads a lake, and is about a period whose last day is "today".
 Report = Callable[[Lake, Period], DataFrame]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewmill.functions.clock import Period
 from viewmill.functions.conditions import timed_in
 from viewmill.models.tastes import tastes
-from viewmill.operators.joins import broadcast_if_small
+from viewmill.operators.joins import lookup
 from viewmill.operators.running import with_row_number
 from viewmill.sources.workspace import materialize
 
@@ -29,14 +29,13 @@ def recommend_apps(events: DataFrame, history: Period, count: int = 3) -> DataFr
         .select("contract", "used", F.col("app_name").alias("favourite"), "weight")
     )
 
-    by_affinity = favourites.join(broadcast_if_small(materialize(_affinities(favourites))), "favourite").select(
+    by_affinity = lookup(favourites, materialize(_affinities(favourites)), ["favourite"], "contract").select(
         "contract", "used", "app_name", (F.col("weight") * F.col("affinity")).alias("score")
     )
     # Among this many of the most popular apps, at least `count` are unused.
-    places = F.explode(F.sequence(F.lit(1), F.size(apps) + count)).alias("place")
-    by_popularity = contracts.select("contract", apps.alias("used"), places).join(
-        broadcast_if_small(_popularity(contracts)), "place"
-    )
+    place = F.explode(F.sequence(F.lit(1), F.size(apps) + count)).alias("place")
+    places = contracts.select("contract", apps.alias("used"), place)
+    by_popularity = lookup(places, materialize(_popularity(contracts)), ["place"], "contract")
     candidates = (
         by_affinity.unionByName(by_popularity, allowMissingColumns=True)
         .where(~F.array_contains("used", F.col("app_name")))

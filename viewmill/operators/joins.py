@@ -1,4 +1,4 @@
-"""Joins in which null matches null, and joins that stay spread out when one key is hot."""
+"""Joins in which null matches null, joins of an increment with history, and joins that split a hot key."""
 
 from collections.abc import Callable, Sequence
 
@@ -64,16 +64,30 @@ def unseen(increment: DataFrame, history: DataFrame, keys: Sequence[str]) -> Dat
     return lacking_keys(increment, candidates.distinct())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure flat `rows`, and mark them for broadcast if they fit; otherwise a join shuffles them.
+def first_seen(increment: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct rows of a cached `increment` that `history` lacks, compared by the increment's columns.
+
+    Their number is what the increment adds to a distinct count.
+    """
+    known = likely_having_keys(history.select(increment.columns), increment).withColumn("_known", F.lit(True))
+    both = increment.unionByName(known, allowMissingColumns=True).groupBy(increment.columns)
+    return both.agg(F.count("_known").alias("_known")).where(F.col("_known") == 0).drop("_known")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether flat `rows`, which should be cached or stored, are small enough to broadcast.
 
-    Adaptive execution learns sizes only by shuffling both sides. `rows` should be cached or stored.
+    Adaptive execution would learn that only by shuffling both sides of the join.
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     fixed = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(rows.columns))
     width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    size = rows.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they fit. Otherwise a join shuffles them, and adaptive execution splits hot keys."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Reduction) -> DataFrame:
@@ -89,8 +103,15 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Reduc
     return salted.join(whole, [key, "_salt"]).drop("_salt")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner-join `rows` to a `table` that is unique by non-null `keys`, cutting hot keys into parts.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """Inner-join `rows` to a cached or stored `table`: by broadcast if that fits, otherwise salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys))
+    return salted_lookup(rows, table, keys, spread_by)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """Inner-join `rows` to a `table` with few rows per non-null key, cutting hot keys into parts by `spread_by`.
 
     A row of the table is copied only for the parts that its key really has, so cold keys cost nothing.
     """
@@ -99,5 +120,5 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def _salt(column: str) -> Column:
+def _salt(column: Column | str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(SALTS))

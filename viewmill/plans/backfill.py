@@ -30,7 +30,6 @@ def merge_backfill(silver: DayTable, documents: DataFrame, ingested_at: datetime
     replaced = workspace.save(having_keys(candidates.select("event_id", "date_partition").distinct(), ids))
 
     days = distinct_days(replaced.unionByName(events.select(replaced.columns)))
-    # If the ids are too many to broadcast, adaptive execution splits a hot one, such as null, in this join.
     staying = lacking_keys(silver.read_days(days), ids)
     silver.replace_days(staying.unionByName(stamped(events, ingested_at), allowMissingColumns=True), days)
 

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -114,7 +115,9 @@ class DayTable:
     def stream(self) -> DataFrame:
         """The rows of each file, once, as files are added. This is sound only within one `generation`."""
         self.folder.create()
-        return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
+        # Batches have the partition column last, which Spark can't foresee while the table is still empty.
+        schema = StructType(sorted(self.schema, key=lambda field: field.name == "date_partition"))
+        return self.folder.spark.readStream.schema(schema).parquet(self.folder.path)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows in new files. Existing files stay as they are, and no rows make no file."""
@@ -156,6 +159,8 @@ class DayTable:
             .observe(observation, F.count("*").alias("rows"), _day_set())
             .write.mode(mode)
             .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
+            # Under the default id, a write would also publish the finished tasks of one that was killed.
+            .option("mapreduce.job.application.attempt.id", 1 + randbelow(1 << 30))
             .partitionBy("date_partition")
             .parquet(self.folder.path)
         )

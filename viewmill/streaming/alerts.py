@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from viewmill.functions.clock import HOUR, as_utc, slot_number, utc_date
+from viewmill.functions.clock import HOUR, as_utc, slot_number, to_micros, utc_date
 from viewmill.functions.conditions import has_device
 from viewmill.functions.segments import AT_RISK_DAYS, LAPSED_SEGMENTS, LOST_DAYS
 from viewmill.operators.cleaning import live_events
-from viewmill.operators.joins import lacking_keys, likely_having_keys, salted_lookup
+from viewmill.operators.joins import first_seen, likely_having_keys, salted_lookup
 from viewmill.operators.passes import cached
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.operators.running import with_preceding
@@ -43,24 +43,27 @@ class NewDeviceAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumnRenamed("ingested_at", "seen_at")) as used:
-            known = self.devices.read(batch_id, used.select("contract"))
+            known = self.devices.read(batch_id, used.select("contract", "mac"))
             sightings = used.unionByName(known, allowMissingColumns=True).groupBy("contract", "mac")
             first = sightings.agg(F.min("seen_at").alias("seen_at"), (F.count("known_devices") == 0).alias("new"))
-            with cached(first) as devices:
-                self.devices.upsert(batch_id, _new_with_known_counts(devices))
-        new = self.devices.changes.read(batch_id)
-        self.alerts.publish(new.where(F.col("known_devices") > 0), batch_id)
+            with cached(first.where("new")) as new:
+                earlier = self.devices.read(batch_id, new.select("contract"))
+                self.devices.upsert(batch_id, _with_known_devices(new, earlier))
+        added = self.devices.changes.read(batch_id)
+        self.alerts.publish(added.where(F.col("known_devices") > 0), batch_id)
 
     def result(self, today: date) -> DataFrame:
         return self.alerts.read_versions().drop("version")
 
 
-def _new_with_known_counts(devices: DataFrame) -> DataFrame:
-    """The `new` ones of some contracts' devices, each with the number that were first seen before it."""
-    moments = devices.groupBy("contract", "seen_at").count()
+def _with_known_devices(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each new device with the number that its contract had before: from earlier batches, and from this one."""
+    long_ago = F.timestamp_micros(F.lit(to_micros(datetime.min)))
+    sightings = new.select("contract", "seen_at").union(earlier.select("contract", long_ago))
+    moments = sightings.groupBy("contract", "seen_at").count()
     hour = slot_number("seen_at", HOUR)
     counted = with_preceding(moments, ["contract"], "seen_at", hour, known_devices=(F.sum, "count"))
-    return salted_lookup(devices.where("new"), counted.fillna({"known_devices": 0}), ["contract", "seen_at"], "mac")
+    return salted_lookup(new, counted.fillna({"known_devices": 0}), ["contract", "seen_at"], "mac")
 
 
 class InactivityAlerts(StreamJob):
@@ -163,7 +166,7 @@ class WinBacks(StreamJob):
         Lines meet their customer in an aggregate and not in a join, so a flood of them is summed where it lies.
         """
         ids = lines.select(_CUSTOMER_EVENT.names)
-        self.events.upsert(batch_id, lacking_keys(ids.distinct(), self.events.read(batch_id, ids)))
+        self.events.upsert(batch_id, first_seen(ids, self.events.read(batch_id)))
         new_ids = self.events.changes.read(batch_id).select(*CUSTOMER_KEY, F.lit(1).alias("events"))
         returns = (
             self.returns.read(batch_id, lapsed.select(*CUSTOMER_KEY))

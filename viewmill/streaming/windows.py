@@ -2,55 +2,55 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import HOUR, MINUTE, slot_number, slot_start, utc_date
+from viewmill.functions.clock import MINUTE, slot_start, utc_date
 from viewmill.operators.cleaning import live_events
-from viewmill.operators.joins import likely_having_keys
+from viewmill.operators.joins import first_seen
 from viewmill.operators.passes import cached
 from viewmill.schemas import BIGINT, DATE, DOUBLE, EVENT, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
-from viewmill.sources.tables import DayTable, distinct_days
 from viewmill.sources.upserts import UpsertTable
 from viewmill.streaming.job import StreamJob
+from viewmill.streaming.log import LineLog
 
 TRAFFIC_WINDOW = 5 * MINUTE
-VISIT_GAP = HOUR
 
-_TRAFFIC = record(window_start=TIMESTAMP, region=TEXT, events=BIGINT, customers=BIGINT, total_duration_sec=BIGINT)
+_WINDOW = record(window_start=TIMESTAMP, region=TEXT)
+_TRAFFIC = record(events=BIGINT, customers=BIGINT, total_duration_sec=BIGINT)
 _WEEK = record(last_day=DATE, region=TEXT, events=BIGINT, total_duration_sec=BIGINT, avg_duration_sec=DOUBLE)
-_VISIT_EVENT = record(contract=TEXT, event_id=TEXT, mac=TEXT, event_time=TIMESTAMP, date_partition=DATE)
-_VISIT = record(contract=TEXT, first_event=TIMESTAMP, last_event=TIMESTAMP, events=BIGINT, devices=BIGINT)
 
 
 class RegionWindows(StreamJob):
     """Viewings, customers and watch time per region in five-minute windows. Equal lines count once.
 
-    Distinct counts can't be added up, so events are kept by day and each batch counts the windows that it
-    touches again, reading only their days. Events that a replay stores twice are equal lines.
+    A batch adds to each window the lines, and the contracts, that no earlier batch had there. The log of
+    its days is scanned for those, but a window is never counted again.
     """
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.events = DayTable(folder / "events", record(EVENT, window_start=TIMESTAMP, date_partition=DATE))
-        self.windows = UpsertTable(folder / "windows", _TRAFFIC, ["window_start", "region"])
+        self.log = LineLog(folder / "lines", record(EVENT, window_start=TIMESTAMP))
+        self.windows = UpsertTable(folder / "windows", record(_WINDOW, _TRAFFIC), _WINDOW.names)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        windowed = live_events(source).withColumn("window_start", slot_start("event_time", TRAFFIC_WINDOW))
-        return windowed.select(self.events.schema.names)
+        window_start = slot_start("event_time", TRAFFIC_WINDOW).alias("window_start")
+        return live_events(source).select(*EVENT.names, window_start, "date_partition")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            days = self.events.append(batch).days
-            # A window that slips through with the touched ones does so whole, and is counted as it was.
-            events = likely_having_keys(self.events.read_days(days), batch.select(self.windows.keys)).distinct()
-            counted = events.groupBy(self.windows.keys).agg(
-                F.count("*").alias("events"),
-                F.count_distinct("contract").alias("customers"),
-                F.sum("total_duration_sec").alias("total_duration_sec"),
+            earlier = self.log.before(batch_id, self.log.add(batch_id, batch))
+            new_lines = first_seen(batch, earlier).withColumns({"events": F.lit(1), "touched": F.lit(True)})
+            new_viewers = first_seen(batch.select(*_WINDOW.names, "contract"), earlier)
+            windows = (
+                self.windows.read(batch_id, batch.select(_WINDOW.names))
+                .unionByName(new_lines, allowMissingColumns=True)
+                .unionByName(new_viewers.withColumn("customers", F.lit(1)), allowMissingColumns=True)
+                .groupBy(_WINDOW.names)
+                .agg(*(F.sum(name).alias(name) for name in _TRAFFIC.names), F.bool_or("touched").alias("touched"))
             )
-            self.windows.upsert(batch_id, counted)
+            self.windows.upsert(batch_id, windows.where("touched"))
 
     def result(self, today: date) -> DataFrame:
         return self.windows.read()
@@ -86,77 +86,3 @@ class SlidingWeek(StreamJob):
 
     def result(self, today: date) -> DataFrame:
         return self.windows.read()
-
-
-class CustomerVisits(StreamJob):
-    """A contract's events grouped into visits, which a silence of more than an hour separates.
-
-    Spark's session windows need a watermark and then drop what is later. Here a late event may extend or
-    bridge stored visits: the merged visit is counted again from the stored events and replaces its parts.
-    Events in the same clock hour always share a visit, so all matching is by contract and hour. That
-    bounds a contract's rows by the calendar and spreads a hot contract over many tasks.
-    """
-
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self.events = DayTable(folder / "events", _VISIT_EVENT)
-        self.visits = UpsertTable(folder / "visits", _VISIT, ["contract", "first_event"])
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return live_events(source).select(self.events.schema.names)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = slot_number("event_time", VISIT_GAP).alias("hour")
-        with cached(batch):
-            self.events.append(batch)
-            arrived = batch.groupBy("contract", hour).agg(
-                F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
-            )
-            with cached(_changed_visits(self.visits.read(batch_id, batch.select("contract")), arrived)) as parts:
-                hours = _hours_of(parts)
-                events = self.events.read_days(distinct_days(hours)).withColumn("hour", hour)
-                absorbed = parts.where(F.col("stored") & (F.col("first_event") != F.col("visit_start")))
-                self.visits.upsert(batch_id, _counted_visits(events, hours), deleted=absorbed)
-
-    def result(self, today: date) -> DataFrame:
-        return self.visits.read()
-
-
-def _changed_visits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored visits and new stretches that make up each changed visit, with that visit's bounds."""
-    bounds = ("contract", "first_event", "last_event")
-    parts = stored.select(*bounds, F.lit(True).alias("stored")).union(arrived.select(*bounds, F.lit(False)))
-    in_order = Window.partitionBy("contract").orderBy("first_event", "stored")
-    reach = F.max("last_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reach.isNull() | (F.unix_micros("first_event") - F.unix_micros(reach) > VISIT_GAP)
-    visit = Window.partitionBy("contract", "visit_start")
-    return (
-        parts.withColumn("opens", opens)
-        .withColumn("visit_start", F.max(F.when(F.col("opens"), F.col("first_event"))).over(in_order))
-        .withColumns({"visit_end": F.max("last_event").over(visit), "unchanged": F.bool_and("stored").over(visit)})
-        .where(~F.col("unchanged"))
-    )
-
-
-def _hours_of(parts: DataFrame) -> DataFrame:
-    """One row per changed visit and hour of it. Each of those hours has an event, so this can't blow up."""
-    hours = F.sequence(slot_number("visit_start", VISIT_GAP), slot_number("visit_end", VISIT_GAP))
-    spread = parts.where("opens").select("contract", "first_event", F.explode(hours).alias("hour"))
-    return spread.withColumn("date_partition", utc_date(F.timestamp_micros(F.col("hour") * VISIT_GAP)))
-
-
-def _counted_visits(events: DataFrame, hours: DataFrame) -> DataFrame:
-    """The visits that `hours` belong to, measured from their events. Copies go before the join."""
-    slot = ["contract", "hour"]
-    return (
-        likely_having_keys(events, hours.select(slot))
-        .groupBy(*slot, "event_id", "mac")
-        .agg(F.max("event_time").alias("event_time"))
-        .join(hours, slot)
-        .groupBy("contract", "first_event")
-        .agg(
-            F.max("event_time").alias("last_event"),
-            F.count_distinct("event_id").alias("events"),
-            F.count_distinct("mac").alias("devices"),
-        )
-    )
