@@ -64,6 +64,16 @@ def test_expired_folders_are_listed_but_not_deleted(filled_lake, capsys):
     assert filled_lake.gold.has(1)
 
 
+def test_a_streamed_refresh_reads_each_file_once(lake):
+    upload(lake, "20250910/120000.json", document("a"))
+    run(lake, "streamed-refresh", "--search-days", 2)
+    upload(lake, "20250910/120000.json", document("in a file that was already read"))
+    upload(lake, "20250910/120500.json", document("a"), document("late", "2025-08-01T00:00:00"))
+    run(lake, "streamed-refresh", "--search-days", 2)
+    assert column(lake.silver.read(), "event_id") == ["a", "late"]
+    assert rows(lake.gold.read(), "frequency", "active_days") == [(2, 2)]
+
+
 def test_swept_events_get_the_new_fields_and_erased_contracts_leave_every_table(lake, tmp_path):
     late = [document(name, "2025-09-05T08:00:00", Contract=name, Firmware="4.2") for name in ("stays", "leaves")]
     upload(lake, "20250910/120000.json", *late)

@@ -56,7 +56,7 @@ def test_unseen_keys_with_null_matching_null(spark, monkeypatch, words):
     increment = table(spark, [("a",), ("b",), ("",), (None,)], key=TEXT)
     history = table(spark, [("a",), ("a",), ("B",), (None,), (None,)], key=TEXT)
     assert rows(joins.unseen(increment, history, ["key"])) == [("",), ("b",)]
-    assert rows(joins.first_seen(increment.union(increment), history)) == [("",), ("b",)]
+    assert rows(joins.unseen(increment.union(increment), history)) == [("",), ("b",)]
 
 
 @pytest.mark.parametrize(("words", "strays"), [(1, 100_000), (1024, 2000), (1 << 21, 0)])

@@ -19,6 +19,7 @@ from viewmill.session import build_session
 from viewmill.sources import synthetic
 from viewmill.sources.lake import Lake
 from viewmill.streaming.gold import publish_streamed_gold
+from viewmill.streaming.ingest import SilverStream
 
 Arguments = argparse.Namespace
 Command = Callable[[Lake, Arguments], DataFrame | None]
@@ -53,6 +54,12 @@ def incremental_refresh(lake: Lake, args: Arguments) -> None:
     refresh.refresh_increment(lake, args.now, args.search_days)
 
 
+def streamed_refresh(lake: Lake, args: Arguments) -> None:
+    """Load the files that landed since the last run, then add the new events to all-history gold."""
+    SilverStream(lake.streams / "silver", lake.silver, args.search_days).follow(lake).awaitTermination()
+    publish_streamed_gold(lake, args.now.date())
+
+
 def silver_full(lake: Lake, args: Arguments) -> None:
     """Replace silver with the last days of logs."""
     silver.load_window(lake, args.now.date(), args.days)
@@ -88,11 +95,6 @@ def gold_upsert(lake: Lake, args: Arguments) -> None:
     gold.upsert_touched(lake, args.now.date())
 
 
-def gold_streamed(lake: Lake, args: Arguments) -> None:
-    """Publish all-history gold from a stream's running totals, reading only silver's new files."""
-    publish_streamed_gold(lake, args.now.date())
-
-
 def summarise(lake: Lake, args: Arguments) -> None:
     """Store the last days' customer summaries and reach sketches, which outlive silver."""
     events = lake.silver.read_since(_period(args).first)
@@ -217,9 +219,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in (full_refresh, silver_full, gold_full, silver_sweep, summarise):
         add(run, WINDOW_DAYS)
-    for run in (incremental_refresh, silver_incremental):
+    for run in (incremental_refresh, streamed_refresh, silver_incremental):
         add(run).add_argument("--search-days", type=int, help="look for known ids only this near; default: everywhere")
-    for run in (gold_incremental, gold_upsert, gold_streamed, compact, add_player_fields):
+    for run in (gold_incremental, gold_upsert, compact, add_player_fields):
         add(run)
     add(expired, WINDOW_DAYS).add_argument("--keep-versions", type=int, default=3, help="of gold")
     add(quarantine, WINDOW_DAYS, table=True)

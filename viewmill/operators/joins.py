@@ -54,24 +54,24 @@ def likely_having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def unseen(increment: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen(increment: DataFrame, history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The rows of a cached `increment`, unique by `keys`, whose keys are nowhere in `history`.
 
-    History is only scanned. What may match is made distinct before the exact join, so a key that fills
-    much of history reaches the join once.
-    """
-    candidates = likely_having_keys(history.select(*keys), increment.select(*keys))
-    return lacking_keys(increment, candidates.distinct())
-
-
-def first_seen(increment: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct rows of a cached `increment` that `history` lacks, compared by the increment's columns.
+    Without `keys`, whole rows are compared and may repeat; what is left is what they add to a distinct count.
 
-    Their number is what the increment adds to a distinct count.
+    History is only scanned. What may match meets the increment in an aggregate and not in a join, so a key
+    that fills much of either side reaches the shuffle once per task.
     """
-    known = likely_having_keys(history.select(increment.columns), increment).withColumn("_known", F.lit(True))
-    both = increment.unionByName(known, allowMissingColumns=True).groupBy(increment.columns)
-    return both.agg(F.count("_known").alias("_known")).where(F.col("_known") == 0).drop("_known")
+    keys = list(keys or increment.columns)
+    known = likely_having_keys(history.select(keys), increment.select(keys)).withColumn("_known", F.lit(True))
+    others = (F.first(name, ignorenulls=True).alias(name) for name in increment.columns if name not in keys)
+    return (
+        increment.unionByName(known, allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(F.count("_known").alias("_known"), *others)
+        .where(F.col("_known") == 0)
+        .select(increment.columns)
+    )
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from viewmill.functions.clock import HOUR, as_utc, slot_number, to_micros, utc_d
 from viewmill.functions.conditions import has_device
 from viewmill.functions.segments import AT_RISK_DAYS, LAPSED_SEGMENTS, LOST_DAYS
 from viewmill.operators.cleaning import live_events
-from viewmill.operators.joins import first_seen, likely_having_keys, salted_lookup
+from viewmill.operators.joins import likely_having_keys, salted_lookup, unseen
 from viewmill.operators.passes import cached
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.operators.running import with_preceding
@@ -42,7 +42,7 @@ class NewDeviceAlerts(StreamJob):
         return source.where(has_device()).select("contract", "mac", "ingested_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumnRenamed("ingested_at", "seen_at")) as used:
+        with cached(batch.groupBy("contract", "mac").agg(F.min("ingested_at").alias("seen_at"))) as used:
             known = self.devices.read(batch_id, used.select("contract", "mac"))
             sightings = used.unionByName(known, allowMissingColumns=True).groupBy("contract", "mac")
             first = sightings.agg(F.min("seen_at").alias("seen_at"), (F.count("known_devices") == 0).alias("new"))
@@ -166,7 +166,7 @@ class WinBacks(StreamJob):
         Lines meet their customer in an aggregate and not in a join, so a flood of them is summed where it lies.
         """
         ids = lines.select(_CUSTOMER_EVENT.names)
-        self.events.upsert(batch_id, first_seen(ids, self.events.read(batch_id)))
+        self.events.upsert(batch_id, unseen(ids, self.events.read(batch_id)))
         new_ids = self.events.changes.read(batch_id).select(*CUSTOMER_KEY, F.lit(1).alias("events"))
         returns = (
             self.returns.read(batch_id, lapsed.select(*CUSTOMER_KEY))

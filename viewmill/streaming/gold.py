@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from viewmill.functions.clock import utc_date
 from viewmill.functions.segments import RFM
 from viewmill.operators import rfm
-from viewmill.operators.joins import first_seen
+from viewmill.operators.joins import unseen
 from viewmill.operators.passes import cached
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.schemas import BIGINT, CUSTOMER, DATE, MEASURES, TEXT, TIMESTAMP, record
@@ -50,7 +50,7 @@ class GoldStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(rfm.daily_summaries(batch)) as summaries:
             used = summaries.where(F.col("mac").isNotNull()).select(_BOX.names)
-            self.boxes.upsert(batch_id, first_seen(used, self.boxes.read(batch_id)))
+            self.boxes.upsert(batch_id, unseen(used, self.boxes.read(batch_id)))
             new_boxes = self.boxes.changes.read(batch_id).select(*CUSTOMER_KEY, F.lit(1).alias("device_count"))
             stored = self.customers.read(batch_id, summaries.select(*CUSTOMER_KEY))
             self.customers.upsert(batch_id, _merged(stored, summaries, new_boxes))

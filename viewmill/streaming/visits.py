@@ -7,12 +7,12 @@ clock hour, which always share a visit. The calendar therefore bounds the parts
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import HOUR, slot_start, utc_date
 from viewmill.operators.cleaning import live_events
-from viewmill.operators.joins import first_seen, likely_having_keys, lookup
+from viewmill.operators.joins import likely_having_keys, lookup, unseen
 from viewmill.operators.passes import cached
 from viewmill.schemas import BIGINT, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
@@ -95,18 +95,21 @@ def _parts_of_changed_visits(visits: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _grown_visits(parts: DataFrame, joining: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each visit with the bounds of all its parts, and its own counts plus what the `joining` lines add."""
-    own_counts = {name: F.when(~F.col("joins"), F.col(name)) for name in ("events", "devices")}
-    new_ids = first_seen(joining.select(*_KEY.names, "event_id"), earlier)
-    new_boxes = first_seen(joining.where(F.col("mac").isNotNull()).select(*_KEY.names, "mac"), earlier)
+
+    def ids_and_boxes(lines: DataFrame) -> DataFrame:
+        return lines.unpivot(_KEY.names, ["event_id", "mac"], "kind", "value").where(F.col("value").isNotNull())
+
+    def grown(count: str, kind: str) -> Column:
+        own = F.sum(F.when(~F.col("joins"), F.col(count)).otherwise(0))
+        return (own + F.count_if(F.col("kind") == kind)).alias(count)
+
     return (
-        parts.withColumns(own_counts)
-        .unionByName(new_ids.withColumn("events", F.lit(1)), allowMissingColumns=True)
-        .unionByName(new_boxes.withColumn("devices", F.lit(1)), allowMissingColumns=True)
+        parts.unionByName(unseen(ids_and_boxes(joining), ids_and_boxes(earlier)), allowMissingColumns=True)
         .groupBy(_KEY.names)
         .agg(
             F.min("first_event").alias("first_event"),
             F.max("last_event").alias("last_event"),
-            F.sum("events").alias("events"),
-            F.coalesce(F.sum("devices"), F.lit(0)).alias("devices"),
+            grown("events", "event_id"),
+            grown("devices", "mac"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import MINUTE, slot_start, utc_date
 from viewmill.operators.cleaning import live_events
-from viewmill.operators.joins import first_seen
+from viewmill.operators.joins import unseen
 from viewmill.operators.passes import cached
 from viewmill.schemas import BIGINT, DATE, DOUBLE, EVENT, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
@@ -41,8 +41,8 @@ class RegionWindows(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             earlier = self.log.before(batch_id, self.log.add(batch_id, batch))
-            new_lines = first_seen(batch, earlier).withColumns({"events": F.lit(1), "touched": F.lit(True)})
-            new_viewers = first_seen(batch.select(*_WINDOW.names, "contract"), earlier)
+            new_lines = unseen(batch, earlier).withColumns({"events": F.lit(1), "touched": F.lit(True)})
+            new_viewers = unseen(batch.select(*_WINDOW.names, "contract"), earlier)
             windows = (
                 self.windows.read(batch_id, batch.select(_WINDOW.names))
                 .unionByName(new_lines, allowMissingColumns=True)
