@@ -96,6 +96,14 @@ def test_upserts_through_deletions_replays_and_snapshots(spark):
     assert (table.snapshots.versions(), table.changes.versions()) == ([1, 3], [2, 3, 4])
 
 
+def test_a_table_without_keys_keeps_each_row_once_through_snapshots(spark, folder):
+    table = UpsertTable(folder, record(id=BIGINT), snapshot_every=2)
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        table.upsert(batch_id, spark.range(batch_id, batch_id + 1))
+        assert column(table.read(), "id") == list(range(batch_id + 1))
+    assert column(table.read(before=3), "id") == [0, 1, 2]
+
+
 def test_only_a_missing_marker_means_a_first_run(lake):
     now = at("2025-09-10 12:00")
     assert lake.markers.load("job", now) == at("2025-09-08 12:00")

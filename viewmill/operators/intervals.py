@@ -86,7 +86,7 @@ def _cut(intervals: DataFrame, hours: set[int]) -> DataFrame:
 
 
 def _window(*keys: str) -> WindowSpec:
-    # Spark sorts much faster when the first key alone tells the groups apart.
+    # A sort compares whole rows only where its first key ties, so that key should tell the groups apart.
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 

@@ -108,7 +108,7 @@ class InactivityAlerts(StreamJob):
 
 
 def _grown_calendars(stored: DataFrame, active: DataFrame) -> DataFrame:
-    """The sorted active `days`, and the `earlier_days`, of each contract that gained one. No day is there twice."""
+    """The sorted active `days`, and the `earlier_days`, of each contract that gained a day."""
     earlier = F.coalesce(F.first("days", ignorenulls=True), F.array())
     days = F.sort_array(F.array_union(earlier, F.collect_set("day")))
     return (
