@@ -66,7 +66,7 @@ def unseen(increment: DataFrame, history: DataFrame, keys: Sequence[str] = ()) -
     known = likely_having_keys(history.select(keys), increment.select(keys)).withColumn("_known", F.lit(True))
     others = (F.first(name, ignorenulls=True).alias(name) for name in increment.columns if name not in keys)
     return (
-        increment.unionByName(known, allowMissingColumns=True)
+        known.unionByName(increment, allowMissingColumns=True)
         .groupBy(keys)
         .agg(F.count("_known").alias("_known"), *others)
         .where(F.col("_known") == 0)
