@@ -145,7 +145,7 @@ def _in_tile(strip: Column, partner: Column) -> list[Column]:
 
 def _sets_of(rows: pa.Table) -> Sets:
     shingles, offsets = from_binary(rows["shingles"], np.uint64)
-    return np.split(shingles, offsets[1:-1])
+    return [shingles[start:end] for start, end in pairwise(offsets)]
 
 
 def _measure(part: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
