@@ -1,5 +1,7 @@
 """The command line, from an empty root to reports."""
 
+import json
+
 import pytest
 
 from tests.support import assert_same_rows, column, concurrently, document, rows, upload
@@ -30,11 +32,10 @@ def run(lake, *words):
     main([*map(str, words), "--root", lake.root.path, "--now", "2025-09-10T23:59"], lake.spark)
 
 
-def test_generated_logs_reach_the_dashboard(lake, capsys):
-    run(lake, "generate", "--dry-run")
-    assert not lake.root.exists()
-    run(lake, "generate", "--history", "--days", 2, "--customers", 40)
-    run(lake, "generate", "--customers", 40)
+def test_uploaded_logs_reach_the_dashboard(lake, capsys):
+    sources = ({"Contract": f"C{n % 40}", "TotalDuration": 60, "EventTime": "2025-09-10T20:00:00"} for n in range(99))
+    lines = (json.dumps({"_id": f"e{number}", "_source": source}) for number, source in enumerate(sources))
+    (lake.bronze.folder / "20250910").write_text("200500.json", "\n".join(lines))
     run(lake, "silver-full")
     run(lake, "gold-full")
     capsys.readouterr()

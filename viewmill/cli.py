@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,6 @@ from viewmill.plans.silver import WINDOW_DAYS
 from viewmill.quality import feed, history
 from viewmill.schemas import BATCHED_DOCUMENT
 from viewmill.session import build_session
-from viewmill.sources import synthetic
 from viewmill.sources.lake import Lake
 from viewmill.streaming.gold import publish_streamed_gold
 from viewmill.streaming.ingest import SilverStream
@@ -147,19 +146,6 @@ def history_export(lake: Lake, args: Arguments) -> DataFrame | None:
     return actions[args.action]()
 
 
-def generate(lake: Lake, args: Arguments) -> DataFrame | None:
-    """Land synthetic logs: one batch now, or with --history three an hour for the days before today."""
-    if args.history:
-        days = Period.ending(args.now.date() - timedelta(days=1), args.days)
-        batches, delivery = synthetic.history_batches(lake.spark, days, args.scale), "synthetic-history"
-    else:
-        batches, delivery = synthetic.live_batch(lake.spark, args.now, args.scale), f"synthetic-{args.now:%H%M%S}"
-    documents = synthetic.documents(batches, args.customers, args.seed)
-    if args.dry_run:
-        return documents.groupBy("batch_time").count().orderBy("batch_time")
-    return lake.bronze.land_documents(documents, delivery)
-
-
 def sql(lake: Lake, args: Arguments) -> DataFrame:
     """Run Spark SQL over customer_rfm and customer_rfm_view."""
     return views.run_sql(lake, args.statement, today=args.now.date())
@@ -241,11 +227,4 @@ def _parser() -> argparse.ArgumentParser:
     command = add(history_export, BACKFILL_DAYS, table=True)
     command.add_argument("action", choices=["coverage", "reconcile", "land", "merge"])
     command.add_argument("path")
-
-    command = add(generate, BACKFILL_DAYS, table=True)
-    command.add_argument("--history", action="store_true")
-    command.add_argument("--dry-run", action="store_true", help="only count the documents of each batch")
-    command.add_argument("--customers", type=int, default=20_000)
-    command.add_argument("--scale", type=int, default=1, help="multiplies the traffic")
-    command.add_argument("--seed", type=int, default=0)
     return parser
