@@ -36,9 +36,9 @@ def compact(silver: DayTable) -> DataFrame:
 def dormant_contracts(events: DataFrame, today: date, days: int = DORMANT_DAYS) -> DataFrame:
     """The contracts that have neither watched nor sent anything for more than `days` days.
 
-    Load times count too, so that a customer whose box has a wrong clock isn't taken to have left.
+    Load times decide wherever they are known, since a box's clock may run behind or ahead.
     """
-    last_heard = events.groupBy("contract").agg(F.max(F.greatest("event_time", "ingested_at")).alias("last_heard"))
+    last_heard = events.groupBy("contract").agg(F.max(F.coalesce("ingested_at", "event_time")).alias("last_heard"))
     return last_heard.where(recency_days("last_heard", today) > days).select("contract")
 
 

@@ -140,7 +140,7 @@ GROUP BY date_partition, purged"""
 ERASED_CONTRACTS = f"""
 SELECT contract, count(*) AS erased_rows, count(DISTINCT [date_partition]) AS days
 FROM {SILVER} GROUP BY contract
-HAVING DATE '2025-08-31' - greatest(max(event_time), max(ingested_at))::DATE > 60"""
+HAVING DATE '2025-08-31' - max(coalesce(ingested_at, event_time))::DATE > 60"""
 
 _WITH_PLAYER_FIELDS = one_per_event(
     f"""(SELECT *, doc ->> '$._source.Firmware' AS firmware,

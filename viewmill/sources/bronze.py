@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import MINUTE, utc_date
 from viewmill.schemas import DOCUMENT, LINE
-from viewmill.sources.files import Folder, no_rows
+from viewmill.sources.files import FILES_OF_ANY_AGE, Folder, no_rows
 
 # History is exported in three batches an hour.
 BATCH_INTERVAL = 20 * MINUTE
@@ -43,7 +43,8 @@ class Bronze:
     def stream(self) -> DataFrame:
         """The lines of each file, once, as files land."""
         self.folder.create()
-        lines = _with_origin(self.folder.spark.readStream.options(**_LOG_FILES).text(self.folder.path))
+        reader = self.folder.spark.readStream.options(**_LOG_FILES, **FILES_OF_ANY_AGE)
+        lines = _with_origin(reader.text(self.folder.path))
         return lines.where(F.col("day_folder") != "")
 
     def land_lines(self, lines: DataFrame, delivery: str) -> None:

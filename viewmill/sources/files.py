@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# By default a file stream silently skips files dated a week before its newest, such as those of a restore.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 @dataclass(frozen=True)
 class Folder:

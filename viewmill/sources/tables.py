@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from viewmill.schemas import BIGINT, record
-from viewmill.sources.files import Folder, no_rows
+from viewmill.sources.files import FILES_OF_ANY_AGE, Folder, no_rows
 
 # About 200 MB of silver rows.
 MAX_ROWS_PER_FILE = 5_000_000
@@ -117,7 +117,7 @@ class DayTable:
         self.folder.create()
         # Batches have the partition column last, which Spark can't foresee while the table is still empty.
         schema = StructType(sorted(self.schema, key=lambda field: field.name == "date_partition"))
-        return self.folder.spark.readStream.schema(schema).parquet(self.folder.path)
+        return self.folder.spark.readStream.options(**FILES_OF_ANY_AGE).schema(schema).parquet(self.folder.path)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows in new files. Existing files stay as they are, and no rows make no file."""
