@@ -16,7 +16,6 @@ from viewmill.functions.clock import Period
 from viewmill.functions.segments import AT_RISK_DAYS, LOST_DAYS
 from viewmill.sources.workspace import materialize
 
-TRAINING_WEEKS = 4
 RIDGE = 1e-3
 
 
@@ -43,7 +42,7 @@ def predict_watch_time(events: DataFrame, period: Period) -> DataFrame:
 def _histories(events: DataFrame, period: Period, horizon: int) -> DataFrame:
     """Per contract and cut-off day: what it had done by then, and what it did in the next `horizon` days."""
     today = period.last - timedelta(days=horizon)
-    cutoffs = [today, *(today - timedelta(days=horizon, weeks=back) for back in range(TRAINING_WEEKS))]
+    cutoffs = [today, *(today - timedelta(days=back) for back in range(horizon, (today - period.first).days + 1, 7))]
     age, rows, seconds = F.datediff("cutoff", "day"), F.col("rows"), F.col("seconds")
     past, future = age >= 0, age.between(-horizon, -1)
 

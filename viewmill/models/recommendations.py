@@ -1,4 +1,4 @@
-"""Apps to recommend, from what contracts with the same favourites also use."""
+"""Apps to recommend, from what contracts with the same apps also use."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,37 +10,35 @@ from viewmill.operators.joins import lookup
 from viewmill.operators.running import with_row_number
 from viewmill.sources.workspace import materialize
 
-FAVOURITES = 3
-
 
 def recommend_apps(events: DataFrame, history: Period, count: int = 3) -> DataFrame:
     """For each contract, `count` apps of the history that it hasn't used, best first.
 
-    An app scores the share of a favourite's fans who use it, summed over the contract's favourites by
-    their weight. Apps that no such fan uses follow by popularity, so a list is short only if none remain.
+    An app scores the share of another app's fans who use it, summed over all of the contract's apps by their
+    weight. Apps that no such fan uses follow by popularity, so a list is short only if none remain.
     """
     contracts = materialize(tastes(events.where(timed_in(history))))
-    apps, rows = F.col("taste.app_name"), F.col("taste.rows")
-    all_rows = F.aggregate(rows, F.lit(0).cast("long"), lambda total, more: total + more)
+    all_rows = F.aggregate("taste.rows", F.lit(0).cast("long"), lambda total, more: total + more)
     favourites = (
-        contracts.withColumns({"used": apps, "all_rows": all_rows})
-        .select("contract", "used", "all_rows", F.inline(F.slice("taste", 1, FAVOURITES)))
+        contracts.select("contract", "taste", all_rows.alias("all_rows"))
+        .select("*", F.inline("taste"))
         .withColumn("weight", F.col("rows") / F.col("all_rows"))
-        .select("contract", "used", F.col("app_name").alias("favourite"), "weight")
+        .withColumnRenamed("app_name", "favourite")
     )
 
-    by_affinity = lookup(favourites, materialize(_affinities(favourites)), ["favourite"], "contract").select(
-        "contract", "used", "app_name", (F.col("weight") * F.col("affinity")).alias("score")
+    weights = favourites.select("contract", "favourite", "weight")
+    by_affinity = lookup(weights, materialize(_affinities(favourites)), ["favourite"], "contract").select(
+        "contract", "app_name", (F.col("weight") * F.col("affinity")).alias("score")
     )
     # Among this many of the most popular apps, at least `count` are unused.
-    place = F.explode(F.sequence(F.lit(1), F.size(apps) + count)).alias("place")
-    places = contracts.select("contract", apps.alias("used"), place)
+    places = contracts.select("contract", F.explode(F.sequence(F.lit(1), F.size("taste") + count)).alias("place"))
     by_popularity = lookup(places, materialize(_popularity(contracts)), ["place"], "contract")
+    used = contracts.select("contract", F.explode("taste.app_name").alias("app_name"))
     candidates = (
         by_affinity.unionByName(by_popularity, allowMissingColumns=True)
-        .where(~F.array_contains("used", F.col("app_name")))
         .groupBy("contract", "app_name")
         .agg(F.sum("score").cast("float").alias("score"), F.min("place").alias("place"))
+        .join(used, ["contract", "app_name"], "left_anti")
     )
     best_first = Window.partitionBy("contract").orderBy(F.desc("score"), F.asc_nulls_last("place"), "app_name")
     ranked = candidates.select("contract", F.row_number().over(best_first).alias("rank_no"), "app_name")
@@ -49,7 +47,7 @@ def recommend_apps(events: DataFrame, history: Period, count: int = 3) -> DataFr
 
 def _affinities(favourites: DataFrame) -> DataFrame:
     """The weighted share of each favourite's fans who use each app. All of them use the favourite itself."""
-    uses = favourites.select("favourite", "weight", F.explode("used").alias("app_name"))
+    uses = favourites.select("favourite", "weight", F.explode("taste.app_name").alias("app_name"))
     fans = uses.groupBy("favourite", "app_name").agg(F.sum("weight").alias("fans"))
     all_fans = F.max("fans").over(Window.partitionBy("favourite"))
     return fans.select("favourite", "app_name", (F.col("fans") / all_fans).alias("affinity"))
