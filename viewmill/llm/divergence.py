@@ -6,6 +6,7 @@ with one bin for all others. Shouting, markup debris and keyword lists stand out
 
 from collections import defaultdict
 from dataclasses import asdict, dataclass
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,10 +108,15 @@ def apply_quality_rules(
     def character_distance(counts: Column) -> Column:
         return F.array_min(F.transform(candidates, lambda each: jensen_shannon(counts, each["character_shares"])))
 
-    def word_distance(reference: Column) -> Column:
-        counts = _word_counts(all_words, reference["common_words"])
-        return let(counts, lambda bound: jensen_shannon(bound, reference["word_shares"]))
+    def word_distance(listing: Column) -> Column:
+        def distance_to(reference: Column) -> Column:
+            counts = _word_counts(listing, reference["common_words"], F.size(all_words))
+            return let(counts, lambda bound: jensen_shannon(bound, reference["word_shares"]))
 
+        return F.array_min(F.transform(candidates, distance_to))
+
+    common = sorted({word for reference in references for word in reference.common_words})
+    listed = F.array_join(F.filter(all_words, lambda word: word.isin(common)), "  ")
     counts = {
         "n_words": F.size(all_words),
         "word_chars": F.length(F.array_join(all_words, "")),
@@ -122,7 +128,7 @@ def apply_quality_rules(
         rows,
         **{name: count.cast("long") for name, count in counts.items()},
         character_distance=let(_character_counts(text), character_distance),
-        word_distance=F.array_min(F.transform(candidates, word_distance)),
+        word_distance=let(F.concat(F.lit(" "), listed, F.lit(" ")), word_distance),
     )
     n_words, word_bins = F.col("n_words"), max((len(reference.word_shares) for reference in references), default=1)
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -146,13 +152,24 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 
 
 def _character_counts(text: Column) -> Column:
-    counts = F.array(*(count_characters(text, members) for members in (*CHARACTER_CLASSES, SPACE)))
-    return _with_rest(counts, F.length(text))
+    """Small ASCII letters and spaces, the bulk of prose, are taken out first so that each class scans little."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+
+    def counts(rest: Column) -> Column:
+        classes = (count_characters(rest, members) for members in CHARACTER_CLASSES)
+        return F.array(*classes, spaces + count_characters(rest, SPACE))
+
+    return _with_rest(let(F.regexp_replace(text, "[a-z ]+", ""), counts), F.length(text))
+
+
+def _word_counts(listing: Column, common: Column, total: Column) -> Column:
+    """How often each common word is in a listing in which every word stands between spaces of its own."""
 
+    def count(word: Column) -> Column:
+        without = F.replace(listing, F.concat(F.lit(" "), word, F.lit(" ")))
+        return (F.octet_length(listing) - F.octet_length(without)) / (F.octet_length(word) + 2)
 
-def _word_counts(words: Column, common: Column) -> Column:
-    counts = F.transform(common, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
-    return _with_rest(counts, F.size(words))
+    return _with_rest(F.transform(common, count), total)
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
@@ -173,11 +190,23 @@ def _words_in_repeats(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = let(F.sort_array(numbered), repeated_starts)
-        return F.when(count_repeats(windows) > 0, let(starts, covered)).otherwise(0)
+    def numbered(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("window"), start.alias("start"))
+
+    windows = F.size(words) - REPEAT_WINDOW + 1
+    starts = let(F.sort_array(F.transform(F.sequence(F.lit(1), windows), numbered)), repeated_starts)
+    may_repeat = let(F.slice(_window_fingerprints(words), 1, windows), count_repeats) > 0
+    return F.when(windows < 2, 0).when(may_repeat, let(starts, covered)).otherwise(0)
+
+
+def _window_fingerprints(words: Column) -> Column:
+    """Numbers that are equal for equal windows. Most texts repeat none, and are spared the sorting of strings."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        def pair(one: Column, other: Column) -> Column:
+            return F.shiftleft(one, 4 * width).bitwiseXOR(other)
+
+        return let(hashes, lambda bound: F.zip_with(bound, F.slice(bound, width + 1, F.size(bound)), pair))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    widths = (2**step for step in range(REPEAT_WINDOW.bit_length() - 1))
+    return reduce(doubled, widths, F.transform(words, lambda word: F.crc32(word)))
