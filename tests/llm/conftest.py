@@ -4,6 +4,14 @@ from random import Random
 
 import pytest
 
+from viewmill.llm import census
+
+
+@pytest.fixture(autouse=True)
+def several_blocks(monkeypatch):
+    """Even a tiny corpus is dealt into blocks that have to learn about each other."""
+    monkeypatch.setattr(census, "MIN_BLOCK_BYTES", 1)
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(request):

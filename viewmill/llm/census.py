@@ -20,8 +20,9 @@ from viewmill.llm.tasks import SLICE_BYTES, run_bounds, shuffle_partitions, to_b
 
 MESSAGES = "bucket long, block long, payload binary"
 
-# A bucket is made for the windows of this much text.
-_BUCKET_BYTES = 8 << 20
+# Blocks shrink to keep all tasks busy, but no further than this: each sends a message to every bucket.
+MIN_BLOCK_BYTES = 512 << 10
+_BLOCKS_PER_BUCKET = 2
 _BLOCKS_PER_TASK = 8
 
 
@@ -40,8 +41,9 @@ class Corpus:
         rest = [F.struct(*carried).alias("rest")] if carried else []
         rows = with_library(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *rest)
         size, lowest, highest = rows.agg(F.sum(F.octet_length("text")), F.min("doc_id"), F.max("doc_id")).first()
-        blocks = max(ceil((size or 0) / SLICE_BYTES), 2 * shuffle_partitions(docs))
-        self.buckets = max(ceil((size or 0) / _BUCKET_BYTES), 2 * shuffle_partitions(docs))
+        size = size or 1
+        blocks = max(ceil(size / SLICE_BYTES), min(2 * shuffle_partitions(docs), ceil(size / MIN_BLOCK_BYTES)))
+        self.buckets = ceil(blocks / _BLOCKS_PER_BUCKET)
         # The narrowest type that holds every id and has its largest value to spare.
         self.id_type = np.dtype("<i4" if max(-(lowest or 0), highest or 0) < np.iinfo(np.int32).max else "<i8")
         self._tasks = max(ceil(blocks / _BLOCKS_PER_TASK), shuffle_partitions(docs))
