@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 from tokenizers import Tokenizer
 
-from viewmill.llm.tasks import from_binary, map_column, to_binary
+from viewmill.llm.tasks import from_binary, map_column, offsets_of, to_binary
 from viewmill.llm.tokens import ID, ChunkCache, share_tokenizer
 from viewmill.llm.words import Words
 
@@ -153,13 +153,14 @@ class Codec:
         self._around_special = re.compile(f"({longest_first or '(?!)'})").split
         texts = {token: text for text, token in (model["vocab"] | self._special).items()}
         self._texts = pa.array([texts[token] for token in range(len(texts))])
-        self._cache = ChunkCache(self._encode_chunks)
+        self._chunk_cache, self._word_cache = ChunkCache(self._encode_chunks), ChunkCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         words = Words(texts)
         words_and_gaps = to_binary(words.data, np.append(0, np.column_stack([words.starts, words.ends])))
-        return to_binary(*self._cache.encode(words_and_gaps.take(np.arange(1, 2 * len(words), 2)), words.offsets))
+        chunks = words_and_gaps.take(np.arange(1, 2 * len(words), 2))
+        return to_binary(*self._chunk_cache.encode(chunks, words.offsets))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each row of packed ids."""
@@ -169,18 +170,22 @@ class Codec:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._texts.take(ids)), " ")
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Chunks that differ only in case or punctuation have the same words, so those are remembered too."""
         split = [self._words(chunk) for chunk in chunks]
-        words = [word for word in set(chain.from_iterable(split)) if isinstance(word, str)]
-        tokens = dict(zip(words, self.merges.encode(words))) | {token: [token] for token in self._special.values()}
-        packed = {word: array("I", ids).tobytes() for word, ids in tokens.items()}
-        return [b"".join(map(packed.__getitem__, chunk)) for chunk in split]
+        words = pa.array(chain.from_iterable(split), pa.string())
+        return to_binary(*self._word_cache.encode(words, offsets_of([len(chunk) for chunk in split]))).to_pylist()
 
-    def _words(self, chunk: str) -> list[str | int]:
-        """The words that the model sees, with ids in place of special tokens."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ordinary = iter(self.merges.encode([word for word in words if word not in self._special]))
+        tokens = ([self._special[word]] if word in self._special else next(ordinary) for word in words)
+        return [array("I", ids).tobytes() for ids in tokens]
+
+    def _words(self, chunk: str) -> list[str]:
+        """The words that the model sees, and the special tokens between them."""
         words = []
         for part in self._around_special(chunk):
             if part in self._special:
-                words.append(self._special[part])
+                words.append(part)
             else:
                 words += [word for word, _ in self._split(self._normalise(part))]
         return words
