@@ -71,6 +71,7 @@ STATEMENTS = {
     analytics.segment_daily_history: analytics_sql.SEGMENT_DAILY_HISTORY,
     analytics.segment_mix_projection: analytics_sql.SEGMENT_MIX_PROJECTION,
     analytics.viewing_sessions: analytics_sql.VIEWING_SESSIONS,
+    analytics.session_app_flows: analytics_sql.SESSION_APP_FLOWS,
     analytics.hourly_watch_load: analytics_sql.HOURLY_WATCH_LOAD,
     analytics.peak_concurrent_devices: analytics_sql.PEAK_CONCURRENT_DEVICES,
     analytics.simultaneous_device_use: analytics_sql.SIMULTANEOUS_DEVICE_USE,

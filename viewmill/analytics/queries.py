@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.analytics import engagement, estimates, households, playback, segment_history, usage
+from viewmill.analytics import engagement, estimates, flows, households, playback, segment_history, usage
 from viewmill.functions.clock import Period
 from viewmill.sources.export import LOGGED, TODAY, Export, Sandbox
 
@@ -69,6 +69,11 @@ def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return playback.viewing_sessions(_events(spark, data_dir))
 
 
+def session_app_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With which app sessions start, to which they move next, and after which they end."""
+    return flows.session_app_flows(_events(spark, data_dir))
+
+
 def hourly_watch_load(spark: SparkSession, data_dir: str, period: Period = LOGGED) -> DataFrame:
     """Watch time per region, spread over the clock hours in which it played."""
     return playback.hourly_watch_load(_events(spark, data_dir), period)

@@ -165,6 +165,19 @@ SELECT contract, mac, min(began) AS session_start, max(ended) AS session_end, co
        sum(total_duration_sec)::BIGINT AS watch_sec, count(DISTINCT app_name) AS app_count
 FROM {_sessions(_VIEWINGS, "contract, mac", 30)} GROUP BY contract, mac, session"""
 
+SESSION_APP_FLOWS = f"""
+WITH placed AS (
+    SELECT contract, app_name, lead(app_name) OVER path AS next_app,
+           lag(began) OVER path IS NULL AS is_first, lead(began) OVER path IS NULL AS is_last
+    FROM {_sessions(_VIEWINGS, "contract, mac", 30)}
+    WINDOW path AS (PARTITION BY contract, mac, session ORDER BY began, ended, app_name NULLS FIRST)),
+moves AS (
+    SELECT contract, 'entry' AS kind, NULL AS from_app, app_name AS to_app FROM placed WHERE is_first
+    UNION ALL SELECT contract, if(is_last, 'exit', 'next'), app_name, next_app FROM placed)
+SELECT kind, from_app, to_app, count(*) AS moves, count(DISTINCT contract) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY kind = 'entry', from_app) AS share
+FROM moves GROUP BY kind, from_app, to_app"""
+
 HOURLY_WATCH_LOAD = f"""
 SELECT region, hour_start, count(*) AS viewings,
        sum(epoch_us(least(ended, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(began, hour_start)))

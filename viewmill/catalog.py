@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from viewmill.analytics import engagement, estimates, households, playback, segment_history, usage
+from viewmill.analytics import engagement, estimates, flows, households, playback, segment_history, usage
 from viewmill.dashboard import charts, scorecards
 from viewmill.functions.clock import Period
 from viewmill.models import anomalies, clusters, demand, lifetime, outlook, recommendations, tastes
@@ -77,6 +77,7 @@ REPORTS: dict[str, Report] = {
     "segment_daily_history": _of_period(segment_history.segment_daily_history),
     "segment_mix_projection": _of_today(segment_history.segment_mix_projection),
     "viewing_sessions": _of_silver(playback.viewing_sessions),
+    "session_app_flows": _of_silver(flows.session_app_flows),
     "hourly_watch_load": _of_period(playback.hourly_watch_load),
     "peak_concurrent_devices": _of_period(playback.peak_concurrent_devices),
     "simultaneous_device_use": _of_silver(playback.simultaneous_device_use),
