@@ -67,10 +67,10 @@ def test_expired_folders_are_listed_but_not_deleted(filled_lake, capsys):
 
 def test_a_streamed_refresh_reads_each_file_once(lake):
     upload(lake, "20250910/120000.json", document("a"))
-    run(lake, "streamed-refresh", "--search-days", 2)
+    run(lake, "streamed-refresh")
     upload(lake, "20250910/120000.json", document("in a file that was already read"))
     upload(lake, "20250910/120500.json", document("a"), document("late", "2025-08-01T00:00:00"))
-    run(lake, "streamed-refresh", "--search-days", 2)
+    run(lake, "streamed-refresh")
     assert column(lake.silver.read(), "event_id") == ["a", "late"]
     assert rows(lake.gold.read(), "frequency", "active_days") == [(2, 2)]
 

@@ -106,13 +106,16 @@ def test_a_sweep_brings_in_what_the_allowance_hid_and_an_upsert_carries_it_to_go
     assert rows(lake.gold.read(), "frequency", "active_days") == [(3, 2)]
 
 
-def test_a_bounded_search_finds_near_ids_and_reads_no_far_day(spark, lake):
-    stored = [event("2025-09-08", event_id="near"), event(None, event_id="undated"), event("2025-09-07")]
-    lake.silver.append(silver(spark, stored))
+def test_an_id_resent_months_later_is_refused(spark, lake):
+    lake.silver.append(silver(spark, [event("2025-03-01", event_id="far"), event(None, event_id="undated")]))
+    upload(lake, "20250910/120500.json", *map(document, ["far", "undated", "new"]))
+    assert [silver_jobs.load_increment(lake, NOW).appended_rows for _ in range(2)] == [1, 0]
+
+
+def test_a_window_of_gold_reads_no_earlier_day(spark, lake):
+    lake.silver.append(silver(spark, map(event, ["2025-09-07", "2025-09-08", "2025-09-10", None])))
     # Deliberately corrupted, so that any read of this day fails.
     lake.silver.folder_of(date(2025, 9, 7)).write_text("broken.parquet", "not Parquet")
-    upload(lake, "20250910/120500.json", *map(document, ["near", "undated", "new"]))
-    assert [silver_jobs.load_increment(lake, NOW, search_days=2).appended_rows for _ in range(2)] == [1, 0]
     assert gold.build_window(lake, TODAY, days=3).silver_rows == 2
 
 

@@ -50,12 +50,12 @@ def full_refresh(lake: Lake, args: Arguments) -> None:
 
 def incremental_refresh(lake: Lake, args: Arguments) -> None:
     """Append new events to silver, then rebuild all-history gold if there were any."""
-    refresh.refresh_increment(lake, args.now, args.search_days)
+    refresh.refresh_increment(lake, args.now)
 
 
 def streamed_refresh(lake: Lake, args: Arguments) -> None:
     """Load the files that landed since the last run, then add the new events to all-history gold."""
-    SilverStream(lake.streams / "silver", lake.silver, args.search_days).follow(lake).awaitTermination()
+    SilverStream(lake.streams / "silver", lake.silver).follow(lake).awaitTermination()
     publish_streamed_gold(lake, args.now.date())
 
 
@@ -66,7 +66,7 @@ def silver_full(lake: Lake, args: Arguments) -> None:
 
 def silver_incremental(lake: Lake, args: Arguments) -> None:
     """Append the events since the marker to silver."""
-    silver.load_increment(lake, args.now, args.search_days)
+    silver.load_increment(lake, args.now)
 
 
 def silver_sweep(lake: Lake, args: Arguments) -> None:
@@ -205,9 +205,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in (full_refresh, silver_full, gold_full, silver_sweep, summarise):
         add(run, WINDOW_DAYS)
-    for run in (incremental_refresh, streamed_refresh, silver_incremental):
-        add(run).add_argument("--search-days", type=int, help="look for known ids only this near; default: everywhere")
-    for run in (gold_incremental, gold_upsert, compact, add_player_fields):
+    for run in (incremental_refresh, streamed_refresh, silver_incremental, gold_incremental, gold_upsert):
+        add(run)
+    for run in (compact, add_player_fields):
         add(run)
     add(expired, WINDOW_DAYS).add_argument("--keep-versions", type=int, default=3, help="of gold")
     add(quarantine, WINDOW_DAYS, table=True)

@@ -16,7 +16,7 @@ from viewmill.operators.passes import Tally, cached
 from viewmill.schemas import BIGINT, EVENT, TIMESTAMP, record
 from viewmill.sources.lake import Lake
 from viewmill.sources.progress import BRONZE_TO_SILVER, LATENESS_ALLOWANCE
-from viewmill.sources.tables import DayTable, distinct_days
+from viewmill.sources.tables import DayTable
 
 WINDOW_DAYS = 7
 
@@ -79,12 +79,11 @@ def load_window(lake: Lake, today: date, days: int = WINDOW_DAYS) -> SilverLoad:
     return report
 
 
-def load_increment(lake: Lake, now: datetime, search_days: int | None = None) -> SilverIncrement:
+def load_increment(lake: Lake, now: datetime) -> SilverIncrement:
     """Append the events timed after the marker less the lateness allowance, then advance the marker.
 
-    The overlap is read again by every run, but only ids that silver lacks are appended; `append_unseen`
-    explains `search_days`. The marker stops at `now`, so one box with a clock in the future can't make
-    later runs skip everybody else's events.
+    The overlap is read again by every run, but only ids that silver lacks are appended. The marker stops
+    at `now`, so one box with a clock in the future can't make later runs skip everybody else's events.
     """
     now = as_utc(now)
     marker = lake.markers.load(BRONZE_TO_SILVER, now)
@@ -97,7 +96,7 @@ def load_increment(lake: Lake, now: datetime, search_days: int | None = None) ->
     with cached(clean_events(seen.rows.where(recent), *extra)) as clean:
         capped_time = F.unix_micros(F.least("event_time", F.lit(now)))
         clean_rows, reached = clean.agg(F.count("*"), F.max(capped_time)).first()
-        appended_rows = append_unseen(lake.silver, clean, now, search_days) if clean_rows else 0
+        appended_rows = append_unseen(lake.silver, clean, now) if clean_rows else 0
     if clean_rows:
         marker = max(marker, from_micros(reached))
         lake.markers.save(BRONZE_TO_SILVER, marker)
@@ -133,17 +132,12 @@ def append_lines(silver: DayTable, lines: DataFrame, ingested_at: datetime | Non
         return append_unseen(silver, clean, ingested_at)
 
 
-def append_unseen(
-    silver: DayTable, events: DataFrame, ingested_at: datetime | None = None, search_days: int | None = None
-) -> int:
+def append_unseen(silver: DayTable, events: DataFrame, ingested_at: datetime | None = None) -> int:
     """Append those of some cached, clean events whose id is nowhere in silver; return how many.
 
-    An event can come again with another time, so the id column of all days is scanned. With `search_days`
-    only the days that near to the events' own are, and the cost no longer grows with history. Reruns still
-    add nothing, but an event whose time was revised by more than that stays double until a compaction.
+    An event can come again with another time, so the ids of all days are searched.
     """
-    history = silver.read() if search_days is None else silver.read_near(distinct_days(events), search_days)
-    return silver.append(stamped(unseen(events, history, ["event_id"]), ingested_at)).rows
+    return silver.append(stamped(unseen(events, silver.read(), ["event_id"]), ingested_at)).rows
 
 
 def add_player_fields(silver: DayTable) -> None:

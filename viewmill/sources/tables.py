@@ -98,11 +98,6 @@ class DayTable:
         """The rows dated `first` or later."""
         return self.read(lambda day: day is not None and day >= first)
 
-    def read_near(self, days: set[date | None], distance: int) -> DataFrame:
-        """The undated rows, and those at most `distance` days from one of `days`."""
-        dated = days - {None}
-        return self.read(lambda day: day is None or any(abs(day - other).days <= distance for other in dated))
-
     def files(self) -> set[str]:
         """The data files. An append only adds some, so two listings tell what it wrote."""
         return set(self.folder.find("date_partition=*/*.parquet"))
