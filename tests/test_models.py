@@ -210,10 +210,19 @@ def test_lifetime_value_foresees_held_out_weeks(spark, sample):
     assert both.future_watch_sec.sum() == pytest.approx(both.later_sec.sum(), rel=0.2)
 
 
+def test_lifetime_watch_time_follows_the_median_week_however_long_that_is(spark):
+    weeks = zip(["2025-08-15", "2025-08-22", "2025-08-29"], [100_000, 200_000, 2_000_000_000])
+    events = [event(day, total_duration_sec=seconds) for day, seconds in weeks] + [event(None, contract="untimed")]
+    result = lifetime.lifetime_value(silver(spark, events), LOGGED)
+    weekly = result.selectExpr("contract", "round(future_watch_sec / active_weeks)")
+    assert rows(weekly) == [("C1", 200_000), ("untimed", 60)]
+
+
 def test_lifetime_values_are_consistent(fitted, data_dir):
     result = rows(fitted(queries.customer_lifetime_value, data_dir))
-    assert [row[:1] for row in result] == rows(run_sql(data_dir, f"SELECT DISTINCT contract FROM {sql.LOGGED}"))
-    for _, alive, remaining_weeks, active_weeks, seconds in result:
+    assert [row[:1] for row in result] == rows(run_sql(data_dir, "SELECT DISTINCT contract FROM silver_events"))
+    for _, alive, remaining_weeks, active_weeks, seconds, lifetime_weeks in result:
+        assert remaining_weeks <= lifetime_weeks
         assert 0 <= active_weeks <= remaining_weeks <= 52 * alive <= 52
         assert seconds >= 0
 

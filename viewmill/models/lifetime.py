@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.analytics.engagement import dated_in
-from viewmill.functions.clock import DAY, SECOND, Period
+from viewmill.functions.clock import Period, utc_date
 from viewmill.sources.workspace import materialize
 
 WATCH_CHANCES = np.linspace(0.05, 0.99, 12)
@@ -24,33 +23,40 @@ _PATTERN = ["repeat_weeks", "last_week", "observed_weeks"]
 
 
 def lifetime_value(events: DataFrame, period: Period, horizon_weeks: int = 52) -> DataFrame:
-    """Per contract: the chance that it is still a customer, and what to expect over `horizon_weeks`.
+    """For every contract: the chance that it is still a customer, and what to expect over `horizon_weeks`.
 
-    `remaining_weeks` is how long it will stay, `active_weeks` in how many it will watch, and
-    `future_watch_sec` for how long. Contracts are reduced to counts per pattern of weeks, whose number
-    depends only on the period's length, and the model is fitted to those.
+    `remaining_weeks` is how long it will stay, `active_weeks` in how many it will watch, and `future_watch_sec`
+    for how long; `lifetime_weeks` is how long it will stay without a horizon. Watch time goes by the contract's
+    median week, so a box that was once left running for years doesn't set it.
+
+    The forecast is made at the period's end. A viewing that is untimed, or timed before the period or after its own
+    load, counts when it was loaded. Contracts first seen later get a newcomer's outlook and the typical week.
+    The model is fitted to counts per pattern of weeks, whose number depends only on the length of history.
     """
-    weeks_ago = F.floor(F.datediff(F.lit(period.last), "day") / 7)
-    # A box that was left running for years mustn't set a contract's value.
-    seconds = F.least("total_duration_sec", F.lit(DAY // SECOND))
+    trusted = F.col("event_time").between(period.start, F.col("ingested_at"))
+    day = utc_date(F.when(trusted, F.col("event_time")).otherwise(F.col("ingested_at")))
+    weeks_ago = F.when(day <= period.last, F.floor(F.datediff(F.lit(period.last), day) / 7))
+    weeks = events.groupBy("contract", weeks_ago.alias("weeks_ago")).agg(F.sum("total_duration_sec").alias("seconds"))
     contracts = materialize(
-        dated_in(events, period)
-        .groupBy("contract")
+        weeks.groupBy("contract")
         .agg(
-            (F.count_distinct(weeks_ago) - 1).alias("repeat_weeks"),
-            (F.max(weeks_ago) - F.min(weeks_ago)).alias("last_week"),
-            F.max(weeks_ago).alias("observed_weeks"),
-            (F.sum(seconds) / F.count_distinct(weeks_ago)).alias("weekly_sec"),
+            F.greatest(F.count("weeks_ago") - 1, F.lit(0)).alias("repeat_weeks"),
+            (F.max("weeks_ago") - F.min("weeks_ago")).alias("last_week"),
+            F.max("weeks_ago").alias("observed_weeks"),
+            F.median(F.when(F.col("weeks_ago").isNotNull(), F.col("seconds"))).alias("weekly_sec"),
         )
+        .fillna(0, _PATTERN)
     )
-    patterns = contracts.groupBy(_PATTERN).count().toArrow()
+    patterns = contracts.groupBy(_PATTERN).agg(F.count("weekly_sec").alias("count")).toArrow()
     outlook = events.sparkSession.createDataFrame(_outlook(patterns, horizon_weeks))
+    typical_week = contracts.agg(F.percentile_approx("weekly_sec", 0.5)).scalar()
     return contracts.join(outlook, _PATTERN).select(
         "contract",
         "alive_probability",
         "remaining_weeks",
         "active_weeks",
-        (F.col("active_weeks") * F.col("weekly_sec")).alias("future_watch_sec"),
+        (F.col("active_weeks") * F.coalesce("weekly_sec", typical_week, F.lit(0))).alias("future_watch_sec"),
+        "lifetime_weeks",
     )
 
 
@@ -78,6 +84,7 @@ def _outlook(patterns: pa.Table, horizon_weeks: int) -> pa.Table:
             **{name: patterns[name] for name in _PATTERN},
             "alive_probability": np.minimum(still_there.sum(axis=1), 1),
             "remaining_weeks": still_there @ weeks_left,
+            "lifetime_weeks": still_there @ (stay / quits),
             "active_weeks": still_there @ (weeks_left * watch),
         }
     )
