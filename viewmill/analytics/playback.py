@@ -92,9 +92,10 @@ def hourly_watch_load(events: DataFrame, period: Period) -> DataFrame:
 def peak_concurrent_devices(events: DataFrame, period: Period) -> DataFrame:
     """Per region and day, the most boxes that play at one instant, and the first instant at which they do."""
     viewings = intervals.clipped(intervals.playing(events), period)
-    # Cutting at midnight gives each day an instant that counts what is carried over into it.
-    midnights = range(to_micros(period.start) // HOUR, to_micros(period.end) // HOUR, 24)
-    rises = intervals.concurrency(viewings, "region", _BOX, midnights).where(F.col("change") > 0)
+    # A probe at midnight gives each day an instant that counts what is carried over into it.
+    midnights = range(to_micros(period.start), to_micros(period.end), DAY)
+    steps = intervals.concurrency(viewings, "region", _BOX, midnights)
+    rises = steps.where((F.col("change") >= 0) & (F.col("level") > 0))
     day = utc_date(F.timestamp_micros("instant")).alias("day")
     # Highest level first, then earliest instant. Unlike a struct, a number needs no sort to be aggregated.
     merit = F.col("level").cast("decimal(19, 0)") * DAY - F.col("instant")
@@ -107,7 +108,7 @@ def simultaneous_device_use(events: DataFrame) -> DataFrame:
     """Contracts that ever play on two boxes at once: on how many at most, for how long, and from when."""
     after, before = F.col("level"), F.col("level") - F.col("change")
     # Shared time is the sum of the instants at which sharing stops, less those at which it starts.
-    signed_instant = F.when(F.least(before, after) == 1, -F.col("change") * F.col("instant"))
+    signed_instant = F.when(before <= 1, -F.col("instant")).when(after <= 1, F.col("instant"))
     return (
         intervals.concurrency(intervals.playing(events.where(has_device())), "contract", ["mac"])
         .where(F.greatest(before, after) > 1)

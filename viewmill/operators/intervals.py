@@ -3,15 +3,18 @@
 An interval is a row with `start` and `end` in epoch microseconds, its end excluded.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import HOUR, SECOND, Period, floor_div, to_micros
+from viewmill.functions.clock import SECOND, Period, floor_div, to_micros
 from viewmill.functions.conditions import has_duration
+from viewmill.operators.joins import Reduction
+from viewmill.operators.running import with_preceding
+from viewmill.sources.workspace import materialize
 
 # Time is cut into this many blocks per shuffle partition, so that even a single key keeps all tasks busy.
 BLOCKS_PER_TASK = 4
@@ -33,61 +36,43 @@ def clipped(intervals: DataFrame, period: Period) -> DataFrame:
     return intervals.withColumns(inside).where(F.col("start") < F.col("end"))
 
 
-def concurrency(intervals: DataFrame, group: str, member: Sequence[str], cut_hours: Iterable[int] = ()) -> DataFrame:
+def concurrency(intervals: DataFrame, group: str, member: Sequence[str], probes: Sequence[int] = ()) -> DataFrame:
     """How many distinct members of each group have an open interval, step by step through time.
 
-    Each row is a `change` of one at an `instant`, with the `level` that it leaves. Of equal instants the
-    ends come first, so intervals that only touch never raise the level. At each of `cut_hours`, counted
-    from the epoch, whatever is open ends and starts again. Intervals must last a second or more.
+    Each row is a `change` at an `instant`, with the `level` that it leaves. An instant has one row for all its ends
+    and then one for all its starts, so intervals that only touch never raise the level. At each of the instants in
+    `probes` every group has a row of starts, if only of none. Intervals must last a second or more.
 
-    Time is cut into blocks that are swept apart from each other, so a hot group is shared by many tasks.
+    Only an interval's two ends are swept, in blocks of equally many, so even one hour of one group is shared by
+    many tasks and a long interval costs no more than a short one.
     """
     start, end = F.col("start"), F.col("end")
     # A member's intervals that start in the same second overlap for certain. Merging those first takes
     # floods of copies out before the shuffle.
-    merged = intervals.groupBy(group, *member, floor_div(start, SECOND).alias("_second")).agg(
-        F.min(start).alias("start"), F.max(end).alias("end")
-    )
-    pieces = _cut(merged.drop("_second"), {*_balanced_hours(intervals), *cut_hours}).repartition(group, "block")
-
-    # Each piece keeps only what lies beyond its member's earlier pieces, so a member never counts twice.
-    earlier = _window(group, "block", *member).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-    disjoint = pieces.withColumn("start", F.greatest(start, F.max(end).over(earlier))).where(start < end)
-    steps = disjoint.select(group, "block", _steps("instant", start, end))
-    so_far = _window(group, "block").orderBy("instant", "change").rowsBetween(Window.unboundedPreceding, 0)
-    return steps.withColumn("level", F.sum("change").over(so_far)).drop("block")
-
-
-def _balanced_hours(intervals: DataFrame) -> list[int]:
-    """Hours that part time into blocks with about equally many starts. The cluster's size sets how many."""
-    blocks = BLOCKS_PER_TASK * int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hours = intervals.groupBy(floor_div(F.col("start"), HOUR).alias("hour")).count()
-    # These windows see one row per hour of the calendar.
-    so_far = Window.orderBy("hour")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    block = F.floor(blocks * (F.sum("count").over(so_far) / F.sum("count").over(overall)))
-    return [hour for _, hour in hours.withColumn("block", block).groupBy("block").min("hour").collect()]
-
-
-def _cut(intervals: DataFrame, hours: set[int]) -> DataFrame:
-    """Intervals cut into pieces where some hours begin; `block` numbers the stretches between the cuts."""
-    cuts = sorted(hours or {0})
-    spanned = {"_first_hour": floor_div(F.col("start"), HOUR), "_last_hour": floor_div(F.col("end") - 1, HOUR)}
-    locator = Bucketizer(
-        splitsArray=[[-np.inf, *cuts, np.inf]] * 2, inputCols=list(spanned), outputCols=["_first", "_last"]
-    )
-    located = locator.transform(intervals.withColumns(spanned))
-    blocks = F.explode(F.sequence(F.col("_first").cast("int"), F.col("_last").cast("int")))
-
-    # The first block has no edge before it and the last none after it; greatest and least skip those nulls.
-    edges, block = F.lit(np.array(cuts, dtype=np.int64) * HOUR), F.col("block")
-    piece = {"start": F.greatest("start", F.get(edges, block - 1)), "end": F.least("end", F.get(edges, block))}
-    return located.select(*intervals.columns, blocks.alias("block")).withColumns(piece)
-
-
-def _window(*keys: str) -> WindowSpec:
-    # A sort compares whole rows only where its first key ties, so that key should tell the groups apart.
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    by_second = intervals.groupBy(group, *member, floor_div(start, SECOND).alias("_second"))
+    merged = materialize(by_second.agg(F.min(start).alias("start"), F.max(end).alias("end")).drop("_second"))
+
+    # Each interval keeps only what lies beyond its member's earlier ones, so a member never counts twice.
+    reached = _sweep(merged, [group, *member], "start", reach=(F.max, "end"))
+    disjoint = reached.withColumn("start", F.greatest(start, "reach")).where(start < end)
+    steps = disjoint.select(group, _steps("instant", start, end))
+    if probes:
+        instants = F.explode(F.lit(np.array(probes, dtype=np.int64)))
+        steps = steps.union(merged.select(group).distinct().select(group, instants, F.lit(0)))
+
+    turn = 2 * F.col("instant") + (F.col("change") >= 0).cast("long")
+    netted = materialize(steps.groupBy(group, "instant", turn.alias("turn")).agg(F.sum("change").alias("change")))
+    swept = _sweep(netted, [group], "turn", before=(F.sum, "change"))
+    return swept.select(group, "instant", "change", (F.zeroifnull("before") + F.col("change")).alias("level"))
+
+
+def _sweep(stored: DataFrame, keys: Sequence[str], order: str, **measures: Reduction) -> DataFrame:
+    """`with_preceding` over blocks that hold about equally many rows. The cluster's size sets how many there are."""
+    blocks = BLOCKS_PER_TASK * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fractions = F.lit(np.linspace(0, 1, blocks + 1))
+    cuts = stored.agg(F.percentile_approx(F.col(order).cast("double"), fractions)).first()[0] or [0.0]
+    locator = Bucketizer(splits=[-np.inf, *sorted(set(cuts)), np.inf], inputCol=order, outputCol="block")
+    return with_preceding(locator.transform(stored), keys, order, F.col("block").cast("int"), **measures).drop("block")
 
 
 def spans_per_day(spans: DataFrame, key: str, period: Period) -> DataFrame:
