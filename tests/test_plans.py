@@ -14,6 +14,7 @@ from viewmill.operators.cleaning import typed_lines
 from viewmill.operators.running import with_preceding
 from viewmill.plans.silver import clean_events
 from viewmill.sources.export import LOGGED, TODAY, Export
+from viewmill.sources.known_ids import known_ids
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,27 @@ def test_one_key_with_all_rows_is_shared_by_many_tasks(spark, settings, operator
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     start = F.col("id") * MINUTE
     result = operator(spark.range(20_000).withColumns({"key": F.col("id") % 1, "start": start, "end": start + HOUR}))
+    assert_spread(result)
+
+
+def test_one_hour_of_one_key_is_shared_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    start = F.col("id") * (HOUR // 20_000)
+    viewings = spark.range(20_000).withColumns({"key": F.col("id") % 1, "start": start, "end": start + 100 * HOUR})
+    steps = intervals.concurrency(viewings, "key", ["id"])
+    assert_spread(steps)
+    assert tuple(steps.agg(F.count("*"), F.max("level")).first()) == (40_000, 20_000)
+
+
+def test_known_ids_reach_the_join_without_a_shuffle(spark, lake, export):
+    lake.silver.append(silver(spark, [event()]))
+    with known_ids(spark, lake.silver) as index:
+        text = plan(index.unseen(export.backfill_docs().select(F.col("_id").alias("event_id"))))
+    stored_key = re.search(r"Output \[1\]: \[(id_key#\d+)\]\nBatched: true\nBucketed: true", text)[1]
+    assert "SortMergeJoin" in text and f"hashpartitioning({stored_key}," not in text
+
+
+def assert_spread(result):
     # Hashing every column keeps the optimiser from dropping the work that is to be spread.
     placed = result.select(F.spark_partition_id().alias("task"), F.xxhash64(*result.columns).alias("content"))
     sizes = column(placed.groupBy("task").agg(F.count("*").alias("rows"), F.max("content")), "rows")

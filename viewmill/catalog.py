@@ -8,7 +8,7 @@ from viewmill.analytics import engagement, estimates, flows, households, playbac
 from viewmill.dashboard import charts, scorecards
 from viewmill.functions.clock import Period
 from viewmill.models import anomalies, clusters, demand, lifetime, outlook, recommendations, tastes
-from viewmill.plans import gold, silver, summaries
+from viewmill.plans import gold, maintenance, silver, summaries
 from viewmill.quality import drift, feed, senders
 from viewmill.quality import silver as silver_health
 from viewmill.sources.lake import Lake
@@ -76,6 +76,7 @@ REPORTS: dict[str, Report] = {
     "segment_transitions": _of_today(segment_history.segment_transitions),
     "segment_daily_history": _of_period(segment_history.segment_daily_history),
     "segment_mix_projection": _of_today(segment_history.segment_mix_projection),
+    "storage_inventory": lambda lake, period: maintenance.inventory(lake),
     "viewing_sessions": _of_silver(playback.viewing_sessions),
     "session_app_flows": _of_silver(flows.session_app_flows),
     "hourly_watch_load": _of_period(playback.hourly_watch_load),

@@ -1,6 +1,8 @@
 """The dashboard over the all-history gold of an export."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from viewmill.dashboard import charts, scorecards, views
 from viewmill.functions.clock import Period
 from viewmill.operators import rfm
+from viewmill.plans.drills import as_lines_land
 from viewmill.plans.gold import publish_gold
+from viewmill.plans.refresh import refresh_increment
 from viewmill.plans.silver import WINDOW_DAYS
-from viewmill.sources.export import TODAY, Export, Sandbox
+from viewmill.sources.export import FEED_NOW, SILVER_NOW, TODAY, Export, Sandbox
 from viewmill.sources.lake import Lake
 
 SEGMENT_REACH_SQL = f"""
@@ -23,6 +27,20 @@ FROM {views.VIEW}
 GROUP BY rfm_segment
 """
 
+LIVE_TOTALS_SQL = """
+SELECT region, rfm_segment,
+       count(*) AS customers,
+       sum(frequency) AS events,
+       sum(total_duration_sec) AS total_duration_sec,
+       max(last_seen) AS last_seen,
+       (SELECT count(DISTINCT contract) FROM IDENTIFIER(:view)) AS total_customers
+FROM IDENTIFIER(:view)
+GROUP BY region, rfm_segment
+"""
+
+# A catch-up, the turn five minutes after it, and another catch-up.
+REFRESH_TIMES = (datetime(2025, 9, 4, 19, 57, tzinfo=UTC), datetime(2025, 9, 4, 20, 2, tzinfo=UTC), FEED_NOW)
+
 
 def gold_serving_view(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Everything that a SQL user sees in `customer_rfm_view`."""
@@ -36,6 +54,27 @@ def gold_adhoc_sql(
     return views.run_sql(_lake_with_gold(spark, data_dir, today), statement)
 
 
+def live_dashboard_refresh(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = REFRESH_TIMES
+) -> DataFrame:
+    """Totals per region and segment as one reader of the catalog's view sees them, first and after each refresh."""
+    sandbox = Sandbox(spark, data_dir).with_silver().with_markers()
+    lake = sandbox.lake
+    publish_gold(lake, lake.silver.read(), TODAY)
+    with sandbox.workspace.database() as database:
+        views.register_in_catalog(lake, database)
+
+        def reading(now: datetime) -> DataFrame:
+            totals = spark.sql(LIVE_TOTALS_SQL, {"view": f"{database}.{views.VIEW}"})
+            return sandbox.workspace.save(totals.select(F.lit(now).alias("run_at"), "*"))
+
+        readings = [reading(SILVER_NOW)]
+        for now in as_lines_land(lake, sandbox.export.bronze_lines(), run_times):
+            refresh_increment(lake, now)
+            readings.append(reading(now))
+    return reduce(DataFrame.unionByName, readings)
+
+
 def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline: how many contracts gold has."""
     return charts.total_customers(rfm.summarise(_events(spark, data_dir)))

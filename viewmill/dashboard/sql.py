@@ -1,6 +1,7 @@
 """What the dashboard shows, in DuckDB SQL."""
 
-from viewmill.operators.sql import ALL_HISTORY_GOLD, SILVER
+from viewmill.operators.sql import ALL_HISTORY_GOLD, SILVER, gold, utc
+from viewmill.plans.sql import loop
 
 SERVED_GOLD = f"SELECT * FROM {ALL_HISTORY_GOLD}"
 
@@ -76,3 +77,34 @@ SELECT contract, region, recency_days, frequency, total_duration_sec,
        {_score("frequency")} AS f_score,
        {_score("total_duration_sec")} AS m_score
 FROM {ALL_HISTORY_GOLD} WHERE last_seen IS NOT NULL"""
+
+_REFRESH_TIMES = ("2025-09-04 19:57:00", "2025-09-04 20:02:00", "2025-09-10 23:59:00")
+
+
+def _refreshed(number: int, now: str) -> str:
+    """Gold and its marker after one refresh, which skips gold unless silver has an event after the marker."""
+    stored = f"(FROM reached_{number - 1})"
+    return f"""
+newer_{number} AS MATERIALIZED (
+    FROM silver_{number} WHERE event_time > coalesce({stored}, TIMESTAMP '{now}' - INTERVAL 2 DAY)),
+reached_{number} AS MATERIALIZED (
+    SELECT coalesce(max(least(event_time, TIMESTAMP '{now}')), {stored}) FROM newer_{number}),
+gold_{number} AS MATERIALIZED (
+    FROM {gold(f"silver_{number}", now[:10])} WHERE EXISTS (FROM newer_{number})
+    UNION ALL FROM gold_{number - 1} WHERE NOT EXISTS (FROM newer_{number}))"""
+
+
+def _reading(number: int, now: str) -> str:
+    return f"""
+SELECT TIMESTAMP '{now}' AS run_at, region, rfm_segment, count(*) AS customers, sum(frequency)::BIGINT AS events,
+       sum(total_duration_sec)::BIGINT AS total_duration_sec, max(last_seen) AS last_seen,
+       (SELECT count(DISTINCT contract) FROM gold_{number}) AS total_customers
+FROM gold_{number} GROUP BY region, rfm_segment"""
+
+
+LIVE_READINGS = f"""
+WITH {loop(_REFRESH_TIMES)},
+gold_0 AS MATERIALIZED {ALL_HISTORY_GOLD},
+reached_0 AS (SELECT {utc("last_processed")} FROM job_markers WHERE job_name = 'silver_to_gold'),
+{",".join(_refreshed(number, now) for number, now in enumerate(_REFRESH_TIMES, 1))}
+{" UNION ALL ".join(_reading(number, now) for number, now in enumerate(("2025-08-31 23:59:00", *_REFRESH_TIMES)))}"""

@@ -30,17 +30,13 @@ def register_views(lake: Lake, today: date | None = None) -> None:
 
 
 def register_in_catalog(lake: Lake, database: str) -> None:
-    """Point an external table and its view, in an existing database, at the latest gold.
+    """Serve gold as an external table and its view, in an existing database.
 
-    This is for other sessions and engines that share the metastore; run it after each build.
+    This is for other sessions and engines that share the metastore. Run it once: every later build moves the table.
     """
     prefix = "`" + database.replace("`", "``") + "`"
     table, view = f"{prefix}.{TABLE}", f"{prefix}.{VIEW}"
-    location = lake.gold.folder_of(lake.gold.latest()).path
-    if lake.spark.catalog.tableExists(table):
-        lake.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
-    else:
-        lake.spark.catalog.createTable(table, location, "parquet", GOLD)
+    lake.gold.serve_as(table)
     lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {_VIEW_COLUMNS} FROM {table}")
 
 

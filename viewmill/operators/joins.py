@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 << 20
 SALTS = 1024
 
-# The most 64-bit words in a filter of keys. Ten million keys let about one other row in a hundred through.
-FILTER_WORDS = 1 << 21
-
 # What a row costs in a broadcast hash table beside its text: per row, and per column.
 _ROW_BYTES = 48
 _COLUMN_BYTES = 16
 
+# The most 64-bit words that a filter of keys can have and still be broadcast.
+# Four million keys let about one other row in a hundred through.
+FILTER_WORDS = BROADCAST_LIMIT_BYTES // (_ROW_BYTES + 2 * _COLUMN_BYTES)
+
 # An aggregate that can be applied to its own results (sum, min or max), and the column that it reads.
 Reduction = tuple[Callable[[str], Column], str]
 
@@ -46,12 +47,24 @@ def likely_having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bits each within one word, so the broadcast has at most `FILTER_WORDS` rows however many keys there
     are. More keys only let more rows through. Rows with equal keys pass or fail together.
     """
+    return _sifted(rows, keys, "left_semi")
+
+
+def around_keys(rows: DataFrame, keys: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a `step` that changes only rows with one of some stored `keys`, sending most others around its shuffle.
+
+    Columns that the step adds are null in the rows that went around it.
+    """
+    return step(likely_having_keys(rows, keys)).unionByName(_sifted(rows, keys, "left_anti"), allowMissingColumns=True)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     fingerprint = f"xxhash64(`{'`, `'.join(keys.columns)}`)"
     word = F.expr(f"pmod({fingerprint} >> 18, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({fingerprint} >> {shift}) & 63))" for shift in (0, 6, 12)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def unseen(increment: DataFrame, history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

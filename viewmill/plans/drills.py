@@ -1,6 +1,6 @@
 """Drills that show, in a sandbox, how the incremental loop gets through outages and crashes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from copy import copy
 from dataclasses import dataclass
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.plans.refresh import refresh_increment
-from viewmill.plans.silver import load_increment
 from viewmill.sources.lake import Lake
 from viewmill.sources.progress import Markers
 
@@ -37,9 +36,9 @@ def refresh_until_marker(lake: Lake, now: datetime, job: str) -> None:
         refresh_increment(doomed, now)
 
 
-def load_as_lines_land(lake: Lake, lines: DataFrame, run_times: Iterable[datetime]) -> None:
-    """Run the incremental silver load at each time, on just the lines that had landed by then."""
+def as_lines_land(lake: Lake, lines: DataFrame, run_times: Iterable[datetime]) -> Iterator[datetime]:
+    """Yield each time in turn, once bronze has been given just the lines that had landed by then."""
     for now in sorted(run_times):
         lake.bronze.land_lines(lines.where(F.col("landed_at") <= now), delivery=f"{now:%Y%m%dT%H%M%S}")
         lines = lines.where(F.col("landed_at") > now)
-        load_increment(lake, now)
+        yield now

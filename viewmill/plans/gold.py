@@ -17,9 +17,6 @@ from viewmill.sources.lake import Lake
 from viewmill.sources.progress import SILVER_TO_GOLD
 from viewmill.sources.workspace import materialize
 
-# Unlike the other markers this one is a load time, not an event time.
-GOLD_UPSERT = "gold_upsert"
-
 # The columns that downstream systems follow, and their names in a list of changes.
 _FOLLOWED = {"frequency": "frequency", "total_duration_sec": "duration_sec", "rfm_segment": "segment"}
 
@@ -32,10 +29,13 @@ class GoldBuild:
     version: int
 
 
-def publish_gold(lake: Lake, events: DataFrame, today: date) -> GoldBuild:
-    """Publish the gold of some silver rows as the new version."""
+def publish_gold(lake: Lake, events: DataFrame, today: date, loaded_until: datetime | None = None) -> GoldBuild:
+    """Publish the gold of some silver rows as the new version.
+
+    `loaded_until` declares that they are all of the lake's silver up to that load time, so an upsert can go on there.
+    """
     built = Tally(rfm.build_gold(events, today), silver_rows=F.col("frequency"))
-    version = lake.gold.publish(built.rows)
+    version = lake.gold.publish(built.rows, notes=_notes(today, loaded_until and lake.silver.revision, loaded_until))
     return GoldBuild(**built.counts(), version=version)
 
 
@@ -68,27 +68,41 @@ def upsert_touched(lake: Lake, today: date) -> DataFrame:
     """Recompute only the customers with rows loaded since the last upsert, and merge them into gold.
 
     Going by load time catches late events, which a marker on event time hides. Touched customers are
-    recomputed from all of their rows, so applying an increment twice does no harm. Stored gold must cover
-    all history. Returns the touched customers with their `change`: 'inserted' or 'updated'.
+    recomputed from all of their rows, so applying an increment twice does no harm. If the latest gold isn't
+    known to cover all of silver, or silver has lost or changed rows since, everybody is recomputed.
+    Returns the touched customers with their `change`: 'inserted' or 'updated'.
     """
-    silver = lake.silver.read()
-    published = lake.gold.versions()[-1:]
-    stored = lake.gold.read_versions(published).select(MEASURES.names)
-    covered = lake.markers.stored(GOLD_UPSERT) if published else None
+    revision, silver = lake.silver.revision, lake.silver.read()
+    stored = lake.gold.read_versions(lake.gold.versions()[-1:]).select(MEASURES.names)
+    covered = _covered_loads(lake)
 
     new_rows = silver if covered is None else silver.where(F.col("ingested_at") > covered)
     loads = materialize(new_rows.groupBy(*CUSTOMER_KEY).agg(F.max("ingested_at").alias("ingested_at")))
     touched = loads.select(*CUSTOMER_KEY)
     # Events are only sifted. The exact match comes after they are summed, when a hot customer is one row.
     recomputed = having_keys(rfm.measures(rfm.as_activity(likely_having_keys(silver, touched))), touched)
-    lake.gold.publish(rfm.as_of(lacking_keys(stored, touched).unionByName(recomputed), today))
+    merged = recomputed if covered is None else lacking_keys(stored, touched).unionByName(recomputed)
+    last_load = from_micros(loads.agg(F.max(F.unix_micros("ingested_at"))).first()[0])
+    lake.gold.publish(rfm.as_of(merged, today), notes=_notes(today, revision, last_load or covered))
 
-    if (last_load := loads.agg(F.max(F.unix_micros("ingested_at"))).first()[0]) is not None:
-        lake.markers.save(GOLD_UPSERT, from_micros(last_load))
     known = stored.select(*CUSTOMER_KEY, F.lit("updated").alias("change"))
     return join_null_safe(touched, known, CUSTOMER_KEY, "left").fillna({"change": "inserted"})
 
 
+def _notes(today: date, silver_revision: str | None, loaded_until: datetime | None) -> dict[str, str]:
+    """What is stored with a version: its day and, if it has all of silver up to a load time, which silver."""
+    covers = {"silver_revision": silver_revision, "loaded_until": loaded_until.isoformat()} if loaded_until else {}
+    return {"today": today.isoformat(), **covers}
+
+
+def _covered_loads(lake: Lake) -> datetime | None:
+    """The load time up to which the latest gold has exactly silver's rows, if there is one."""
+    notes = lake.gold.notes(lake.gold.latest()) if lake.gold.versions() else {}
+    if "loaded_until" not in notes or not lake.silver.only_grew_since(notes["silver_revision"]):
+        return None
+    return as_utc(datetime.fromisoformat(notes["loaded_until"]))
+
+
 def gold_as_of(lake: Lake, today: date) -> DataFrame:
     """Stored gold aged to `today` without reading silver; `old_segment` is the segment as stored."""
     stored = lake.gold.read().withColumn("old_segment", F.col("rfm_segment"))

@@ -1,15 +1,17 @@
 """Housekeeping: removing repeats, merging small files, erasing customers, and expiring old days and versions."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import Period
+from viewmill.functions.parsing import is_blank
 from viewmill.functions.segments import recency_days
 from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event
-from viewmill.operators.joins import broadcast_if_small, having_keys, lacking_keys, likely_having_keys
+from viewmill.operators.joins import around_keys, broadcast_if_small, having_keys, lacking_keys, likely_having_keys
 from viewmill.plans.silver import WINDOW_DAYS
 from viewmill.sources.files import Folder
 from viewmill.sources.lake import Lake
@@ -24,12 +26,17 @@ DORMANT_DAYS = 60
 def compact(silver: DayTable) -> DataFrame:
     """Rewrite silver with each event once, as first loaded, in few files per day.
 
+    Only days with a repeated id or with small files are rewritten, and only repeated ids compete.
     Returns the ids that were repeated, with the number of `copies` that each had.
     """
     rows = silver.read()
     copies = rows.groupBy("event_id").agg(F.count("*").alias("copies"))
     repeats = materialize(copies.where(F.col("copies") > 1))
-    silver.replace_days(one_per_event(rows, [*VERSION_ORDER, earliest("ingested_at")]), silver.days())
+    ids = repeats.select("event_id")
+    places = likely_having_keys(rows, ids).select("event_id", "date_partition").distinct()
+    if days := distinct_days(having_keys(places, ids)) | silver.fragmented_days():
+        first_loaded = partial(one_per_event, order=[*VERSION_ORDER, earliest("ingested_at")])
+        silver.replace_days(around_keys(silver.read_days(days), ids, first_loaded), days)
     return repeats
 
 
@@ -55,15 +62,17 @@ def erase_contracts(table: DayTable, contracts: DataFrame) -> DataFrame:
     return found.groupBy("contract").agg(F.sum("count").alias("erased_rows"), F.count("*").alias("days"))
 
 
-def erase_from_lake(lake: Lake, contracts: DataFrame) -> DataFrame:
+def erase_from_lake(lake: Lake, contracts: DataFrame, now: datetime | None = None) -> DataFrame:
     """Erase contracts from the daily summaries, the current gold and silver; return the record for silver.
 
     Raw logs, earlier versions of gold and the tables of streams are not touched, and have to expire.
+    No later load or merge brings back what the contracts watched up to `now`.
     """
     listed = materialize(contracts.select("contract"))
+    lake.silver.refuse(listed, now or datetime.now(UTC))
     erase_contracts(lake.summaries, listed)
     if lake.gold.versions():
-        lake.gold.publish(lacking_keys(lake.gold.read(), listed))
+        lake.gold.publish(lacking_keys(lake.gold.read(), listed), notes=lake.gold.notes(lake.gold.latest()))
     # Silver comes last, so that it still names the dormant contracts if a failed run has to be repeated.
     return erase_contracts(lake.silver, listed)
 
@@ -74,6 +83,11 @@ def expired_days(table: DayTable, today: date, days: int = WINDOW_DAYS) -> list[
     return [day for day in table.days() if day is not None and day < first_kept]
 
 
+def expired_uploads(lake: Lake, today: date, days: int = WINDOW_DAYS) -> list[Folder]:
+    """The day folders of raw logs before the last `days`."""
+    return lake.bronze.day_folders(last=today - timedelta(days=days))
+
+
 def purge_expired(
     table: DayTable, today: date, remove: Callable[[Folder], None], days: int = WINDOW_DAYS
 ) -> list[date]:
@@ -82,11 +96,27 @@ def purge_expired(
     Deleting is the right of whoever owns the storage, so the caller supplies `remove`.
     """
     expired = expired_days(table, today, days)
-    for day in expired:
-        remove(table.folder_of(day))
+    table.drop_days(expired, remove)
     return expired
 
 
 def superseded_folders(lake: Lake, keep_versions: int) -> list[Folder]:
     """The folders of gold before its last `keep_versions`, and of stream state that won't be read again."""
     return lake.gold.superseded(keep_versions) + superseded_under(lake.streams) + lake.former_followers()
+
+
+def inventory(lake: Lake) -> DataFrame:
+    """The `row_count` that storage holds per `layer` and `day`.
+
+    Bronze counts lines that aren't blank by day of upload, silver rows by partition, and gold the rows of all
+    stored versions by the day that each was built for.
+    """
+    lines = lake.bronze.read().where(~is_blank(F.col("raw_line")))
+    built_for = [F.lit(item) for n in lake.gold.versions() for item in (str(n), lake.gold.notes(n).get("today"))]
+    gold_day = F.create_map(built_for).cast("map<string, date>")[F.col("version").cast("string")]
+    layers = (
+        lines.select(F.lit("bronze").alias("layer"), F.to_date("day_folder", "yyyyMMdd").alias("day"))
+        .union(lake.silver.read().select(F.lit("silver"), "date_partition"))
+        .union(lake.gold.read_versions().select(F.lit("gold"), gold_day))
+    )
+    return layers.groupBy("layer", "day").agg(F.count("*").alias("row_count"))

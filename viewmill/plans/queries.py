@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import Period
 from viewmill.operators.cleaning import with_document
-from viewmill.operators.joins import join_null_safe
+from viewmill.operators.joins import around_keys, join_null_safe
 from viewmill.operators.rfm import CUSTOMER_KEY
 from viewmill.plans import backfill, drills, gold, maintenance, refresh, silver, summaries
 from viewmill.plans.silver import EVENT_COLUMNS, WINDOW_DAYS
@@ -28,6 +29,9 @@ RUN_TIMES = (
     FEED_NOW,
 )
 
+# Turns of the sliding loop, far enough apart for each to expire some days.
+EXPIRY_TIMES = (FEED_NOW - timedelta(days=7), FEED_NOW - timedelta(days=3), FEED_NOW)
+
 
 def bronze_to_silver_full(
     spark: SparkSession, data_dir: str, today: date = FEED_TODAY, days: int = WINDOW_DAYS
@@ -110,7 +114,8 @@ def incremental_run_log(
 ) -> DataFrame:
     """The counts and marker of each incremental silver load, run at `run_times` as the files land."""
     sandbox = Sandbox(spark, data_dir).with_silver().with_markers()
-    drills.load_as_lines_land(sandbox.lake, sandbox.export.bronze_lines(), run_times)
+    for now in drills.as_lines_land(sandbox.lake, sandbox.export.bronze_lines(), run_times):
+        silver.load_increment(sandbox.lake, now)
     return silver.increment_log(sandbox.lake)
 
 
@@ -149,9 +154,10 @@ def backfill_bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging the history export, each row marked 'inserted', 'updated' or 'kept'."""
     sandbox = Sandbox(spark, data_dir).with_silver()
-    actions = backfill.merge_backfill(sandbox.lake.silver, sandbox.export.backfill_docs())
+    actions = sandbox.workspace.save(backfill.merge_backfill(sandbox.lake.silver, sandbox.export.backfill_docs()))
     merged = sandbox.lake.silver.read().select(*EVENT_COLUMNS)
-    return join_null_safe(merged, actions, ["event_id"], "left").fillna({"action": "kept"})
+    marked = around_keys(merged, actions.select("event_id"), lambda rows: rows.join(actions, "event_id", "left"))
+    return marked.fillna({"action": "kept"})
 
 
 def silver_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +184,28 @@ def silver_retention_purge(
     return both.withColumn("purged", F.col("rows_after").isNull()).fillna({"rows_after": 0})
 
 
+def lake_storage_expiry(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = EXPIRY_TIMES) -> DataFrame:
+    """What each layer holds per day after every turn of a loop that keeps seven days and one copy of gold."""
+    sandbox = Sandbox(spark, data_dir).with_silver().with_markers()
+    lake, workspace = sandbox.lake, sandbox.workspace
+    gold.build_window(lake, TODAY)
+    held = []
+    for now in drills.as_lines_land(lake, sandbox.export.bronze_lines(), run_times):
+        refresh.refresh_sliding(lake, now, remove=workspace.remove)
+        held.append(workspace.save(maintenance.inventory(lake).select(F.lit(now).alias("run_at"), "*")))
+    return reduce(DataFrame.unionByName, held)
+
+
+def nightly_lake_upkeep(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Stored gold after each `step` of the nightly upkeep: 'merge', 'compact' and 'purge'."""
+    sandbox = Sandbox(spark, data_dir).with_silver()
+    lake = sandbox.lake
+    gold.publish_gold(lake, lake.silver.read(), today)
+    versions = refresh.nightly_upkeep(lake, sandbox.export.backfill_docs(), today, sandbox.workspace.remove)
+    golds = (lake.gold.read(version).select(F.lit(step).alias("step"), "*") for step, version in versions.items())
+    return reduce(DataFrame.unionByName, golds)
+
+
 def dormant_customer_erasure(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = maintenance.DORMANT_DAYS
 ) -> DataFrame:
@@ -206,8 +234,7 @@ def gold_touched_key_upsert(spark: SparkSession, data_dir: str, now: datetime =
     """Gold after upserting what was loaded since its marker; `change` is 'inserted', 'updated' or 'kept'."""
     lake = Sandbox(spark, data_dir).with_silver().with_markers().lake
     covered = lake.markers.load(SILVER_TO_GOLD, now)
-    gold.publish_gold(lake, lake.silver.read().where(F.col("ingested_at") <= covered), covered.date())
-    lake.markers.save(gold.GOLD_UPSERT, covered)
+    gold.publish_gold(lake, lake.silver.read().where(F.col("ingested_at") <= covered), covered.date(), covered)
     touched = gold.upsert_touched(lake, now.date())
     return join_null_safe(lake.gold.read(), touched, CUSTOMER_KEY, "left").fillna({"change": "kept"})
 

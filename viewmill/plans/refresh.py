@@ -1,20 +1,78 @@
-"""The two scheduled runs, each from raw logs to gold. A failure in silver stops the run before gold."""
+"""The scheduled runs that end in a new version of gold. A failure in silver stops a run before gold.
 
+Deleting is the right of whoever owns the storage, so a run deletes only through a `remove` that its caller supplies.
+Earlier gold goes last, when the catalog already shows the new version.
+"""
+
+from collections.abc import Callable
 from datetime import date, datetime
 
-from viewmill.plans import gold, silver
+from pyspark.sql import DataFrame
+
+from viewmill.functions.clock import as_utc
+from viewmill.plans import backfill, gold, maintenance, silver
+from viewmill.sources.files import Folder
 from viewmill.sources.lake import Lake
 
+Remove = Callable[[Folder], None]
+
 
 def refresh_window(
-    lake: Lake, today: date, days: int = silver.WINDOW_DAYS
+    lake: Lake, today: date, days: int = silver.WINDOW_DAYS, remove: Remove | None = None
 ) -> tuple[silver.SilverLoad, gold.GoldBuild]:
     """Rebuild silver and gold from the last `days` days of logs."""
     load = silver.load_window(lake, today, days)
-    return load, gold.build_window(lake, today, days)
+    build = gold.build_window(lake, today, days)
+    _drop_earlier_gold(lake, remove)
+    return load, build
+
+
+def refresh_increment(
+    lake: Lake, now: datetime, remove: Remove | None = None
+) -> tuple[silver.SilverIncrement, gold.GoldBuild | None]:
+    """One turn of the five-minute loop: append what is new to silver, then bring all-history gold up to date."""
+    increment = silver.load_increment(lake, now)
+    build = gold.rebuild_if_new(lake, now)
+    _drop_earlier_gold(lake, remove)
+    return increment, build
 
 
-def refresh_increment(lake: Lake, now: datetime) -> tuple[silver.SilverIncrement, gold.GoldBuild | None]:
-    """One turn of the five-minute loop: append what is new to silver, then bring gold up to date."""
+def refresh_sliding(
+    lake: Lake, now: datetime, days: int = silver.WINDOW_DAYS, remove: Remove | None = None
+) -> tuple[silver.SilverIncrement, gold.GoldBuild]:
+    """One turn of a loop over the last `days` days: append to silver, expire what is older, publish their gold."""
+    today = as_utc(now).date()
     increment = silver.load_increment(lake, now)
-    return increment, gold.rebuild_if_new(lake, now)
+    if remove:
+        for folder in maintenance.expired_uploads(lake, today, days):
+            remove(folder)
+        maintenance.purge_expired(lake.silver, today, remove, days)
+    build = gold.build_window(lake, today, days)
+    _drop_earlier_gold(lake, remove)
+    return increment, build
+
+
+def nightly_upkeep(
+    lake: Lake, documents: DataFrame, today: date, remove: Remove, days: int = silver.WINDOW_DAYS
+) -> dict[str, int]:
+    """Merge exported documents into silver, compact it and purge it; return the version of gold after each step.
+
+    Every step can be repeated, and gold knows which silver it was built from, so a failed run is just run again.
+    """
+    steps = {
+        "merge": lambda: backfill.merge_backfill(lake.silver, documents),
+        "compact": lambda: maintenance.compact(lake.silver),
+        "purge": lambda: maintenance.purge_expired(lake.silver, today, remove, days),
+    }
+    versions = {}
+    for name, step in steps.items():
+        step()
+        gold.upsert_touched(lake, today)
+        versions[name] = lake.gold.latest()
+    return versions
+
+
+def _drop_earlier_gold(lake: Lake, remove: Remove | None) -> None:
+    if remove:
+        for folder in lake.gold.superseded(keep=1):
+            remove(folder)

@@ -11,9 +11,9 @@ from viewmill.functions.conditions import is_valid
 from viewmill.functions.parsing import is_blank
 from viewmill.operators.cleaning import PLAYER_FIELDS, extra_fields, stamped, typed_lines
 from viewmill.operators.dedup import VERSION_ORDER, one_per_event
-from viewmill.operators.joins import unseen
 from viewmill.operators.passes import Tally, cached
 from viewmill.schemas import BIGINT, EVENT, TIMESTAMP, record
+from viewmill.sources.known_ids import known_ids
 from viewmill.sources.lake import Lake
 from viewmill.sources.progress import BRONZE_TO_SILVER, LATENESS_ALLOWANCE
 from viewmill.sources.tables import DayTable
@@ -135,9 +135,10 @@ def append_lines(silver: DayTable, lines: DataFrame, ingested_at: datetime | Non
 def append_unseen(silver: DayTable, events: DataFrame, ingested_at: datetime | None = None) -> int:
     """Append those of some cached, clean events whose id is nowhere in silver; return how many.
 
-    An event can come again with another time, so the ids of all days are searched.
+    An event can come again with another time, so the ids of all days are searched, in their bucketed index.
     """
-    return silver.append(stamped(unseen(events, silver.read(), ["event_id"]), ingested_at)).rows
+    with known_ids(events.sparkSession, silver) as index:
+        return index.append_unseen(stamped(events, ingested_at)).rows
 
 
 def add_player_fields(silver: DayTable) -> None:

@@ -1,5 +1,7 @@
 """What the batch jobs leave behind, in DuckDB SQL."""
 
+from itertools import pairwise
+
 from viewmill.operators.sql import (
     ALL_HISTORY_GOLD,
     BLANK,
@@ -66,6 +68,33 @@ run_{number} AS MATERIALIZED (
            {reached} AS marker, if(EXISTS (FROM clean_{number}), {reached}, {stored}) AS saved)"""
 
 
+def loop(run_times: tuple[str, ...], kept_days: int = 1_000_000) -> str:
+    """Tables `bronze_N` and `silver_N`: what is stored after each incremental load and the expiry behind it."""
+    tables = [
+        f"typed AS MATERIALIZED {LINES}",
+        "bronze_0 AS (FROM typed LIMIT 0)",
+        f"silver_0 AS MATERIALIZED (SELECT {EVENT_COLUMNS} FROM {SILVER})",
+        f"saved_0 AS (SELECT {utc('last_processed')} FROM job_markers WHERE job_name = 'bronze_to_silver')",
+    ]
+    for number, (before, moment) in enumerate(pairwise(("-infinity", *run_times)), 1):
+        now, stored = f"TIMESTAMP '{moment}'", f"(FROM saved_{number - 1})"
+        loaded = f"coalesce({stored}, {now} - INTERVAL 2 DAY)"
+        cutoff, uploaded = f"({loaded} - INTERVAL 10 MINUTE)", "strptime(day_folder, '%Y%m%d')::DATE"
+        recent = f"{VALID} AND event_time > {cutoff} AND {uploaded} BETWEEN {cutoff}::DATE AND {now}::DATE"
+        appended = f"SELECT {EVENT_COLUMNS} FROM {_unseen(f'clean_{number}', f'silver_{number - 1}')}"
+        tables.append(f"""
+landed_{number} AS MATERIALIZED (
+    FROM bronze_{number - 1} UNION ALL FROM typed WHERE landed_at > TIMESTAMP '{before}' AND landed_at <= {now}),
+clean_{number} AS MATERIALIZED {one_per_event(f"landed_{number} WHERE {recent}")},
+saved_{number} AS MATERIALIZED (
+    SELECT if(count(*) > 0, greatest({loaded}, max(least(event_time, {now}))), {stored}) FROM clean_{number}),
+bronze_{number} AS MATERIALIZED (FROM landed_{number} WHERE {now}::DATE - {uploaded} < {kept_days}),
+silver_{number} AS MATERIALIZED (
+    FROM (FROM silver_{number - 1} UNION ALL {appended})
+    WHERE date_partition IS NULL OR {now}::DATE - date_partition < {kept_days})""")
+    return ",\n".join(tables)
+
+
 _WINDOW_SILVER = one_per_event(f"{LINES} WHERE {VALID} AND day_folder BETWEEN '20250904' AND '20250910'")
 
 WINDOW_SILVER = f"SELECT {EVENT_COLUMNS} FROM {_WINDOW_SILVER}"
@@ -137,6 +166,33 @@ SELECT date_partition, count(*) AS rows_before, count(*) FILTER (NOT purged) AS
 FROM (SELECT *, coalesce(date_partition < DATE '2025-08-25', false) AS purged FROM silver_events)
 GROUP BY date_partition, purged"""
 
+_EXPIRY_TIMES = ("2025-09-03 23:59:00", "2025-09-07 23:59:00", _NOW)
+
+
+def _inventory(number: int, now: str) -> str:
+    today = f"TIMESTAMP '{now}'::DATE"
+    return f"""
+SELECT TIMESTAMP '{now}' AS run_at, layer, day, count(*) AS row_count FROM (
+    SELECT 'bronze' AS layer, strptime(day_folder, '%Y%m%d')::DATE AS day FROM bronze_{number} WHERE NOT {BLANK}
+    UNION ALL SELECT 'silver', date_partition FROM silver_{number}
+    UNION ALL SELECT 'gold', {today} FROM silver_{number} WHERE date_partition > {today} - 7 GROUP BY contract, region)
+GROUP BY layer, day"""
+
+
+STORAGE_AFTER_EXPIRY = f"WITH {loop(_EXPIRY_TIMES, kept_days=7)}" + " UNION ALL ".join(
+    _inventory(number, now) for number, now in enumerate(_EXPIRY_TIMES, 1)
+)
+
+GOLD_DURING_UPKEEP = f"""
+WITH exported AS MATERIALIZED {CLEAN_BACKFILL},
+merged AS MATERIALIZED (
+    SELECT {EVENT_COLUMNS} FROM exported UNION ALL BY NAME FROM {SILVER} ANTI JOIN exported USING (event_id)),
+compacted AS MATERIALIZED {one_per_event("merged", f"{VERSION_ORDER}, ingested_at")},
+purged AS (FROM compacted WHERE date_partition IS NULL OR date_partition >= DATE '2025-08-25')
+SELECT 'merge' AS step, * FROM {gold("merged", "2025-08-31")}
+UNION ALL SELECT 'compact', * FROM {gold("compacted", "2025-08-31")}
+UNION ALL SELECT 'purge', * FROM {gold("purged", "2025-08-31")}"""
+
 ERASED_CONTRACTS = f"""
 SELECT contract, count(*) AS erased_rows, count(DISTINCT [date_partition]) AS days
 FROM {SILVER} GROUP BY contract

@@ -28,14 +28,18 @@ class Bronze:
 
     folder: Folder
 
-    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The lines in the day folders from `first` to `last`. Missing and empty folders add nothing."""
+    def day_folders(self, first: date = date.min, last: date = date.max) -> list[Folder]:
+        """The stored folders of the days from `first` to `last`."""
         low, high = (day.isoformat().replace("-", "") for day in (first, last))
-        paths = [
-            (self.folder / name).path
+        return [
+            self.folder / name
             for name in self.folder.find("*")
             if (day := re.fullmatch(_DAY_FOLDER, name)) and low <= day[1] <= high
         ]
+
+    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The lines in the day folders from `first` to `last`. Missing and empty folders add nothing."""
+        paths = [folder.path for folder in self.day_folders(first, last)]
         if not paths:
             return no_rows(self.folder.spark, LINE)
         return _with_origin(self.folder.spark.read.options(**_LOG_FILES).text(paths))

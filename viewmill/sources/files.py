@@ -28,6 +28,12 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme. A catalog would take a relative one to lie in its warehouse."""
+        file_system, path = self.locate()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at the path. Errors such as denied access are raised, not taken as no."""
         file_system, path = self.locate()
@@ -46,6 +52,11 @@ class Folder:
         found = (status.getPath().toString() for status in file_system.globStatus(path) or [])
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file below the folder that matches a glob pattern."""
+        file_system, path = (self / pattern).locate()
+        return [status.getLen() for status in file_system.globStatus(path) or []]
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file in the folder, or None if there is no such file."""
         file_system, path = (self / name).locate()

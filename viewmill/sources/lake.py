@@ -4,9 +4,11 @@ from pyspark.sql import SparkSession
 
 from viewmill import schemas
 from viewmill.sources.bronze import Bronze
+from viewmill.sources.erasures import ErasableTable
 from viewmill.sources.files import Folder
 from viewmill.sources.progress import Markers, RunLog
-from viewmill.sources.tables import DayTable, VersionedTable
+from viewmill.sources.serving import ServedTable
+from viewmill.sources.tables import DayTable
 
 
 class Lake:
@@ -18,10 +20,10 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, root)
         self.bronze = Bronze(self.root / "bronze")
-        self.silver = DayTable(self.root / "silver/events", schemas.SILVER)
+        self.silver = ErasableTable(self.root / "silver/events", schemas.SILVER)
         self.summaries = DayTable(self.root / "gold/daily_summaries", schemas.DAILY_SUMMARY)
         self.reach = DayTable(self.root / "gold/daily_reach", schemas.DAILY_REACH)
-        self.gold = VersionedTable(self.root / "gold/customer_rfm", schemas.GOLD)
+        self.gold = ServedTable(self.root / "gold/customer_rfm", schemas.GOLD)
         self.markers = Markers(self.root / "checkpoints")
         self.runs = RunLog(self.root / "runs")
         self.quarantine = self.root / "quarantine"

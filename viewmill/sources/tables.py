@@ -1,7 +1,7 @@
 """The two layouts of stored Parquet tables: partitioned by day, and published in versions."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from secrets import randbelow
@@ -15,10 +15,13 @@ from viewmill.sources.files import FILES_OF_ANY_AGE, Folder, no_rows
 
 # About 200 MB of silver rows.
 MAX_ROWS_PER_FILE = 5_000_000
+SMALL_FILE_BYTES = 8 << 20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_COLUMNS = "added_columns.json"
 _GENERATION = "generation.txt"
+_APPENDS = "appends.txt"
+_PURGES = "purges.txt"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -61,6 +64,25 @@ class DayTable:
         """A number that rises whenever stored rows are replaced, but not when rows are added."""
         return int(self._notes.read_text(_GENERATION) or 0)
 
+    @property
+    def appends(self) -> int:
+        """How many appends were begun."""
+        return int(self._notes.read_text(_APPENDS) or 0)
+
+    @property
+    def id_index(self) -> Folder:
+        """Where the index of the table's event ids is, if it has one."""
+        return self._notes / "ids"
+
+    @property
+    def revision(self) -> str:
+        """The table's present state, as text to keep for `only_grew_since`."""
+        return " ".join([f"{self.generation}.{self._notes.read_text(_PURGES) or 0}", *map(str, self.days())])
+
+    def only_grew_since(self, revision: str) -> bool:
+        """Whether all rows of a `revision` are still there. Days that another tool deleted are noticed too."""
+        return set(revision.split()) <= set(self.revision.split())
+
     @property
     def _notes(self) -> Folder:
         # Beside the table and not in it, because an overwrite clears the table's folder.
@@ -102,6 +124,11 @@ class DayTable:
         """The data files. An append only adds some, so two listings tell what it wrote."""
         return set(self.folder.find("date_partition=*/*.parquet"))
 
+    def fragmented_days(self) -> set[date | None]:
+        """The days that lie in several files of less than `SMALL_FILE_BYTES` on average."""
+        sizes = {day: self.folder_of(day).sizes("*.parquet") for day in self.days()}
+        return {day for day, files in sizes.items() if len(files) > 1 and sum(files) < len(files) * SMALL_FILE_BYTES}
+
     def read_files(self, files: set[str]) -> DataFrame:
         """The rows of some of the data files."""
         schema = self.schema
@@ -116,6 +143,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows in new files. Existing files stay as they are, and no rows make no file."""
+        self._notes.write_text(_APPENDS, str(self.appends + 1))
         return self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> Written:
@@ -133,6 +161,15 @@ class DayTable:
             nothing.write.mode("overwrite").parquet(self.folder_of(emptied).path)
         return written
 
+    def drop_days(self, days: list[date], remove: Callable[[Folder], None]) -> None:
+        """Have the storage's owner `remove` some days, and the index that knows their ids."""
+        if not days:
+            return
+        # The revision changes first, in case the rest fails halfway.
+        self._notes.write_text(_PURGES, str(int(self._notes.read_text(_PURGES) or 0) + 1))
+        for folder in filter(Folder.exists, [self.id_index, *map(self.folder_of, days)]):
+            remove(folder)
+
     def _overwrite(self, rows: DataFrame, scope: str) -> Written:
         # The time of the swap is a generation of its own, so that nobody goes on from what they read in it.
         generation = self.generation
@@ -202,7 +239,11 @@ class VersionedTable:
         """Whether a version is published."""
         return (self.folder_of(version) / _PUBLISHED).exists()
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> int:
+    def notes(self, version: int) -> dict[str, str]:
+        """What the writer of a published version said about it."""
+        return json.loads(self.folder_of(version).read_text(_PUBLISHED) or "{}")
+
+    def publish(self, rows: DataFrame, version: int | None = None, notes: Mapping[str, str] | None = None) -> int:
         """Write the next version, or the given one unless it is published already; return its number."""
         if version is None:
             version = max(self._numbers("version=*"), default=0) + 1
@@ -212,7 +253,7 @@ class VersionedTable:
             if self.partition_by:
                 rows = rows.hint("rebalance", *self.partition_by)
             rows.write.mode("overwrite").partitionBy(list(self.partition_by)).parquet(folder.path)
-            folder.write_text(_PUBLISHED, "")
+            folder.write_text(_PUBLISHED, json.dumps(dict(notes or {})))
         return version
 
     def read(self, version: int | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ This is the only module that deletes folders, and it deletes only within the one
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from typing import Self
 from uuid import uuid4
 
@@ -52,6 +53,16 @@ class Workspace:
         rows.write.parquet(path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
+    @contextmanager
+    def database(self) -> Iterator[str]:
+        """The name of a new database in the session's catalog, located in this workspace and dropped on exit."""
+        spark, name = self.folder.spark, f"viewmill_{uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {name} LOCATION :location", {"location": (self.folder / name).location})
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP DATABASE {name} CASCADE")
+
     def remove(self, folder: Folder) -> None:
         """Delete a folder of this workspace. Anything outside it is refused."""
         own, target = f"{self.folder.path}/", f"{folder.path}/"

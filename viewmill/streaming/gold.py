@@ -66,7 +66,7 @@ def publish_streamed_gold(lake: Lake, today: date) -> int:
     """
     job = GoldStream(lake.follower("gold"))
     job.follow(lake).awaitTermination()
-    return lake.gold.publish(job.result(today))
+    return lake.gold.publish(job.result(today), notes={"today": today.isoformat()})
 
 
 def _merged(stored: DataFrame, summaries: DataFrame, new_boxes: DataFrame) -> DataFrame:
