@@ -13,7 +13,7 @@ from viewmill.dashboard import views
 from viewmill.functions.clock import Period, as_utc
 from viewmill.plans import backfill, gold, maintenance, refresh, silver, summaries
 from viewmill.plans.silver import WINDOW_DAYS
-from viewmill.quality import feed, history
+from viewmill.quality import feed, history, replay
 from viewmill.schemas import BATCHED_DOCUMENT
 from viewmill.session import build_session
 from viewmill.sources.lake import Lake
@@ -112,7 +112,7 @@ def erase(lake: Lake, args: Arguments) -> DataFrame:
         contracts = lake.spark.read.text(args.contracts).toDF("contract")
     else:
         contracts = maintenance.dormant_contracts(lake.silver.read(), args.now.date(), args.dormant_days)
-    return maintenance.erase_from_lake(lake, contracts)
+    return maintenance.erase_from_lake(lake, contracts, args.now)
 
 
 def expired(lake: Lake, args: Arguments) -> None:
@@ -129,6 +129,12 @@ def quarantine(lake: Lake, args: Arguments) -> DataFrame:
     return tables.faulty.read().groupBy("reason").count()
 
 
+def quarantine_replay(lake: Lake, args: Arguments) -> DataFrame:
+    """Load the quarantined lines that can be repaired into silver, and count all lines by reason and outcome."""
+    outcomes = replay.replay_quarantine(feed.Quarantine(lake.quarantine), lake.silver, args.now)
+    return outcomes.groupBy("reason", "outcome").count()
+
+
 def backlog(lake: Lake, args: Arguments) -> DataFrame:
     """Show how far both incremental jobs lag behind their input."""
     return feed.marker_backlog(lake.bronze.read(), lake.silver.read(), lake.markers, args.now)
@@ -152,7 +158,7 @@ def sql(lake: Lake, args: Arguments) -> DataFrame:
 
 
 def register(lake: Lake, args: Arguments) -> None:
-    """Point a catalog database's customer_rfm and customer_rfm_view at the latest gold."""
+    """Serve gold in a catalog database as customer_rfm and customer_rfm_view, which follow every later build."""
     views.register_in_catalog(lake, args.database)
 
 
@@ -211,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         add(run)
     add(expired, WINDOW_DAYS).add_argument("--keep-versions", type=int, default=3, help="of gold")
     add(quarantine, WINDOW_DAYS, table=True)
+    add(quarantine_replay, table=True)
     add(backlog, table=True)
     add(sql, table=True).add_argument("statement")
     add(register).add_argument("database")

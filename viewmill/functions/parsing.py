@@ -36,7 +36,7 @@ def framed_json(line: Column, schema: StructType) -> Column:
 
 def sole_document(framed: Column) -> Column:
     """The document in a `framed_json` result; null unless the line was exactly one JSON object."""
-    return F.when(F.get(framed, 1)["_id"] == _END_OF_LINE, F.get(framed, 0))
+    return F.when((F.size(framed) == 2) & (F.get(framed, 1)["_id"] == _END_OF_LINE), F.get(framed, 0))
 
 
 def whole_number(value: Column, sql_type: str) -> Column:

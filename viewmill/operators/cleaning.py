@@ -44,7 +44,8 @@ def with_document(lines: DataFrame, schema: StructType) -> DataFrame:
 def typed_lines(lines: DataFrame, extra: Mapping[str, ExtraField] | None = None) -> DataFrame:
     """Add the event's columns, and `well_formed`, to every row with a `raw_line`. No row is dropped."""
     extra = extra or {}
-    viewing = record(LOGGED_VIEWING, **{field.member: TEXT for field in extra.values()})
+    undeclared = {field.member: TEXT for field in extra.values() if field.member not in LOGGED_VIEWING.names}
+    viewing = record(LOGGED_VIEWING, **undeclared)
     parsed = with_document(lines, record(_id=TEXT, _source=viewing))
     document = F.col("document")
     more = [field.convert(document["_source"][field.member]).alias(name) for name, field in extra.items()]

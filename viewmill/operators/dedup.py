@@ -6,7 +6,7 @@ that fills a third of the input, such as the null id, reaches the shuffle as one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Of several versions of an event the greatest by these columns wins; nulls are lowest.
@@ -29,3 +29,13 @@ def earliest(timestamp: str) -> Column:
 def without_reloads(events: DataFrame) -> DataFrame:
     """Rows that differ only in when they were loaded, once."""
     return events.drop("ingested_at").distinct()
+
+
+def with_unique_line_ids(lines: DataFrame) -> DataFrame:
+    """Give further copies of a `line_id` ids of their own.
+
+    Only equal lines of one file share an id, so a file bounds the window and the order within it doesn't matter.
+    """
+    copy = F.row_number().over(Window.partitionBy("line_id").orderBy("line_id"))
+    own_id = F.when(F.col("_copy") == 1, F.col("line_id")).otherwise(F.xxhash64("line_id", "_copy"))
+    return lines.withColumn("_copy", copy).withColumn("line_id", own_id).drop("_copy")

@@ -9,11 +9,12 @@ from viewmill.functions.clock import DAY, HOUR, as_utc
 from viewmill.functions.conditions import has_contract, has_duration, is_valid
 from viewmill.functions.parsing import is_blank
 from viewmill.operators.cleaning import typed_lines
+from viewmill.operators.dedup import with_unique_line_ids
 from viewmill.operators.passes import cached
-from viewmill.schemas import BIGINT, DATE, EVENT, TEXT, record
+from viewmill.schemas import BIGINT, DATE, EVENT, TEXT, TIMESTAMP, record
 from viewmill.sources.files import Folder
 from viewmill.sources.progress import BRONZE_TO_SILVER, LATENESS_ALLOWANCE, SILVER_TO_GOLD, Markers
-from viewmill.sources.tables import DayTable, distinct_days
+from viewmill.sources.tables import DayTable, VersionedTable, distinct_days
 
 _ORIGIN = record(line_id=BIGINT, day_folder=TEXT, file_name=TEXT)
 
@@ -35,12 +36,15 @@ class Quarantine:
     """Faulty lines, kept whole for fixing and replaying, apart from the events of all other lines.
 
     Both tables are partitioned by the day of upload, so screening a day again replaces its outcome.
+    `replays` has a version for each replay, with what became of every line.
     """
 
     def __init__(self, folder: Folder) -> None:
-        faulty = record(_ORIGIN, reason=TEXT, raw_line=TEXT, date_partition=DATE)
+        faulty = record(_ORIGIN, reason=TEXT, raw_line=TEXT, landed_at=TIMESTAMP, date_partition=DATE)
         self.faulty = DayTable(folder / "faulty", faulty)
         self.accepted = DayTable(folder / "accepted", record(_ORIGIN, EVENT, date_partition=DATE))
+        replayed = record(record(line_id=BIGINT, reason=TEXT, outcome=TEXT), EVENT, date_partition=DATE)
+        self.replays = VersionedTable(folder / "replays", replayed)
 
     def screen(self, lines: DataFrame) -> None:
         """Send each line of some whole day folders to exactly one of the two tables."""
@@ -52,7 +56,8 @@ class Quarantine:
         }
         with cached(verdicts.withColumns(kept)) as screened:
             days = distinct_days(screened)
-            self.faulty.replace_days(screened.where(reason.isNotNull()), days & set(self.faulty.days()))
+            faulty = with_unique_line_ids(screened.where(reason.isNotNull()))
+            self.faulty.replace_days(faulty, days & set(self.faulty.days()))
             self.accepted.replace_days(screened.where(reason.isNull()), days & set(self.accepted.days()))
 
 

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.functions.clock import Period
-from viewmill.quality import drift, feed, history, senders, silver
+from viewmill.quality import drift, feed, history, replay, senders, silver
 from viewmill.sources.export import BACKFILLED, FEED_NOW, LOGGED, TODAY, Export, Sandbox
 
 
@@ -21,7 +21,15 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     quarantine = feed.Quarantine(sandbox.lake.quarantine)
     quarantine.screen(sandbox.export.bronze_lines())
-    return quarantine.faulty.read().drop("date_partition")
+    return quarantine.faulty.read().drop("landed_at", "date_partition")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each quarantined line when repairs were tried, with the event that it added to silver."""
+    sandbox = Sandbox(spark, data_dir).with_silver()
+    quarantine = feed.Quarantine(sandbox.lake.quarantine)
+    quarantine.screen(sandbox.export.bronze_lines())
+    return replay.replay_quarantine(quarantine, sandbox.lake.silver)
 
 
 def bronze_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from viewmill.operators.sql import (
     BLANK,
     CLEAN_BACKFILL,
     DOCUMENTS,
+    EVENT_COLUMNS,
     HAS_DEVICE,
     LINES,
     LOGGED,
@@ -172,3 +173,25 @@ WITH timed AS (
 SELECT mac, count(*) AS timed_rows, count(*) FILTER (ahead) AS ahead_rows, count(*) FILTER (behind) AS behind_rows,
        max(ingested_at) FILTER (ahead OR behind) AS last_fault_at, bool_or(latest AND (ahead OR behind)) AS still_faulty
 FROM timed GROUP BY mac HAVING bool_or(ahead OR behind)"""
+
+REPLAYED_LINES = rf"""
+WITH typed AS MATERIALIZED {LINES},
+faulty AS MATERIALIZED (SELECT line_id, reason FROM ({FAULTY_LINES})),
+owners AS (
+    SELECT mac, min(contract) AS sole_contract FROM silver_events WHERE {HAS_DEVICE}
+    GROUP BY mac HAVING count(DISTINCT contract) = 1),
+mended AS (
+    SELECT * REPLACE (
+        if(replace(contract, ' ', '') <> '', contract, sole_contract) AS contract,
+        least(landed_at, coalesce(event_time, if(regexp_full_match(time_text, '\d\d/\d\d/\d\d\d\d \d\d:\d\d'),
+                                                 try_strptime(time_text, '%d/%m/%Y %H:%M'), NULL))) AS event_time)
+    FROM typed JOIN faulty USING (line_id) LEFT JOIN owners USING (mac)),
+repaired AS MATERIALIZED (
+    SELECT * REPLACE (event_time::DATE AS date_partition) FROM mended WHERE {VALID} AND event_id IS NOT NULL),
+known AS (SELECT event_id FROM silver_events UNION SELECT event_id FROM typed ANTI JOIN faulty USING (line_id)),
+loaded AS (FROM {one_per_event("repaired", "landed_at, line_id")} ANTI JOIN known USING (event_id))
+SELECT line_id, faulty.reason,
+       CASE WHEN event_id IS NOT NULL THEN 'loaded'
+            WHEN line_id IN (SELECT line_id FROM repaired) THEN 'duplicate' ELSE 'unrepairable' END AS outcome,
+       {EVENT_COLUMNS}
+FROM faulty LEFT JOIN loaded USING (line_id)"""
