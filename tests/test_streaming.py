@@ -116,7 +116,7 @@ def test_silver_follows_uploaded_files_and_keeps_the_first_version(lake, folder)
     assert rows(lake.silver.read(), "event_id", "total_duration_sec") == [("a", 60), ("b", 60), ("c", 60)]
 
 
-def test_a_watermark_drops_what_is_behind_the_allowance(spark, lake, folder, deliver):
+def test_a_watermark_sets_aside_what_is_behind_the_allowance(spark, lake, folder, deliver):
     def batch(**times):
         return feed(spark, [line(document(name, f"2025-09-{time}:00")) for name, time in times.items()] * 2)
 
@@ -124,15 +124,28 @@ def test_a_watermark_drops_what_is_behind_the_allowance(spark, lake, folder, del
     deliver(job, batch(a="10T10:00", b="10T10:05", before_start="07T10:00"))
     loaded = deliver(job, batch(b="10T10:05", c="10T09:56", too_late="10T09:00"))
     assert column(loaded, "event_id") == ["a", "b", "c"]
+    late = job.late.read_versions()
+    assert column(late, "event_id") == ["before_start"] * 2 + ["too_late"] * 2
+    assert len(set(column(late, "line_id"))) == 4
 
 
-def test_a_watermark_loses_only_events_that_the_router_calls_late(spark, exports):
-    data_dir = str(exports / "sf0.01")
-    loaded = column(queries.stream_watermarked_silver(spark, data_dir), "event_id")
-    accepted = rows(run_sql(data_dir, sql.FIRST_LANDED_EVENTS), "event_id", "event_time")
-    late = set(column(run_sql(data_dir, sql.LATE_LINES), "event_id"))
-    assert len(loaded) == len(set(loaded))
-    assert {name for name, time in accepted if time >= LOGGED.end} - late <= set(loaded) <= dict(accepted).keys()
+def test_batching_does_not_change_what_a_watermark_lets_in_or_sets_aside(export):
+    def tables(batches):
+        lake = Sandbox(export.spark, export.data_dir).lake
+        job = WatermarkedSilverStream(lake.streams / "job", lake.silver, since=LOGGED.end)
+        replay(export.bronze_lines(), "landed_at", job.catch_up, batches)
+        return rows(job.result(TODAY)), rows(job.late.read_versions(), "event_id", "line_id")
+
+    (loaded, late), in_batches = (run.result() for run in concurrently(tables, [1, 4]).values())
+    assert loaded and late and (loaded, late) == in_batches
+    accepted = column(run_sql(export.data_dir, sql.FIRST_LANDED_EVENTS), "event_id")
+    assert {row[0] for row in loaded + late} == set(accepted)
+
+
+def test_a_clock_that_runs_ahead_closes_no_alert(spark, folder, deliver):
+    events = [event("2025-06-02"), event("2036-02-07", ingested_at=at("2025-08-30"))]
+    alerts = deliver(InactivityAlerts(folder, LOGGED.first), silver(spark, events))
+    assert column(alerts, "returned_on") == [None, None]
 
 
 def test_the_router_carries_its_marker_over_an_idle_batch(spark, folder, deliver):

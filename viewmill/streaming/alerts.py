@@ -69,7 +69,8 @@ def _with_known_devices(new: DataFrame, earlier: DataFrame) -> DataFrame:
 class InactivityAlerts(StreamJob):
     """An alert for every silence that reaches the At Risk or the Lost threshold.
 
-    Only days from `first_day` on count as activity, and with a `last_day` only those up to it.
+    Only days from `first_day` on count as activity, and with a `last_day` only those up to it. Without one,
+    rows timed after their own load are ignored, so that a clock which runs ahead closes no alert.
 
     An alert is stored as soon as its silence begins, and is raised when its day comes. So contracts that
     send nothing more need no timer and no batch. A row that breaks a silence, even a late one, withdraws
@@ -85,6 +86,8 @@ class InactivityAlerts(StreamJob):
         self.alerts = UpsertTable(folder / "alerts", _SILENCE, ["contract", "last_active", "silent_days"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        if self.last_day == date.max:
+            source = source.where(F.col("event_time") <= F.col("ingested_at"))
         active = source.select("contract", utc_date("event_time").alias("day"))
         return active.where(F.col("day").between(self.first_day, self.last_day))
 

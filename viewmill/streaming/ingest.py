@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import HOUR, as_utc, from_micros, slot_number
 from viewmill.operators.cleaning import extra_fields, live_events, stamped
-from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event
+from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event, with_unique_line_ids
 from viewmill.operators.joins import salted_lookup
 from viewmill.operators.passes import cached
 from viewmill.operators.running import with_preceding
@@ -16,14 +16,13 @@ from viewmill.schemas import BIGINT, EVENT, SILVER, TIMESTAMP, record
 from viewmill.sources.files import Folder
 from viewmill.sources.progress import LATENESS_ALLOWANCE, Markers
 from viewmill.sources.tables import DayTable, VersionedTable
-from viewmill.sources.workspace import Workspace
 from viewmill.streaming.job import StreamJob
 
 
 class SilverStream(StreamJob):
     """Appends each event to silver exactly once, as it first landed, however late that is.
 
-    Silver itself is the memory of what was loaded, so there is no state to grow or to expire, and a
+    Silver itself is the memory of what was loaded, so the stream has no state to expire, and a
     replayed batch finds nothing left to add.
     """
 
@@ -36,47 +35,23 @@ class SilverStream(StreamJob):
         return live_events(source, extra).select(*EVENT_COLUMNS, *extra, "landed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(one_per_event(batch, [earliest("landed_at"), *VERSION_ORDER])) as events:
-            append_unseen(self.silver, events)
+        _append_first_landed(self.silver, batch)
 
     def result(self, today: date) -> DataFrame:
         return self.silver.read().select(*EVENT_COLUMNS)
 
 
-class WatermarkedSilverStream(SilverStream):
-    """The incremental load as a stream: events behind the lateness allowance, or before `since`, are dropped.
-
-    Spark's watermark takes the place of the marker and bounds the state. It moves between batches, so
-    what counts as late depends on how the lines were batched.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, folder: Folder, silver: DayTable, since: datetime) -> None:
-        super().__init__(folder, silver)
-        self.since = as_utc(since)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        events = super().prepare(source).where(F.col("event_time") > self.since)
-        watermarked = events.withWatermark("event_time", f"{LATENESS_ALLOWANCE.total_seconds():.0f} seconds")
-        # Unlike a stream's dropDuplicates, an aggregate merges copies before the shuffle.
-        return watermarked.groupBy(events.drop("landed_at").columns).agg(F.min("landed_at").alias("landed_at"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Every read of a stateful batch would run the aggregate and save its state again.
-        with Workspace(self.folder.spark) as workspace:
-            super().apply(workspace.save(batch), batch_id)
-
-
 class LateLineRouter(StreamJob):
     """Sends each accepted line to `on_time`, or to `late` if it is behind the lateness allowance.
 
     A line is compared with the newest event among all lines that landed before it, in its own batch too,
     so the verdict doesn't depend on batching as it would with a watermark. Lines must come in landing order.
+    `marker` is the newest event time from before the stream began.
     """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, marker: datetime | None = None) -> None:
         super().__init__(folder)
+        self.first_marker = marker
         late_line = record(record(line_id=BIGINT), EVENT, landed_at=TIMESTAMP, marker=TIMESTAMP)
         self.on_time = VersionedTable(folder / "on_time", SILVER, partition_by=("date_partition",))
         self.late = VersionedTable(folder / "late", late_line)
@@ -86,7 +61,7 @@ class LateLineRouter(StreamJob):
         return live_events(source).select("line_id", *EVENT_COLUMNS, "landed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        carried = F.lit(self.markers.stored(self._marker_after(batch_id - 1)) if batch_id else None)
+        carried = F.lit(self.markers.stored(self._marker_after(batch_id - 1)) if batch_id else self.first_marker)
         with cached(batch) as lines:
             landings = lines.groupBy("landed_at").agg(F.max("event_time").alias("newest"))
             hour = slot_number("landed_at", HOUR)
@@ -94,12 +69,16 @@ class LateLineRouter(StreamJob):
             markers = markers.select("landed_at", F.greatest("marker", carried).alias("marker"))
             is_late = (F.col("event_time") <= F.col("marker") - LATENESS_ALLOWANCE).eqNullSafe(True)
             with cached(salted_lookup(lines, markers, ["landed_at"], "line_id")) as marked:
-                self.late.publish(marked.where(is_late), batch_id)
-                self.on_time.publish(stamped(marked.where(~is_late)), batch_id)
+                self.late.publish(with_unique_line_ids(marked.where(is_late)), batch_id)
+                self.deliver(marked.where(~is_late).drop("line_id", "marker"), batch_id)
             reached = lines.agg(F.unix_micros(F.greatest(F.max("event_time"), carried))).first()[0]
         if reached is not None:
             self.markers.save(self._marker_after(batch_id), from_micros(reached))
 
+    def deliver(self, on_time: DataFrame, batch_id: int) -> None:
+        """Store a batch's lines that aren't late."""
+        self.on_time.publish(stamped(on_time), batch_id)
+
     def result(self, today: date) -> DataFrame:
         late = self.late.read_versions()
         return late.select("line_id", "event_id", "contract", "event_time", "landed_at", "marker")
@@ -108,3 +87,30 @@ class LateLineRouter(StreamJob):
     def _marker_after(batch_id: int) -> str:
         """Batches take turns with two markers, so a replayed one still finds what its predecessor left."""
         return "after_odd_batch" if batch_id % 2 else "after_even_batch"
+
+
+class WatermarkedSilverStream(LateLineRouter):
+    """The incremental load as a stream: appends the on-time events that silver lacks, each as it first landed.
+
+    The watermark starts at `since` and moves with every landing, so batching doesn't change the result.
+    Lines at or behind it are kept in `late`.
+    """
+
+    def __init__(self, folder: Folder, silver: DayTable, since: datetime) -> None:
+        super().__init__(folder, as_utc(since) + LATENESS_ALLOWANCE)
+        self.silver = silver
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        extra = extra_fields(self.silver.schema)
+        return live_events(source, extra).select("line_id", *EVENT_COLUMNS, *extra, "landed_at")
+
+    def deliver(self, on_time: DataFrame, batch_id: int) -> None:
+        _append_first_landed(self.silver, on_time)
+
+    def result(self, today: date) -> DataFrame:
+        return self.silver.read().select(*EVENT_COLUMNS)
+
+
+def _append_first_landed(silver: DayTable, lines: DataFrame) -> None:
+    with cached(one_per_event(lines, [earliest("landed_at"), *VERSION_ORDER])) as events:
+        append_unseen(silver, events)

@@ -26,11 +26,13 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermarked_silver(spark: SparkSession, data_dir: str, now: datetime = FEED_NOW) -> DataFrame:
-    """The events that a stream with a ten-minute watermark loads, taking over from the stored marker."""
-    sandbox = Sandbox(spark, data_dir).with_markers()
+    """The events that a stream with a ten-minute watermark appends to silver, taking over from the stored marker."""
+    sandbox = Sandbox(spark, data_dir).with_silver().with_markers()
     lake = sandbox.lake
     since = lake.markers.load(BRONZE_TO_SILVER, now) - LATENESS_ALLOWANCE
-    return _replayed(sandbox, WatermarkedSilverStream(lake.streams / "silver", lake.silver, since))
+    job, files_before = WatermarkedSilverStream(lake.streams / "silver", lake.silver, since), lake.silver.files()
+    replay(sandbox.export.bronze_lines(), "landed_at", job.catch_up)
+    return lake.silver.read_files(lake.silver.files() - files_before).drop("ingested_at")
 
 
 def stream_late_line_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from viewmill.operators.sql import (
     SILVER,
     VERSION_ORDER,
     gold,
+    marker,
     one_per_event,
 )
 
@@ -21,6 +22,15 @@ SELECT line_id, event_id, contract, event_time, landed_at,
        max(event_time) OVER (ORDER BY landed_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS marker
 FROM {LIVE_LINES} QUALIFY event_time <= marker - INTERVAL 10 MINUTE"""
 
+_ON_TIME_LINES = f"""(
+    FROM {LIVE_LINES} QUALIFY event_time + INTERVAL 10 MINUTE > greatest(
+        {marker("bronze_to_silver", "2025-09-10 23:59:00")},
+        max(event_time) OVER (ORDER BY landed_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)))"""
+
+ON_TIME_EVENTS = f"""
+SELECT {EVENT_COLUMNS} FROM {one_per_event(_ON_TIME_LINES, f"landed_at, {VERSION_ORDER}")}
+ANTI JOIN silver_events USING (event_id)"""
+
 CURRENT_GOLD = f"SELECT * FROM {ALL_HISTORY_GOLD}"
 
 DASHBOARD_TOTALS = f"""
