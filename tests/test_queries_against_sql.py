@@ -29,6 +29,8 @@ STATEMENTS = {
     plans.backfill_silver_upsert: plans_sql.SILVER_WITH_BACKFILL,
     plans.silver_dedup_compaction: plans_sql.COMPACTED_SILVER,
     plans.silver_retention_purge: plans_sql.ROWS_AROUND_PURGE,
+    plans.lake_storage_expiry: plans_sql.STORAGE_AFTER_EXPIRY,
+    plans.nightly_lake_upkeep: plans_sql.GOLD_DURING_UPKEEP,
     plans.dormant_customer_erasure: plans_sql.ERASED_CONTRACTS,
     plans.silver_schema_evolution: plans_sql.TOTALS_BY_FIRMWARE,
     plans.gold_touched_key_upsert: plans_sql.UPSERTED_GOLD,
@@ -37,6 +39,7 @@ STATEMENTS = {
     plans.gold_from_daily_summaries: plans_sql.GOLD_BY_WINDOW,
     dashboard.gold_serving_view: dashboard_sql.SERVED_GOLD,
     dashboard.gold_adhoc_sql: dashboard_sql.SEGMENT_REACH,
+    dashboard.live_dashboard_refresh: dashboard_sql.LIVE_READINGS,
     dashboard.total_customers: dashboard_sql.TOTAL_CUSTOMERS,
     dashboard.segment_distribution: dashboard_sql.SEGMENT_DISTRIBUTION,
     dashboard.watch_time_by_region: dashboard_sql.WATCH_TIME_BY_REGION,
@@ -49,6 +52,7 @@ STATEMENTS = {
     dashboard.rfm_quintile_scores: dashboard_sql.QUINTILE_SCORES,
     quality.marker_backlog: quality_sql.MARKER_BACKLOG,
     quality.bronze_quarantine: quality_sql.FAULTY_LINES,
+    quality.quarantine_replay: quality_sql.REPLAYED_LINES,
     quality.bronze_stage_counts: quality_sql.STAGE_COUNTS,
     quality.bronze_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.bronze_lateness_profile: quality_sql.LATENESS_PROFILE,
@@ -83,6 +87,7 @@ STATEMENTS = {
     analytics.household_rfm: analytics_sql.HOUSEHOLD_RFM,
     analytics.sharing_ring_distance: analytics_sql.SHARING_RING_DISTANCE,
     streaming.stream_bronze_to_silver: streaming_sql.FIRST_LANDED_EVENTS,
+    streaming.stream_watermarked_silver: streaming_sql.ON_TIME_EVENTS,
     streaming.stream_late_line_routing: streaming_sql.LATE_LINES,
     streaming.stream_gold_upsert: streaming_sql.CURRENT_GOLD,
     streaming.stream_bronze_to_dashboard: streaming_sql.DASHBOARD_TOTALS,
