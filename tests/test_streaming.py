@@ -193,7 +193,7 @@ def test_a_running_stream_follows_silver_from_empty_and_stops_when_it_is_rewritt
         lake.silver.append(silver(spark, [event()]))
         while not job.customers.changes.versions():
             running.processAllAvailable()
-        maintenance.compact(lake.silver)
+        lake.silver.replace_days(lake.silver.read())
         with pytest.raises(StreamingQueryException, match="silver was rewritten"):
             running.awaitTermination(60)
     finally:
