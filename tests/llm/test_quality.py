@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, junk, prose, with_odd_rows, words
 from viewmill.llm import divergence, rule_ensemble
+from viewmill.operators import joins
 
 
 def test_a_few_rules_classify_held_out_texts(spark, random):
@@ -45,7 +46,8 @@ def basic_counts(text):
 def test_basic_counts_agree_with_plain_python(spark, random):
     texts = ["".join(random.choices(["a ", "b ", "<c>\n", "\n"], k=size)) for size in range(0, 300, 5)]
     rows = with_odd_rows([*texts, "la " * 8, "la " * 9, prose(random, 20_000) * 2])
-    result = divergence.apply_quality_rules(documents(spark, rows, lang=None), []).collect()
+    docs = documents(spark, rows, lang=None)
+    result = divergence.apply_quality_rules(docs, divergence.language_references(docs)).collect()
     assert Counter(row[:7] for row in result) == Counter((doc_id, *basic_counts(text)) for doc_id, text in rows)
     assert all(row.kept != row.base_failed for row in result)
 
@@ -59,6 +61,33 @@ def test_texts_unlike_their_language_are_rejected(spark, random):
         assert {row.doc_id for row in result.where("kept").collect()} == set(range(100))
 
 
+def verdicts(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    return divergence.apply_quality_rules(docs, divergence.language_references(docs)).collect()
+
+
+def in_language(random, number, size):
+    """Clean prose of a language that is made up for the test, and shares no word with any other."""
+    return " ".join(chr(0x4E00 + number) + word for word in words(prose(random, size)))
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "salted"])
+def test_each_of_many_languages_has_its_own_reference(spark, random, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    rows = [(number, f"l{number:03}", in_language(random, number, 1000)) for number in range(300)]
+    unnamed = [(None, None, rows[number][2]) for number in (298, 299, 299)]
+    result = verdicts(spark, [*rows, *unnamed, (300, "rare", in_language(random, 300, 400))])
+    assert Counter(row.doc_id for row in result if row.kept) == Counter([*range(301), None, None, None])
+    assert all(row.word_distance == row.character_distance == 0 for row in result if row.doc_id != 300)
+
+
+def test_the_basic_rules_decide_a_language_with_too_few_words(spark, random):
+    rare = [(1, "rare", in_language(random, 1, 400)), (2, "rare", in_language(random, 1, 10))]
+    for others in ([], [(3, "en", prose(random, 2000))]):
+        result = {row.doc_id: row[-3:] for row in verdicts(spark, rare + others)}
+        assert (result[1], result[2]) == ((True, None, None), (False, None, None))
+
+
 def test_known_distances(spark):
     cases = [([3, 1], [0.75, 0.25]), ([4, 0], [0.0, 1.0]), ([2, 0], [0.5, 0.5]), ([0, 0], [0.5, 0.5])]
     distances = spark.range(1).select(*(divergence.jensen_shannon(F.lit(a), F.lit(b)) for a, b in cases)).first()

@@ -4,8 +4,7 @@ Each language's reference is two histograms over the whole corpus: of character
 with one bin for all others. Shouting, markup debris and keyword lists stand out by their Jensen-Shannon distance.
 """
 
-from collections import defaultdict
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import reduce
 from math import log
 
@@ -16,7 +15,6 @@ from viewmill.llm.columns import (
     SPACE,
     SYMBOL,
     array_sum,
-    constant,
     count_characters,
     count_repeats,
     let,
@@ -25,21 +23,15 @@ from viewmill.llm.columns import (
     with_computed,
     words_of,
 )
+from viewmill.operators.joins import fits_broadcast, salted_lookup
+from viewmill.sources.workspace import materialize
 
 # Capitals, digits, the punctuation of prose, and all other marks. White space and then the rest follow as two bins.
 CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", r"""[.,;:'"()\-]""", r"""[\p{P}\p{S}&&[^.,;:'"()\-]]""")
 
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEAT_PERCENT = 20, 8, 30
 
-
-@dataclass(frozen=True)
-class Reference:
-    """A language's shares of the character classes, its common words, and their shares followed by the rest's."""
-
-    lang: str
-    character_shares: list[float]
-    common_words: list[str]
-    word_shares: list[float]
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -49,93 +41,68 @@ class Tolerance:
     max_distance: float
     min_items: int
 
-    def allows(self, distance: Column, items: Column, bins: int) -> Column:
+    def allows(self, distance: Column, items: Column, bins: Column | int) -> Column:
         """Short texts stray by chance, so twice the divergence expected of a fair sample is allowed on top."""
         chance = 2 * (bins - 1) / (8 * log(2) * F.greatest(items, F.lit(1)))
         return (items < self.min_items) | distance.isNull() | (distance * distance <= self.max_distance**2 + chance)
 
 
-def language_references(
-    docs: DataFrame, common_words: int = 24, min_words: int = 1000, max_languages: int = 256
-) -> list[Reference]:
-    """References, counted over all texts, for the `max_languages` largest values of `lang` with `min_words` words."""
+def language_references(docs: DataFrame, common_words: int = 24, min_words: int = 1000) -> DataFrame:
+    """A stored table, counted over all texts, with a row for every `lang` that has `min_words` words.
+
+    A row holds the language's `character_shares`, its `common_words`, and their `word_shares` followed by the rest's.
+    """
     text, bins = text_or_empty(), range(len(CHARACTER_CLASSES) + 2)
     named = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    counted = with_computed(named, classes=_character_counts(text), words=F.size(words_of(text)))
-    totals = counted.groupBy("lang").agg(
-        F.sum("words").alias("words"), F.array(*(F.sum(F.col("classes")[i]) for i in bins)).alias("classes")
-    )
-    languages = totals.where(F.col("words") >= max(1, min_words)).orderBy(F.desc("words"), "lang").take(max_languages)
+    class_totals = F.array(*(F.sum(F.col("classes")[i]) for i in bins)).alias("classes")
+    characters = with_computed(named, classes=_character_counts(text)).groupBy("lang").agg(class_totals)
 
-    chosen = named.where(F.col("lang").isin([language.lang for language in languages]))
-    counts = chosen.select("lang", F.explode(words_of(text)).alias("word")).groupBy("lang", "word").count()
+    counts = named.select("lang", F.explode(words_of(text)).alias("word")).groupBy("lang", "word").count()
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("words")).where(F.col("words") >= min_words)
     # Spark takes each partition's leaders first, so no task receives a language's whole vocabulary.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    leaders = defaultdict(dict)
-    for lang, word, count, _ in sorted(counts.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()):
-        leaders[lang][word] = count
-
-    def shares(amounts: list[int]) -> list[float]:
-        return [amount / sum(amounts) for amount in amounts]
-
-    def reference(lang: str, words: int, classes: list[int]) -> Reference:
-        common = leaders[lang]
-        return Reference(lang, shares(classes), list(common), shares([*common.values(), words - sum(common.values())]))
-
-    return [reference(*language) for language in languages]
+    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
+    leaders = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("leaders"))
+
+    def shares(amounts: Column) -> Column:
+        return let(array_sum(amounts), lambda total: F.transform(amounts, lambda amount: amount / total))
+
+    languages = sizes.join(characters, "lang").join(leaders, "lang", "left")
+    common = F.coalesce("leaders", F.array())
+    references = languages.select(
+        "lang",
+        shares(F.col("classes")).alias("character_shares"),
+        common["word"].alias("common_words"),
+        shares(_with_rest(common["count"], F.col("words"))).alias("word_shares"),
+    )
+    return materialize(references)
 
 
 def apply_quality_rules(
     docs: DataFrame,
-    references: list[Reference],
+    references: DataFrame,
     characters: Tolerance = Tolerance(0.26, 200),
     words: Tolerance = Tolerance(0.28, 50),
 ) -> DataFrame:
     """For each row: `doc_id`, basic counts, `base_failed`, `kept`, and the two distances from its reference.
 
     The basic rules fail a text of under 20 words, so also a null or empty one, and one with over 30% of its words
-    in repeated 8-word windows. A row whose `lang` is null or has no reference is held against the nearest one.
-    Without references the distances are null and the basic rules decide. Rows are judged one by one, whatever
-    their ids, and other columns are ignored.
+    in repeated 8-word windows. A row with a `lang` is held against that language alone, and one without against
+    the nearest of all. Where there is no such reference the distances are null and the basic rules decide. Rows
+    are judged one by one, whatever their ids, and other columns are ignored.
     """
-    text, all_words = F.col("text"), F.col("words")
-    rows = with_computed(docs.select("doc_id", "lang", text_or_empty().alias("text")), words=words_of(text))
-    schema = "lang:string,character_shares:array<double>,common_words:array<string>,word_shares:array<double>"
-    known = constant([asdict(reference) for reference in references], f"array<struct<{schema}>>")
-    own = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
-    candidates = F.when(F.size(own) > 0, own).otherwise(known)
-
-    def character_distance(counts: Column) -> Column:
-        return F.array_min(F.transform(candidates, lambda each: jensen_shannon(counts, each["character_shares"])))
-
-    def word_distance(listing: Column) -> Column:
-        def distance_to(reference: Column) -> Column:
-            counts = _word_counts(listing, reference["common_words"], F.size(all_words))
-            return let(counts, lambda bound: jensen_shannon(bound, reference["word_shares"]))
-
-        return F.array_min(F.transform(candidates, distance_to))
-
-    common = sorted({word for reference in references for word in reference.common_words})
-    listed = F.array_join(F.filter(all_words, lambda word: word.isin(common)), "  ")
-    counts = {
-        "n_words": F.size(all_words),
-        "word_chars": F.length(F.array_join(all_words, "")),
-        "n_symbols": count_characters(text, SYMBOL),
-        "n_dup_lines": let(lines_of(text), count_repeats),
-        "n_repeat_words": _words_in_repeats(all_words),
-    }
-    measured = with_computed(
-        rows,
-        **{name: count.cast("long") for name, count in counts.items()},
-        character_distance=let(_character_counts(text), character_distance),
-        word_distance=let(F.concat(F.lit(" "), listed, F.lit(" ")), word_distance),
-    )
-    n_words, word_bins = F.col("n_words"), max((len(reference.word_shares) for reference in references), default=1)
+    rows, has_lang = docs.select("doc_id", "lang", text_or_empty().alias("text")), F.col("lang").isNotNull()
+    # Only flat rows can be measured, so the arrays count by their size as text.
+    fits = fits_broadcast(references.select(F.to_json(F.struct("*")).alias("reference")))
+    named = _against_own(rows.where(has_lang), references, fits)
+    measured = named.unionByName(_against_nearest(rows.where(~has_lang), references, fits))
+
+    n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    typical = characters.allows(F.col("character_distance"), F.length(text), len(CHARACTER_CLASSES) + 2)
-    typical &= words.allows(F.col("word_distance"), n_words, word_bins)
+    typical = characters.allows(F.col("character_distance"), F.col("n_chars"), len(CHARACTER_CLASSES) + 2)
+    typical &= words.allows(F.col("word_distance"), n_words, F.col("word_bins"))
     verdicts = (failed.alias("base_failed"), (~failed & typical).alias("kept"))
-    return measured.select("doc_id", *counts, *verdicts, "character_distance", "word_distance")
+    return measured.select("doc_id", *_COUNTS, *verdicts, "character_distance", "word_distance")
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -151,6 +118,59 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     return let(array_sum(counts), distance)
 
 
+def _against_own(rows: DataFrame, references: DataFrame, broadcast: bool) -> DataFrame:
+    """Each row's counts, and its distances from the reference of its `lang` if there is one."""
+    if broadcast:
+        paired = rows.join(F.broadcast(references), "lang", "left")
+    else:
+        every_language = rows.select("lang").distinct().join(references, "lang", "left")
+        paired = salted_lookup(rows, every_language, ["lang"], F.xxhash64("doc_id", "text"))
+    return _with_distances(_with_counts(paired), "doc_id")
+
+
+def _against_nearest(rows: DataFrame, references: DataFrame, broadcast: bool) -> DataFrame:
+    """Each row's counts, and its least distances from any reference. Only numbers reach the shuffle."""
+    # Ids may repeat or be null, so rows get numbers, which are stored to stay the same when a task is retried.
+    numbered = materialize(rows.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
+    # A blank reference gives null distances, and keeps the rows when there is no other.
+    candidates = references.unionByName(rows.sparkSession.sql("SELECT NULL AS lang"), allowMissingColumns=True)
+    paired = _with_counts(numbered).crossJoin(F.broadcast(candidates) if broadcast else candidates)
+    least = (F.min(name).alias(name) for name in ("character_distance", "word_distance"))
+    by_row = _with_distances(paired, "row", "doc_id").groupBy("row", "doc_id", *_COUNTS, "n_chars")
+    return by_row.agg(*least, F.max("word_bins").alias("word_bins")).drop("row")
+
+
+def _with_counts(rows: DataFrame) -> DataFrame:
+    """Add all that depends on the `text` alone: its `words`, the basic counts, `n_chars` and its `classes`."""
+    text, words = F.col("text"), F.col("words")
+    return with_computed(
+        with_computed(rows, words=words_of(text)),
+        n_words=F.size(words).cast("long"),
+        word_chars=F.length(F.array_join(words, "")).cast("long"),
+        n_symbols=count_characters(text, SYMBOL).cast("long"),
+        n_dup_lines=let(lines_of(text), count_repeats).cast("long"),
+        n_repeat_words=_words_in_repeats(words).cast("long"),
+        n_chars=F.length(text),
+        classes=_character_counts(text),
+    )
+
+
+def _with_distances(paired: DataFrame, *keys: str) -> DataFrame:
+    """For counted texts that each stand beside a reference: `keys`, the counts, both distances and `word_bins`."""
+    common, shares = F.col("common_words"), F.col("word_shares")
+    # Searching one string is far cheaper than an array. It also lets parts of words through, which aren't counted.
+    likely = let(F.array_join(common, ""), lambda joined: F.filter("words", lambda word: joined.contains(word)))
+    listing = F.concat(F.lit(" "), F.array_join(likely, "  "), F.lit(" "))
+    counts = let(listing, lambda bound: _word_counts(bound, common, F.col("n_words")))
+    measures = {
+        "character_distance": jensen_shannon(F.col("classes"), F.col("character_shares")),
+        "word_distance": let(counts, lambda bound: jensen_shannon(bound, shares)),
+        "word_bins": F.size(shares),
+    }
+    measured = with_computed(paired, **{name: F.when(shares.isNotNull(), value) for name, value in measures.items()})
+    return measured.select(*keys, *_COUNTS, "n_chars", *measures)
+
+
 def _character_counts(text: Column) -> Column:
     """Small ASCII letters and spaces, the bulk of prose, are taken out first so that each class scans little."""
     spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
