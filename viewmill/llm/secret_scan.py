@@ -89,12 +89,19 @@ def _transitions(counts: Counter, by_frequency: float, uniform: float) -> list[l
     return [after(first) for first in ALPHABET]
 
 
-def find_secrets(docs: DataFrame, model: MarkovRatio, min_length: int = 20, min_ratio: float = 0.6) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    model: MarkovRatio,
+    min_length: int = MIN_ASSIGNED_LENGTH,
+    min_ratio: float = 0.6,
+    evidence_steps: int = 19,
+) -> DataFrame:
     """Add or replace `spans`, a list of (`kind`, `start`, `end`) in code points from 0, the end excluded.
 
     The span of an assignment is its value. A `markov` span is a token of at least `min_length` that scores
-    `min_ratio` or more and isn't already inside a pattern's span. Rows are scanned one by one, whatever their
-    other columns hold, and a null text has no spans.
+    `min_ratio` or more and isn't already inside a pattern's span. A few steps can score high by chance, so the
+    ratios of a token with fewer than `evidence_steps` must sum to what that many steps would need. Rows are
+    scanned one by one, whatever their other columns hold, and a null text has no spans.
     """
     if min_length < 2:
         raise ValueError("a token needs two characters to be scored")
@@ -105,7 +112,8 @@ def find_secrets(docs: DataFrame, model: MarkovRatio, min_length: int = 20, min_
         return F.when(length >= MIN_ASSIGNED_LENGTH, length)
 
     def if_random(match: Column) -> Column:
-        return F.when(model.score(match) >= min_ratio, F.length(match))
+        shortness = F.greatest(evidence_steps / (F.length(match) - 1), F.lit(1.0))
+        return F.when(model.score(match) >= min_ratio * shortness, F.length(match))
 
     searches = ((ASSIGNMENT, assigned), (ACCESS_KEY, F.length), (HEX, F.length), (_long_token(min_length), if_random))
     *fixed, modelled = (_spans(text, kind, *search) for kind, search in zip(KINDS, searches))
