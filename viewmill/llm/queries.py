@@ -32,9 +32,10 @@ def with_quality_score(docs: DataFrame, data_dir: str) -> DataFrame:
     return rule_ensemble.score_quality(docs, rule_ensemble.train_rule_ensemble(docs, labels))
 
 
-def with_secret_spans(docs: DataFrame) -> DataFrame:
+def with_secret_spans(docs: DataFrame, whole_assignments: bool = False) -> DataFrame:
     """Add `spans`, from the fixed patterns and from Markov models of the documents' own tokens."""
-    return secret_scan.find_secrets(docs, secret_scan.train_markov_ratio(secret_scan.label_tokens(docs)))
+    model = secret_scan.train_markov_ratio(secret_scan.label_tokens(docs))
+    return secret_scan.find_secrets(docs, model, whole_assignments=whole_assignments)
 
 
 def pretraining_pieces(docs: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that fixed patterns find, and the places of all."""
+    """Each document's secrets: counts and a digest of the fixed patterns' whole matches, and the places of all."""
 
     def listed(spans: Column) -> Column:
         places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -92,7 +93,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     fixed = secret_scan.KINDS[:-1]
-    return with_secret_spans(read_table(spark, data_dir, "documents")).select(
+    return with_secret_spans(read_table(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
         F.sha2(listed(of_kinds(*fixed)), 256).alias("base_sha256"),

@@ -95,13 +95,15 @@ def find_secrets(
     min_length: int = MIN_ASSIGNED_LENGTH,
     min_ratio: float = 0.6,
     evidence_steps: int = 19,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add or replace `spans`, a list of (`kind`, `start`, `end`) in code points from 0, the end excluded.
 
-    The span of an assignment is its value. A `markov` span is a token of at least `min_length` that scores
-    `min_ratio` or more and isn't already inside a pattern's span. A few steps can score high by chance, so the
-    ratios of a token with fewer than `evidence_steps` must sum to what that many steps would need. Rows are
-    scanned one by one, whatever their other columns hold, and a null text has no spans.
+    The span of an assignment is its value, or with `whole_assignments` all of the match, from the name on. A
+    `markov` span is a token of at least `min_length` that scores `min_ratio` or more and isn't already inside a
+    pattern's span. A few steps can score high by chance, so the ratios of a token with fewer than `evidence_steps`
+    must sum to what that many steps would need. Rows are scanned one by one, whatever their other columns hold,
+    and a null text has no spans.
     """
     if min_length < 2:
         raise ValueError("a token needs two characters to be scored")
@@ -109,7 +111,7 @@ def find_secrets(
 
     def assigned(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(length >= MIN_ASSIGNED_LENGTH, length)
+        return F.when(length >= MIN_ASSIGNED_LENGTH, F.length(match) if whole_assignments else length)
 
     def if_random(match: Column) -> Column:
         shortness = F.greatest(evidence_steps / (F.length(match) - 1), F.lit(1.0))
