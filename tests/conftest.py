@@ -8,6 +8,7 @@ import pytest
 from tests.awkward import write_awkward_export
 from tests.support import write_export
 from viewmill import Lake, build_session
+from viewmill.sources import tables
 from viewmill.sources.files import Folder
 
 
@@ -78,6 +79,23 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def watch_day_shuffles(monkeypatch):
+    """Makes a day of some hundred rows count as large; once called, lists how many rows each write shuffles by day."""
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 5000)
+    counts, by_day = [], tables._by_day
+
+    def counted(rows):
+        counts.append(rows.count())
+        return by_day(rows)
+
+    def watch():
+        monkeypatch.setattr(tables, "_by_day", counted)
+        return counts
+
+    return watch
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

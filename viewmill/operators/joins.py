@@ -58,6 +58,11 @@ def around_keys(rows: DataFrame, keys: DataFrame, step: Callable[[DataFrame], Da
     return step(likely_having_keys(rows, keys)).unionByName(_sifted(rows, keys, "left_anti"), allowMissingColumns=True)
 
 
+def surely_lacking_keys(rows: DataFrame, keys: DataFrame, exempt: Column) -> DataFrame:
+    """The rows that `likely_having_keys` leaves out, and the `exempt` ones, each still in its partition."""
+    return _sifted(rows, keys, "left").where(exempt | F.col("_word").isNull()).drop("_word", "_bits")
+
+
 def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     fingerprint = f"xxhash64(`{'`, `'.join(keys.columns)}`)"
     word = F.expr(f"pmod({fingerprint} >> 18, {FILTER_WORDS})")

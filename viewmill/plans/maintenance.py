@@ -11,7 +11,7 @@ from viewmill.functions.clock import Period
 from viewmill.functions.parsing import is_blank
 from viewmill.functions.segments import recency_days
 from viewmill.operators.dedup import VERSION_ORDER, earliest, one_per_event
-from viewmill.operators.joins import around_keys, broadcast_if_small, having_keys, lacking_keys, likely_having_keys
+from viewmill.operators.joins import broadcast_if_small, having_keys, lacking_keys, likely_having_keys
 from viewmill.plans.silver import WINDOW_DAYS
 from viewmill.sources.files import Folder
 from viewmill.sources.lake import Lake
@@ -36,7 +36,7 @@ def compact(silver: DayTable) -> DataFrame:
     places = likely_having_keys(rows, ids).select("event_id", "date_partition").distinct()
     if days := distinct_days(having_keys(places, ids)) | silver.fragmented_days():
         first_loaded = partial(one_per_event, order=[*VERSION_ORDER, earliest("ingested_at")])
-        silver.replace_days(around_keys(silver.read_days(days), ids, first_loaded), days)
+        silver.revise_days(days, ids, first_loaded)
     return repeats
 
 

@@ -165,7 +165,9 @@ def silver_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Sandbox(spark, data_dir).with_silver().lake.silver
     repeats = maintenance.compact(table)
     compacted = table.read().select(*EVENT_COLUMNS, "ingested_at")
-    return join_null_safe(compacted, repeats, ["event_id"], "left").fillna({"copies": 1})
+    ids = repeats.select("event_id")
+    counted = around_keys(compacted, ids, lambda rows: join_null_safe(rows, repeats, ["event_id"], "left"))
+    return counted.fillna({"copies": 1})
 
 
 def silver_retention_purge(

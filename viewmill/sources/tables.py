@@ -4,18 +4,23 @@ import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from math import ceil
 from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from viewmill.operators.joins import around_keys, likely_having_keys, surely_lacking_keys
 from viewmill.schemas import BIGINT, record
 from viewmill.sources.files import FILES_OF_ANY_AGE, Folder, no_rows
+from viewmill.sources.workspace import Workspace
 
 # About 200 MB of silver rows.
 MAX_ROWS_PER_FILE = 5_000_000
 SMALL_FILE_BYTES = 8 << 20
+REWRITTEN_FILE_BYTES = 64 << 20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_COLUMNS = "added_columns.json"
@@ -39,6 +44,11 @@ def _days(day_set: list) -> set[date | None]:
     return {day for (day,) in day_set}
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Send each day to few tasks, hence few files; adaptive execution splits a large day again."""
+    return rows.hint("rebalance", "date_partition")
+
+
 @dataclass(frozen=True)
 class Written:
     """How many rows a write stored, and in which days."""
@@ -144,22 +154,42 @@ class DayTable:
     def append(self, rows: DataFrame) -> Written:
         """Add rows in new files. Existing files stay as they are, and no rows make no file."""
         self._notes.write_text(_APPENDS, str(self.appends + 1))
-        return self._write(rows, "append")
+        return self._write(_by_day(self._conformed(rows)), "append")
 
     def replace(self, rows: DataFrame) -> Written:
         """Make `rows`, which must not be read from this table, its whole content."""
-        return self._overwrite(rows, "static")
+        return self._overwrite(_by_day(self._conformed(rows)), "static")
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None] = ()) -> Written:
         """Make `rows` the content of their days and of `days`, leaving all other days untouched.
 
         `rows` may be read from this table: Spark swaps the days only after every task has finished.
         """
-        written = self._overwrite(rows, "dynamic")
-        for emptied in set(days) - written.days:
-            nothing = no_rows(self.folder.spark, self.schema).drop("date_partition")
-            nothing.write.mode("overwrite").parquet(self.folder_of(emptied).path)
-        return written
+        return self._swap_days(_by_day(self._conformed(rows)), days)
+
+    def revise_days(self, days: set[date | None], keys: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Written:
+        """Rewrite `days` in few files through a `step` that may add rows, but changes only those with stored `keys`.
+
+        A large day already lies together, so only what the step returns is shuffled to it. Its other rows go
+        straight from the old files to the new ones.
+        """
+        sizes = {day: sum(self.folder_of(day).sizes("*.parquet")) for day in self.days() if day in days}
+        files = {day: ceil(size / REWRITTEN_FILE_BYTES) for day, size in sizes.items() if size >= SMALL_FILE_BYTES}
+        if not files:
+            return self.replace_days(around_keys(self.read_days(days), keys, step), days)
+        with Workspace(self.folder.spark) as workspace:
+            revised = DayTable(workspace.folder / "revised", self.schema)
+            changes = revised.append(self._conformed(step(likely_having_keys(self.read_days(days), keys))))
+
+            def old_and_new(some: set[date | None]) -> DataFrame:
+                old = self.read_files(set(map(_partition_name, some & sizes.keys())))
+                new = revised.read_files(set(map(_partition_name, some & changes.days)))
+                return old.withColumn("_new", F.lit(False)).union(new.withColumn("_new", F.lit(True)))
+
+            small = _by_day(old_and_new((days | changes.days) - files.keys()))
+            large = (old_and_new({day}).coalesce(count) for day, count in files.items())
+            rows = surely_lacking_keys(reduce(DataFrame.union, large, small), keys, exempt=F.col("_new"))
+            return self._swap_days(rows.drop("_new"), days)
 
     def drop_days(self, days: list[date], remove: Callable[[Folder], None]) -> None:
         """Have the storage's owner `remove` some days, and the index that knows their ids."""
@@ -170,6 +200,13 @@ class DayTable:
         for folder in filter(Folder.exists, [self.id_index, *map(self.folder_of, days)]):
             remove(folder)
 
+    def _swap_days(self, rows: DataFrame, days: Iterable[date | None]) -> Written:
+        written = self._overwrite(rows, "dynamic")
+        for emptied in set(days) - written.days:
+            nothing = no_rows(self.folder.spark, self.schema).drop("date_partition")
+            nothing.write.mode("overwrite").parquet(self.folder_of(emptied).path)
+        return written
+
     def _overwrite(self, rows: DataFrame, scope: str) -> Written:
         # The time of the swap is a generation of its own, so that nobody goes on from what they read in it.
         generation = self.generation
@@ -178,17 +215,16 @@ class DayTable:
         self._notes.write_text(_GENERATION, str(generation + 2))
         return written
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         added = self._added_columns()
         unset = {field.name: F.lit(None).cast(field.dataType) for field in added if field.name not in rows.columns}
+        return rows.withColumns(unset).select(*self.declared.names, *added.names)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
         observation = Observation()
         (
-            rows.withColumns(unset)
-            .select(*self.declared.names, *added.names)
-            # Each day goes to few tasks, hence few files; adaptive execution splits a large day again.
-            .hint("rebalance", "date_partition")
             # Spark takes what the last stage observes once per task, even if tasks are retried.
-            .observe(observation, F.count("*").alias("rows"), _day_set())
+            rows.observe(observation, F.count("*").alias("rows"), _day_set())
             .write.mode(mode)
             .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
             # Under the default id, a write would also publish the finished tasks of one that was killed.
