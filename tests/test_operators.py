@@ -124,6 +124,25 @@ def test_concurrency_of_overlapping_intervals_on_several_boxes(spark, monkeypatc
     assert {moment for moment in range(-300, 1000) if boxes_at(moment - 1) != boxes_at(moment)} <= settled.keys()
 
 
+def test_ordinary_and_crowded_groups_get_the_same_levels_and_probes(spark):
+    pick, probes = random.Random(3), [-HOUR, 30 * HOUR]
+    boxes = [("hotel", "lobby")] * 200 + [("hotel", f"room{n % 50}") for n in range(200)]
+    boxes += [(home, box) for home in (None, *map(str, range(40))) for box in ("a", "a", "b", "b", None, None)]
+    starts = [(home, box, pick.randrange(-5, 20)) for home, box in boxes]
+    spans = [(home, box, start * HOUR, (start + pick.randint(1, 9)) * HOUR) for home, box, start in starts]
+    given = table(spark, spans, home=TEXT, box=TEXT, start=BIGINT, end=BIGINT)
+    steps = rows(intervals.concurrency(given, "home", ["box"], probes), "home", "instant", "change", "level")
+
+    def boxes_at(place, moment):
+        return len({box for home, box, start, end in spans if home == place and start <= moment < end})
+
+    settled = {(home, instant): level for home, instant, _, level in sorted(steps, key=lambda step: step[2])}
+    assert settled == {key: boxes_at(*key) for key in settled}
+    ends = {(home, moment) for home, _, *moments in spans for moment in moments}
+    assert {(home, at) for home, at in ends if boxes_at(home, at - 1) != boxes_at(home, at)} <= settled.keys()
+    assert {(home, probe) for home, _ in boxes for probe in probes} <= settled.keys()
+
+
 def random_links(seed):
     """Chains, a ring, a large hub and random clutter, with names in no helpful order."""
     pick = random.Random(seed)

@@ -89,6 +89,12 @@ def test_one_hour_of_one_key_is_shared_by_many_tasks(spark, settings):
     assert tuple(steps.agg(F.count("*"), F.max("level")).first()) == (40_000, 20_000)
 
 
+def test_ordinary_groups_are_swept_in_a_single_shuffle(spark):
+    start = F.col("id") * MINUTE
+    viewings = spark.range(2000).withColumns({"key": F.col("id") % 500, "start": start, "end": start + HOUR})
+    assert operators(intervals.concurrency(viewings, "key", ["id"])).count("Exchange") == 1
+
+
 def test_known_ids_reach_the_join_without_a_shuffle(spark, lake, export):
     lake.silver.append(silver(spark, [event()]))
     with known_ids(spark, lake.silver) as index:

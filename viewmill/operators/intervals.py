@@ -4,6 +4,7 @@ An interval is a row with `start` and `end` in epoch microseconds, its end exclu
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -19,6 +20,9 @@ from viewmill.sources.workspace import materialize
 # Time is cut into this many blocks per shuffle partition, so that even a single key keeps all tasks busy.
 BLOCKS_PER_TASK = 4
 
+# As many intervals as a task can sort, with both their ends, in a few hundred MB.
+INTERVALS_PER_TASK = 1_000_000
+
 
 def playing(events: DataFrame) -> DataFrame:
     """The events that have a time and a duration, as the intervals in which they play."""
@@ -43,32 +47,95 @@ def concurrency(intervals: DataFrame, group: str, member: Sequence[str], probes:
     and then one for all its starts, so intervals that only touch never raise the level. At each of the instants in
     `probes` every group has a row of starts, if only of none. Intervals must last a second or more.
 
-    Only an interval's two ends are swept, in blocks of equally many, so even one hour of one group is shared by
-    many tasks and a long interval costs no more than a short one.
+    Only an interval's two ends are swept, so a long interval costs no more than a short one. An ordinary group is
+    shuffled once and swept where it lands. A crowded one is swept in blocks of equally many ends, so even one hour
+    of it is shared by many tasks.
+    """
+    spans = intervals.select(group, *member, "start", "end")
+    total = spans.count()
+    tasks = max(_shuffle_partitions(spans), ceil(total / INTERVALS_PER_TASK))
+    block_rows = total / max(1, tasks * BLOCKS_PER_TASK)
+    ordinary, crowded = _split_crowded(spans, [group], block_rows)
+
+    # All windows that follow are keyed by the group, so they share this shuffle.
+    disjoint = _disjoint(ordinary.repartition(tasks, group), [group, *member])
+    levels = _levels(_turns(disjoint, ordinary, group, probes), group)
+    if crowded is None:
+        return levels
+
+    quiet, busy = _split_crowded(crowded, [group, *member], block_rows)
+    disjoint = _disjoint(quiet.repartition(tasks, group, *member), [group, *member])
+    if busy is not None:
+        disjoint = disjoint.unionByName(_disjoint_in_blocks(busy, [group, *member]))
+    return levels.union(_levels_in_blocks(_turns(disjoint, crowded, group, probes), group))
+
+
+def _split_crowded(rows: DataFrame, keys: Sequence[str], limit: float) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with over `limit` rows if there are any.
+
+    With a block's rows as the limit there are fewer such keys than blocks. A key that shares its hash with one of
+    them is treated as crowded too, which changes no result.
     """
-    start, end = F.col("start"), F.col("end")
+    key = F.xxhash64(*keys)
+    sizes = rows.groupBy(key.alias("key")).count()
+    crowded = [row["key"] for row in sizes.where(F.col("count") > limit).collect()]
+    return (rows.where(~key.isin(crowded)), rows.where(key.isin(crowded))) if crowded else (rows, None)
+
+
+def _disjoint(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return _beyond_reach(spans.withColumn("reach", F.max("end").over(earlier)))
+
+
+def _disjoint_in_blocks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A member's intervals that start in the same second overlap for certain. Merging those first takes
     # floods of copies out before the shuffle.
-    by_second = intervals.groupBy(group, *member, floor_div(start, SECOND).alias("_second"))
-    merged = materialize(by_second.agg(F.min(start).alias("start"), F.max(end).alias("end")).drop("_second"))
+    by_second = spans.groupBy(*keys, floor_div(F.col("start"), SECOND).alias("_second"))
+    merged = materialize(by_second.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_second"))
+    return _beyond_reach(_sweep(merged, keys, "start", reach=(F.max, "end")))
+
+
+def _beyond_reach(spans: DataFrame) -> DataFrame:
+    """Each interval keeps only what lies beyond its member's earlier ones, so a member never counts twice."""
+    return spans.withColumn("start", F.greatest("start", "reach")).where(F.col("start") < F.col("end"))
+
 
-    # Each interval keeps only what lies beyond its member's earlier ones, so a member never counts twice.
-    reached = _sweep(merged, [group, *member], "start", reach=(F.max, "end"))
-    disjoint = reached.withColumn("start", F.greatest(start, "reach")).where(start < end)
-    steps = disjoint.select(group, _steps("instant", start, end))
+def _turns(disjoint: DataFrame, spans: DataFrame, group: str, probes: Sequence[int]) -> DataFrame:
+    """The ends of `disjoint` and the probes for the groups of `spans`. A `turn` goes by time, ends before starts."""
+    steps = disjoint.select(group, _steps("instant", F.col("start"), F.col("end")))
     if probes:
         instants = F.explode(F.lit(np.array(probes, dtype=np.int64)))
-        steps = steps.union(merged.select(group).distinct().select(group, instants, F.lit(0)))
-
+        steps = steps.union(spans.select(group).distinct().select(group, instants, F.lit(0)))
     turn = 2 * F.col("instant") + (F.col("change") >= 0).cast("long")
-    netted = materialize(steps.groupBy(group, "instant", turn.alias("turn")).agg(F.sum("change").alias("change")))
+    return steps.select(group, turn.alias("turn"), "change")
+
+
+def _levels(turns: DataFrame, group: str) -> DataFrame:
+    in_order = Window.partitionBy(group).orderBy("turn")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = turns.withColumns({"level": F.sum("change").over(so_far), "_next": F.lead("turn").over(in_order)})
+    settled = running.where(~F.col("turn").eqNullSafe(F.col("_next")))
+    change = F.col("level") - F.lag("level", 1, 0).over(in_order)
+    return settled.select(group, _instant_of_turn(), change.alias("change"), "level")
+
+
+def _levels_in_blocks(turns: DataFrame, group: str) -> DataFrame:
+    netted = materialize(turns.groupBy(group, "turn").agg(F.sum("change").alias("change")))
     swept = _sweep(netted, [group], "turn", before=(F.sum, "change"))
-    return swept.select(group, "instant", "change", (F.zeroifnull("before") + F.col("change")).alias("level"))
+    return swept.select(group, _instant_of_turn(), "change", (F.zeroifnull("before") + F.col("change")).alias("level"))
+
+
+def _instant_of_turn() -> Column:
+    return F.shiftright("turn", 1).alias("instant")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sweep(stored: DataFrame, keys: Sequence[str], order: str, **measures: Reduction) -> DataFrame:
     """`with_preceding` over blocks that hold about equally many rows. The cluster's size sets how many there are."""
-    blocks = BLOCKS_PER_TASK * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = BLOCKS_PER_TASK * _shuffle_partitions(stored)
     fractions = F.lit(np.linspace(0, 1, blocks + 1))
     cuts = stored.agg(F.percentile_approx(F.col(order).cast("double"), fractions)).first()[0] or [0.0]
     locator = Bucketizer(splits=[-np.inf, *sorted(set(cuts)), np.inf], inputCol=order, outputCol="block")
