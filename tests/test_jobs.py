@@ -170,6 +170,25 @@ def test_a_backfill_moves_events_between_days_and_leaves_other_days(spark, lake)
     assert stored_files(lake.silver.folder_of(date(2025, 8, 1))) == untouched
 
 
+def test_a_backfill_into_large_days_shuffles_only_its_own_events(spark, lake, watch_day_shuffles):
+    others = [event(day) for day in ("2025-08-01", "2025-08-02") for _ in range(1000)]
+    lake.silver.append(silver(spark, [*others, event("2025-08-01", event_id="moved")]))
+    documents = frame(spark, DOCUMENT, [document("moved", "2025-08-02T10:00:00"), document("new", None)])
+    shuffled = watch_day_shuffles()
+
+    assert rows(backfill.merge_backfill(lake.silver, documents)) == [("moved", "updated"), ("new", "inserted")]
+    assert sum(shuffled) < 10
+    kept = sorted((row["event_id"], row["date_partition"]) for row in others)
+    assert rows(lake.silver.read(), "event_id", "date_partition") == [*kept, ("moved", date(2025, 8, 2)), ("new", None)]
+
+
+def test_recomputing_everybody_needs_no_list_of_touched_customers(spark, lake, monkeypatch):
+    lake.silver.append(silver(spark, [event(region=None), event(contract="other")]))
+    monkeypatch.setattr(gold, "materialize", lambda rows: pytest.fail("the customers were listed first"))
+    assert rows(gold.upsert_touched(lake, TODAY)) == [("C1", None, "inserted"), ("other", "VRN", "inserted")]
+    assert_same_rows(lake.gold.read(), rfm.build_gold(lake.silver.read(), TODAY))
+
+
 def test_compaction_leaves_each_event_once_in_one_file_per_day(spark, lake):
     for day in ("2025-08-01", "2025-08-02", "2025-08-02"):
         lake.silver.append(silver(spark, [event(day, event_id="a"), event("2025-08-02")]))

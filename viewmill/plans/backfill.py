@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.cleaning import stamped, typed_documents
-from viewmill.operators.joins import around_keys, broadcast_if_small, having_keys, lacking_keys, likely_having_keys
+from viewmill.operators.joins import broadcast_if_small, having_keys, lacking_keys, likely_having_keys
 from viewmill.plans.silver import clean_events
 from viewmill.sources.tables import DayTable, distinct_days
 from viewmill.sources.workspace import Workspace
@@ -29,9 +29,11 @@ def merge_backfill(silver: DayTable, documents: DataFrame, ingested_at: datetime
     candidates = likely_having_keys(silver.read(), events.select("event_id"))
     replaced = workspace.save(having_keys(candidates.select("event_id", "date_partition").distinct(), ids))
 
+    def merged(rows: DataFrame) -> DataFrame:
+        return lacking_keys(rows, ids).unionByName(stamped(events, ingested_at), allowMissingColumns=True)
+
     days = distinct_days(replaced.unionByName(events.select(replaced.columns)))
-    staying = around_keys(silver.read_days(days), events.select("event_id"), lambda rows: lacking_keys(rows, ids))
-    silver.replace_days(staying.unionByName(stamped(events, ingested_at), allowMissingColumns=True), days)
+    silver.revise_days(days, events.select("event_id"), merged)
 
     updated = replaced.select("event_id", F.lit("updated").alias("action")).distinct()
     return events.select("event_id").join(updated, "event_id", "left").fillna({"action": "inserted"})

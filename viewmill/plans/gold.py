@@ -76,19 +76,27 @@ def upsert_touched(lake: Lake, today: date) -> DataFrame:
     stored = lake.gold.read_versions(lake.gold.versions()[-1:]).select(MEASURES.names)
     covered = _covered_loads(lake)
 
-    new_rows = silver if covered is None else silver.where(F.col("ingested_at") > covered)
-    loads = materialize(new_rows.groupBy(*CUSTOMER_KEY).agg(F.max("ingested_at").alias("ingested_at")))
-    touched = loads.select(*CUSTOMER_KEY)
-    # Events are only sifted. The exact match comes after they are summed, when a hot customer is one row.
-    recomputed = having_keys(rfm.measures(rfm.as_activity(likely_having_keys(silver, touched))), touched)
-    merged = recomputed if covered is None else lacking_keys(stored, touched).unionByName(recomputed)
-    last_load = from_micros(loads.agg(F.max(F.unix_micros("ingested_at"))).first()[0])
-    lake.gold.publish(rfm.as_of(merged, today), notes=_notes(today, revision, last_load or covered))
+    if covered is None:
+        notes = _notes(today, revision, _last_load(silver))
+        version = lake.gold.publish(rfm.build_gold(silver, today), notes=notes)
+        touched = lake.gold.read(version).select(*CUSTOMER_KEY)
+    else:
+        new_rows = silver.where(F.col("ingested_at") > covered)
+        loads = materialize(new_rows.groupBy(*CUSTOMER_KEY).agg(F.max("ingested_at").alias("ingested_at")))
+        touched = loads.select(*CUSTOMER_KEY)
+        # Events are only sifted. The exact match comes after they are summed, when a hot customer is one row.
+        recomputed = having_keys(rfm.measures(rfm.as_activity(likely_having_keys(silver, touched))), touched)
+        merged = lacking_keys(stored, touched).unionByName(recomputed)
+        lake.gold.publish(rfm.as_of(merged, today), notes=_notes(today, revision, _last_load(loads) or covered))
 
     known = stored.select(*CUSTOMER_KEY, F.lit("updated").alias("change"))
     return join_null_safe(touched, known, CUSTOMER_KEY, "left").fillna({"change": "inserted"})
 
 
+def _last_load(rows: DataFrame) -> datetime | None:
+    return from_micros(rows.agg(F.max(F.unix_micros("ingested_at"))).first()[0])
+
+
 def _notes(today: date, silver_revision: str | None, loaded_until: datetime | None) -> dict[str, str]:
     """What is stored with a version: its day and, if it has all of silver up to a load time, which silver."""
     covers = {"silver_revision": silver_revision, "loaded_until": loaded_until.isoformat()} if loaded_until else {}
