@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,26 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tricky_texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(text) + [0] for text in tricky_texts]
 
 
+def test_words_between_stops_are_not_split_a_second_time(random):
+    text, encoder = "\n".join(prose(random, 200) for _ in range(10)), TextEncoder(library(BYTE_TOKENIZER).to_str())
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    assert encoder.encode(pa.array([text]), 0)[0].tolist() == ids_of(text) + [0]
+    split = {chunk for call in watched.encode_batch_fast.call_args_list for chunk in call.args[0]}
+    assert split <= {",", ".", "\n", ",\n", ".\n"}
+
+
+@pytest.mark.parametrize("added", [[], ["<a.b>", "!\nb"]])
+def test_words_of_any_script_and_added_tokens_with_stops_keep_their_ids(random, added):
+    tokenizer = Tokenizer.from_str(library(BYTE_TOKENIZER).to_str())
+    tokenizer.add_tokens(added)
+    texts = ["".join(random.choices([*FRAGMENTS, *",:;?é×÷", *added], k=20)) for _ in range(1000)]
+    if not added:
+        texts.append(" ".join(f"a{c}s" for c in map(chr, range(1 << 16)) if c.isprintable()))
+    ids, offsets = TextEncoder(tokenizer.to_str()).encode(pa.array(texts), 0)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_speculation_gives_exact_ids_and_merges_only_wrong_guesses(tricky_texts, monkeypatch):
     codec, merged = bpe.Codec(library(WORD_TOKENIZER).to_str()), {}
     merge = codec.merges.merge

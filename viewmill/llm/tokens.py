@@ -1,10 +1,12 @@
 """Token ids for many texts at once. Texts repeat their words, so each distinct word is encoded only once."""
 
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ ID = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_LENGTH = 40
 _ENCODED_AT_ONCE = 4096
+_STOPS = b",.:;!?\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -74,24 +77,60 @@ class TextEncoder:
             and tokenizer.normalizer is None
             and not any(" " in token.content or token.content[0].isalpha() or token.rstrip for token in added)
         )
+        self._stops = set(_STOPS) - set("".join(token.content for token in added).encode())
+        self._word, self._byte_symbols = _word_pattern(), _byte_symbols()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the texts' offsets in them. Null is empty."""
         data, text_offsets = from_binary(texts, np.uint8)
         cuts = np.zeros(len(data) + 1, bool)
         if self._splits_at_spaces:
-            # The byte-level pattern always starts anew at a space after a visible character or before a letter.
-            before, after = data[:-2], data[2:] | 0x20
-            visible, letter = (before > 0x20) & (before < 0x7F), (after >= ord("a")) & (after <= ord("z"))
-            cuts[1:-2] = (data[1:-1] == 0x20) & (visible | letter)
+            folded = data | 0x20
+            visible, letter = (data > 0x20) & (data < 0x7F), (folded >= ord("a")) & (folded <= ord("z"))
+            # The byte-level pattern always starts anew at a space after a visible character or before a letter,
+            # at a stop after a letter, and at a letter after a single line break.
+            cuts[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | letter[2:])
+            ends_letter = letter | _ends_accented_letter(data)
+            for stop in self._stops:
+                cuts[1:-1] |= ends_letter[:-1] & (data[1:] == stop)
+            if ord("\n") in self._stops:
+                cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
         cuts[text_offsets] = True
         bounds = np.flatnonzero(cuts)
         ids, offsets = self._cache.encode(to_binary(data, bounds), np.searchsorted(bounds, text_offsets))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        """Single words go straight to the library's model, since splitting text costs more than merging it."""
+        encoded, tokenize = {}, self._tokenizer.model.tokenize
+        if self._splits_at_spaces:
+            for word in filter(self._word.fullmatch, chunks):
+                tokens = tokenize(word.encode().decode("latin-1").translate(self._byte_symbols))
+                encoded[word] = array("I", [token.id for token in tokens]).tobytes()
+        others = [chunk for chunk in chunks if chunk not in encoded]
+        for chunk, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            encoded[chunk] = array("I", encoding.ids).tobytes()
+        return list(map(encoded.get, chunks))
+
+
+def _ends_accented_letter(data: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes end a character from U+00C0 to U+00FF other than the signs for times and divided by."""
+    ends = np.zeros(len(data), bool)
+    ends[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    return ends
+
+
+def _word_pattern() -> re.Pattern:
+    """Chunks that the byte-level pattern leaves whole. Unicode versions differ, so only long-known letters count."""
+    letters = "".join(c for c in map(chr, range(1 << 16)) if c.isalpha() and ucd_3_2_0.category(c)[0] == "L")
+    return re.compile(f" ?[{letters}]+")
+
+
+def _byte_symbols() -> str:
+    """The character for each byte in a byte-level vocabulary: itself if printable, otherwise one from U+0100 on."""
+    alphabet = set(ByteLevel.alphabet())
+    spare = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 0xFF))
+    return "".join(byte if byte in alphabet else next(spare) for byte in map(chr, range(256)))
 
 
 @lru_cache(maxsize=1)
