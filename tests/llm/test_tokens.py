@@ -1,5 +1,6 @@
 """Encoders, records and packing against the tokenizers library."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from unittest.mock import Mock
@@ -10,10 +11,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
-from viewmill.llm import bpe, records
+from viewmill.llm import bpe, records, tokens
 from viewmill.llm.packing import Limits, pack_conversations, pack_documents
 from viewmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from viewmill.llm.tokens import ID, TextEncoder, tokenizer_file
+from viewmill.llm.tokens import ID, ChunkCache, TextEncoder, tokenizer_file
 
 FRAGMENTS = [*"ab.!'1<Σß \n\t  ́\x85\x1c", "  ", "'s", "the", "aaa", "</w>", "<|endoftext|>", "😀"]
 
@@ -79,6 +80,47 @@ def test_encoding_and_decoding_match_the_library(spark, random):
     assert Counter((row.doc_id, row.n_tokens, row.decoded) for row in result) == expected
 
 
+def test_texts_that_fill_several_slices_are_encoded_and_decoded_whole(spark, random):
+    rows, path = list(enumerate(prose(random, size) for size in (9, 200_000, 0, 900))), tokenizer_file(WORD_TOKENIZER)
+    result = bpe.decode_ids(bpe.encode_texts(documents(spark, rows).coalesce(1), path), path).sort("doc_id").collect()
+    expected = [ids_of(text, WORD_TOKENIZER) for _, text in rows]
+    assert [unpacked(row.ids) for row in result] == expected
+    assert [row.decoded for row in result] == library(WORD_TOKENIZER).decode_batch(expected, False)
+
+
+@pytest.mark.parametrize(("stem", "count"), [("word", 400_000), ("語" * 34, 100_000)], ids=["short", "wide"])
+def test_remembered_chunks_take_little_memory_however_many_or_wide(stem, count):
+    remembering = ChunkCache(lambda chunks: [bytes(ID.itemsize * len(chunk.encode())) for chunk in chunks])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for first in range(0, count, 20_000):
+            remembering.encode(pa.array([f"{stem}{first + step}" for step in range(20_000)]), np.array([0, 20_000]))
+            assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_cache_keeps_the_chunks_that_recur(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
+    encode = Mock(side_effect=lambda chunks: [chunk.encode("utf-32-le") for chunk in chunks])
+    remembering = ChunkCache(encode)
+    for number in [*range(200), 0]:
+        ids, _ = remembering.encode(pa.array([f"rare{number}", "the"]), np.array([0, 2]))
+        assert "".join(map(chr, ids)) == f"rare{number}the"
+    times = Counter(chunk for call in encode.call_args_list for chunk in call.args[0])
+    assert (times["the"], times["rare0"]) == (1, 2)
+
+
+@pytest.mark.parametrize("hash_of", [hash, len])
+def test_ids_stay_exact_when_chunks_are_forgotten_or_share_a_hash(tricky_texts, monkeypatch, hash_of):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokens, "hash", hash_of, raising=False)
+    codec, texts = bpe.Codec(library(WORD_TOKENIZER).to_str()), pa.array(tricky_texts)
+    encoded = pa.concat_arrays([codec.encode(texts.slice(first, 50)) for first in range(0, len(texts), 50)])
+    assert list(map(unpacked, encoded.to_pylist())) == [ids_of(text, WORD_TOKENIZER) for text in tricky_texts]
+
+
 def test_records_come_back_in_order_or_shuffled(spark, random, tmp_path):
     rows, path = with_odd_rows([prose(random, random.randrange(300)) for _ in range(40)]), str(tmp_path)
     records.write_records(documents(spark, rows), path, tokenizer_file(BYTE_TOKENIZER), task_bytes=10_000)

@@ -26,6 +26,10 @@ from viewmill.llm.tokens import ID, ChunkCache, share_tokenizer
 from viewmill.llm.words import Words
 
 _NEVER = np.iinfo(np.int64).max
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
+
+# Smaller than other operators' slices: the results outgrow the text, and a task that chains both steps has two workers.
+_SLICE_BYTES = 1 << 20
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -36,7 +40,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     rows, ids = docs.withColumn("text", F.col("text").cast("string")), StructField("ids", BinaryType())
-    encoded = map_column(rows, "text", ids, lambda texts: codec(definition.value).encode(texts))
+    encoded = map_column(
+        rows, "text", ids, lambda texts: codec(definition.value).encode(texts), slice_bytes=_SLICE_BYTES
+    )
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID.itemsize).cast("long"))
 
 
@@ -47,7 +53,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
     decoded = StructField("decoded", StringType())
-    return map_column(encoded, "ids", decoded, lambda ids: codec(definition.value).decode(ids), keep=True)
+    return map_column(
+        encoded, "ids", decoded, lambda ids: codec(definition.value).decode(ids), keep=True, slice_bytes=_SLICE_BYTES
+    )
 
 
 class Merges:
@@ -141,12 +149,13 @@ class Codec:
     """Encodes and decodes Arrow columns with a tokenizer that drops white space and marks word ends."""
 
     def __init__(self, definition: str) -> None:
-        settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        settings = json.loads(definition)
         model = settings["model"]
         if not model.get("end_of_word_suffix") or settings["decoder"] or not settings["normalizer"]:
             raise ValueError("the tokenizer must be BPE with a word-end suffix, a normalizer and no decoder")
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.merges = Merges(model["vocab"], merges, model["end_of_word_suffix"])
+        tokenizer = Tokenizer.from_str(json.dumps(settings | {"model": _NO_MODEL, "added_tokens": []}))
         self._normalise, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))

@@ -44,16 +44,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices of about `SLICE_BYTES` of one column."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices of about `slice_bytes` of one column."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // SLICE_BYTES)):
+        for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // slice_bytes)):
             yield batch.slice(start, end - start)
 
 
 def map_column(
-    rows: DataFrame, source: str, target: StructField, convert: Callable[[pa.Array], pa.Array], keep: bool = False
+    rows: DataFrame,
+    source: str,
+    target: StructField,
+    convert: Callable[[pa.Array], pa.Array],
+    keep: bool = False,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add or replace `target`, converted from slices of `source`, which is dropped unless `keep` is set."""
     rows = with_library(rows).drop(target.name)
@@ -62,7 +69,7 @@ def map_column(
     schema = StructType([*(rows.schema[number] for number in carried), target])
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, str(place)):
+        for batch in text_slices(batches, str(place), slice_bytes):
             yield pa.record_batch([*batch.select(carried).columns, convert(batch[place])], schema.names)
 
     # Columns go by their numbers, since mapInArrow can't take names with dots.

@@ -10,6 +10,7 @@ from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,11 +21,14 @@ from viewmill.llm.tasks import from_binary, to_binary
 # Columns named `ids` hold token ids as consecutive integers of this type.
 ID = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_BYTES = 16 << 20
 _REMEMBERED_LENGTH = 40
 _ENCODED_AT_ONCE = 4096
 _STOPS = b",.:;!?\n"
 
+# What Arrow needs to mark where one chunk and its ids start.
+_OFFSET_BYTES = 12
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
@@ -37,29 +41,63 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 class ChunkCache:
-    """Encodes chunks of text that don't affect each other's ids, and remembers a bounded number of short ones."""
+    """Encodes chunks of text that don't affect each other's ids, and remembers short ones in bounded memory.
+
+    Every Python worker has its own, so chunks and ids lie in Arrow arrays: a dict takes several times their size.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch({"chunk": pa.array([], pa.string()), "ids": pa.array([], pa.large_binary())})
+        self._reused = np.empty(0, bool)
+        # The known chunks' hashes in ascending order, and the row that each belongs to.
+        self._hashes, self._rows = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def encode(self, chunks: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and `offsets` converted from counting chunks to counting ids."""
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) >= _REMEMBERED_CHUNKS:
-            self._known = {chunk: ids for chunk, ids in zip(distinct, encoded) if ids is not None}
-        for first in range(0, len(missing), _ENCODED_AT_ONCE):
-            places = missing[first : first + _ENCODED_AT_ONCE]
-            for place, ids in zip(places, self._encode([distinct[place] for place in places])):
-                encoded[place] = ids
-                if len(distinct[place]) <= _REMEMBERED_LENGTH:
-                    self._known[distinct[place]] = ids
-        ids, chunk_offsets = from_binary(pa.array(encoded, pa.large_binary()).take(coded.indices), ID)
+        distinct = coded.dictionary.cast(pa.string())
+        texts = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, texts), np.int64, len(texts))
+        found, rows = self._look_up(distinct, hashes)
+        self._reused[rows] = True
+        missing = np.delete(np.arange(len(texts)), found)
+        parts = (missing[first : first + _ENCODED_AT_ONCE] for first in range(0, len(missing), _ENCODED_AT_ONCE))
+        fresh = pa.array([ids for part in parts for ids in self._encode(texts[part].tolist())], pa.large_binary())
+        encoded = pa.concat_arrays([self._known["ids"].take(rows), fresh])
+        places = np.argsort(np.concatenate([found, missing]))
+        self._remember(pa.record_batch([distinct.take(missing), fresh], self._known.schema), hashes[missing])
+        ids, chunk_offsets = from_binary(encoded.take(places[coded.indices.to_numpy()]), ID)
         return ids, chunk_offsets[offsets]
 
+    def _look_up(self, chunks: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the chunks are known, and in which rows. A hash only finds the row; the texts are compared."""
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        within = places < len(self._hashes)
+        order, rows = order[within], self._rows[places[within]]
+        same = pc.equal(self._known["chunk"].take(rows), chunks.take(order)).to_numpy(zero_copy_only=False)
+        return order[same], rows[same]
+
+    def _remember(self, fresh: pa.RecordBatch, hashes: np.ndarray) -> None:
+        short = np.flatnonzero(pc.utf8_length(fresh["chunk"]).to_numpy() <= _REMEMBERED_LENGTH)
+        short = short[np.argsort(hashes[short])]
+        places = np.searchsorted(self._hashes, hashes[short])
+        self._hashes = np.insert(self._hashes, places, hashes[short])
+        self._rows = np.insert(self._rows, places, len(self._known) + np.arange(len(short)))
+        self._known = pa.concat_batches([self._known, fresh.take(short)])
+        self._reused = np.append(self._reused, np.zeros(len(short), bool))
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._make_room()
+
+    def _make_room(self) -> None:
+        """Keep only chunks that came again since the last time, as many as fill half of the room."""
+        sizes = sum(pc.binary_length(column).to_numpy() for column in self._known.columns) + _OFFSET_BYTES
+        kept = self._reused & (np.cumsum(sizes * self._reused) <= _REMEMBERED_BYTES // 2)
+        new_rows, listed = np.cumsum(kept, dtype=np.int32) - 1, kept[self._rows]
+        self._hashes, self._rows = self._hashes[listed], new_rows[self._rows[listed]]
+        self._known, self._reused = self._known.filter(kept), np.zeros(len(self._rows), bool)
+
 
 class TextEncoder:
     """Gives the ids that the tokenizers library gives whole texts, without special tokens, truncation or padding."""
